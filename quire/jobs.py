@@ -163,3 +163,129 @@ def search_page(spark, data_dir, page=1, per_page=25):
 
 def recent_entries(spark, data_dir, k=10):
     return search.recent_entries(load_target_entry(spark, data_dir), k)
+
+
+# ---- checks ----------------------------------------------------------------
+
+def _check(name):
+    def run(spark, data_dir, as_of=AS_OF_DATE):
+        from quire.operators.checks import warehouse_checks
+        return warehouse_checks(warehouse_models(spark, data_dir), as_of)[name]
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} data-quality check over a fresh build."
+    return run
+
+
+check_orcid_format = _check("check_orcid_format")
+check_doi_format = _check("check_doi_format")
+check_primary_author = _check("check_primary_author")
+check_date_range = _check("check_date_range")
+check_primary_keys = _check("check_primary_keys")
+check_unique_names = _check("check_unique_names")
+check_not_null = _check("check_not_null")
+check_foreign_keys = _check("check_foreign_keys")
+check_partition_range = _check("check_partition_range")
+
+
+def quality_report(spark, data_dir, as_of=AS_OF_DATE):
+    """Every check over a fresh build; violating rows are stored per check."""
+    from quire.operators.checks import quality_report as report, warehouse_checks
+    from quire.plans.store import Store
+    from quire.session import scratch_path
+    store = Store(spark, scratch_path(spark, "quality"), "quality")
+    return report(warehouse_checks(warehouse_models(spark, data_dir), as_of), store)
+
+
+# ---- text ------------------------------------------------------------------
+
+def token_index(spark, data_dir):
+    from quire.operators.text_index import token_index as tokens
+    return tokens(load_target_entry(spark, data_dir))
+
+
+def inverted_index(spark, data_dir):
+    from quire.operators.text_index import inverted_index as invert
+    return invert(token_index(spark, data_dir))
+
+
+def term_search(spark, data_dir, query="quantum energy"):
+    from quire.operators import text_index as T
+    entries = load_target_entry(spark, data_dir)
+    return T.term_search(T.token_index(entries), entries, query)
+
+
+def trigram_table(spark, data_dir):
+    from quire.operators import text_index as T
+    m = warehouse_models(spark, data_dir)
+    return T.trigram_table(T.searchable_texts(m.target_entry, m.dim_author))
+
+
+def substring_search(spark, data_dir, pattern="lun"):
+    from quire.operators import text_index as T
+    m = warehouse_models(spark, data_dir)
+    return T.substring_search(T.searchable_texts(m.target_entry, m.dim_author), pattern)
+
+
+# ---- storage -----------------------------------------------------------------
+
+def entries_by_year_range(spark, data_dir, from_year=1995, to_year=2004):
+    """Stores the target entry table by year partition, then reads only the
+    partitions overlapping the range."""
+    from quire.plans.store import read_year_range
+    from quire.session import scratch_path
+    path = scratch_path(spark, "entry_by_year")
+    load_target_entry(spark, data_dir).write.partitionBy("pub_year").parquet(path)
+    return read_year_range(path, spark, from_year, to_year)
+
+
+def upsert_entries_incremental(spark, data_dir):
+    """Merges staged works into a stored table batch by batch (newest delivery wins)."""
+    from quire.plans import store as S
+    from quire.session import scratch_path
+    src = _source(spark, data_dir)
+    rows = S.upsert_rows(staged_with_batch(src))
+    return S.merge_in_batches(spark, scratch_path(spark, "current_works"), rows)
+
+
+def staged_with_batch(src: TableSource) -> DataFrame:
+    """Staged works with batch_id and fetched_at of their delivery."""
+    works = src.work_records()
+    stage = models.stage_works(ingest.load_raw_works(works, src.citation_links()))
+    batch = works.select(F.col("record_id").alias("id"), "batch_id", "fetched_at")
+    return stage.join(batch, "id")
+
+
+def rebuild_models(spark, data_dir, as_of=AS_OF):
+    """Stores the raw rows, then rebuilds every model from the stored raw table."""
+    from quire.plans.store import Store, StoredModels
+    from quire.session import scratch_path
+    src = _source(spark, data_dir)
+    store = Store(spark, scratch_path(spark, "warehouse"), "rebuild")
+    store.write_raw(ingest.load_raw_works(src.work_records(), src.citation_links()),
+                    truncate=True)
+    built = StoredModels(store, src.entry_types(), as_of)
+    order = ["stage_works", "build_dim_author", "build_dim_organization",
+             "build_dim_entry_type", "build_fact_entry", "build_bridge_entry_author",
+             "build_bridge_author_organization", "load_target_entry",
+             "load_target_entry_author", "load_target_author_organization",
+             "entry_details_view"]
+    return spark.createDataFrame([(n, built.counts[n]) for n in order],
+                                 "model string, row_count bigint")
+
+
+def refresh_warehouse(spark, data_dir, truncate=False, as_of=AS_OF, store_root=None):
+    """The whole load from landed tables to checked target tables."""
+    from quire.operators.checks import quality_report as report, warehouse_checks
+    from quire.plans.store import Store, StoredModels
+    from quire.session import scratch_path
+    src = _source(spark, data_dir)
+    store = Store(spark, store_root or scratch_path(spark, "warehouse"), "refresh")
+    works = src.work_records()
+    raw = store.write_raw(ingest.load_raw_works(works, src.citation_links()), truncate)
+    quarantined = store.write_quarantine(ingest.quarantine(works))
+    built = StoredModels(store, src.entry_types(), as_of)
+    checks = report(warehouse_checks(built, str(as_of)[:10]), store)
+    rows = [("raw", raw.count()), ("quarantine", quarantined.count())]
+    rows += [(k, v) for k, v in built.counts.items()]
+    rows += [(r["check_name"], r["violations"]) for r in checks.collect()]
+    return spark.createDataFrame(rows, "name string, rows bigint")
