@@ -289,3 +289,173 @@ def refresh_warehouse(spark, data_dir, truncate=False, as_of=AS_OF, store_root=N
     rows += [(k, v) for k, v in built.counts.items()]
     rows += [(r["check_name"], r["violations"]) for r in checks.collect()]
     return spark.createDataFrame(rows, "name string, rows bigint")
+
+
+# ---- table comparison --------------------------------------------------------
+
+def entry_version(spark, data_dir, version: str) -> DataFrame:
+    """Rows of one exported version of the entry table."""
+    return _source(spark, data_dir).entry_versions().where(F.col("version") == version)
+
+
+def _entry_spec(**kw):
+    from quire.operators.compare import DiffSpec
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    return DiffSpec(keys=["entry_id"], columns=list(ENTRY_COMPARED_COLUMNS), **kw)
+
+
+def diff_rows(spark, data_dir, before="base", after="ours"):
+    from quire.operators import compare as C
+    return C.diff_rows(entry_version(spark, data_dir, before),
+                       entry_version(spark, data_dir, after), _entry_spec())
+
+
+def diff_cells(spark, data_dir, before="base", after="ours"):
+    from quire.operators import compare as C
+    return C.diff_cells(entry_version(spark, data_dir, before),
+                        entry_version(spark, data_dir, after), _entry_spec())
+
+
+def diff_summary(spark, data_dir, before="base", after="ours"):
+    from quire.operators import compare as C
+    return C.diff_summary(entry_version(spark, data_dir, before),
+                          entry_version(spark, data_dir, after), _entry_spec())
+
+
+def diff_tolerant(spark, data_dir, ignore=("is_referenced_by_count",), ignore_case=True,
+                  ignore_space=True, eps=1e-6):
+    from quire.operators import compare as C
+    spec = _entry_spec(ignore=list(ignore),
+                       rules=C.CellRules(ignore_case=ignore_case, ignore_space=ignore_space,
+                                         eps=eps))
+    return C.diff_rows(entry_version(spark, data_dir, "base"),
+                       entry_version(spark, data_dir, "ours"), spec)
+
+
+def diff_selected_actions(spark, data_dir, allowed=("update", "delete")):
+    from quire.operators import compare as C
+    return C.select_actions(diff_rows(spark, data_dir), list(allowed))
+
+
+def diff_kth_occurrence(spark, data_dir):
+    from quire.operators import compare as C
+    return C.diff_kth_occurrence(entry_version(spark, data_dir, "base"),
+                                 entry_version(spark, data_dir, "ours"), _entry_spec(),
+                                 order=["updated_at"])
+
+
+def key_quality(spark, data_dir):
+    from quire.operators import compare as C
+    return C.key_quality(entry_version(spark, data_dir, "base"),
+                         entry_version(spark, data_dir, "ours"), ["entry_id"])
+
+
+def _profile_columns(df):
+    return [c for c in df.columns if c not in ("version", "updated_at")]
+
+
+def column_cardinality(spark, data_dir):
+    from quire.operators import compare as C
+    b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
+    return C.column_cardinality({"before": b, "after": a}, _profile_columns(b))
+
+
+def column_cardinality_approx(spark, data_dir, rsd=0.01):
+    from quire.operators import compare as C
+    b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
+    return C.column_cardinality({"before": b, "after": a}, _profile_columns(b),
+                                approx_rsd=rsd)
+
+
+def _three(spark, data_dir):
+    return [entry_version(spark, data_dir, v) for v in ("base", "ours", "theirs")]
+
+
+def diff_three_way(spark, data_dir):
+    from quire.operators import compare as C
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    p, l, r = _three(spark, data_dir)
+    return C.diff_three_way(p, l, r, ["entry_id"], list(ENTRY_COMPARED_COLUMNS))
+
+
+def _merge(spark, data_dir):
+    from quire.operators import compare as C
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    p, l, r = _three(spark, data_dir)
+    return C.merge_three_way(p, l, r, ["entry_id"], list(ENTRY_COMPARED_COLUMNS))
+
+
+def merge_three_way(spark, data_dir):
+    """Writes the merged table and the conflict list; returns the merged table."""
+    from quire.session import scratch_path
+    merged, conflicts = _merge(spark, data_dir)
+    root = scratch_path(spark, "merge")
+    merged.write.parquet(root + "/merged")
+    conflicts.write.parquet(root + "/conflicts")
+    return spark.read.parquet(root + "/merged")
+
+
+def merge_conflicts(spark, data_dir):
+    return _merge(spark, data_dir)[1]
+
+
+def apply_patch(spark, data_dir):
+    """Replays the change feed on the base version; rejected changes are written
+    next to the result."""
+    from quire.operators.patch import apply_patch as patch
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    from quire.session import scratch_path
+    src = _source(spark, data_dir)
+    base = entry_version(spark, data_dir, "base").drop("version", "updated_at")
+    rows, rejects = patch(base, src.entry_changes(), "entry_id", list(ENTRY_COMPARED_COLUMNS))
+    rejects.write.parquet(scratch_path(spark, "patch_rejects"))
+    return rows
+
+
+def patch_schema(spark, data_dir):
+    from quire.operators import compare as C
+    changes = [("add", "subtitle", "string"), ("drop", "issue"), ("rename", "page", "pages"),
+               ("retype", "reference_count", "bigint"), ("move", "doi", 0)]
+    return C.patch_schema(entry_version(spark, data_dir, "base"), changes)
+
+
+def diff_context_rows(spark, data_dir, context=1):
+    from quire.operators import compare as C
+    b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
+    return C.context_rows(C.diff_rows(b, a, _entry_spec()), b, a, "entry_id", context)
+
+
+def diff_changed_columns(spark, data_dir):
+    from quire.operators import compare as C
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    cells = diff_cells(spark, data_dir)
+    changed = {r[0] for r in cells.select("column_name").distinct().collect()}
+    rows = C.changed_columns_view(["entry_id"] + list(ENTRY_COMPARED_COLUMNS), "entry_id",
+                                  changed)
+    return spark.createDataFrame(rows, "position int, column_name string, reason string")
+
+
+def tables_equal(spark, data_dir, pairs=(("base", "ours"), ("base", "base"))):
+    from quire.operators import compare as C
+    out = []
+    for left, right in pairs:
+        a = entry_version(spark, data_dir, left).drop("version", "updated_at")
+        b = entry_version(spark, data_dir, right).drop("version", "updated_at")
+        out.append((left, right, *C.tables_equal(a, b)))
+    return spark.createDataFrame(out, "left_version string, right_version string, "
+                                      "same_columns boolean, same_order boolean, "
+                                      "same_rows boolean")
+
+
+def diff_many_tables(spark, data_dir):
+    """Compares {entry: base, entry_type} with {entry: ours, change_log}."""
+    from quire.operators import compare as C
+    src = _source(spark, data_dir)
+    one = {"entry": entry_version(spark, data_dir, "base"), "entry_type": src.entry_types()}
+    two = {"entry": entry_version(spark, data_dir, "ours"), "change_log": src.entry_changes()}
+    return C.diff_collections(one, two, _entry_spec())
+
+
+def diff_nested_authors(spark, data_dir):
+    from quire.operators import compare as C
+    return C.diff_nested_authors(_source(spark, data_dir).work_records())
