@@ -459,3 +459,13 @@ def diff_many_tables(spark, data_dir):
 def diff_nested_authors(spark, data_dir):
     from quire.operators import compare as C
     return C.diff_nested_authors(_source(spark, data_dir).work_records())
+
+
+# ---- files -------------------------------------------------------------------
+
+def export_table_files(spark, data_dir):
+    """Writes entry_versions as CSV, TSV and JSON lines and checks each reads back."""
+    from quire.session import scratch_path
+    from quire.sources.files import export_table_files as export
+    return export(spark, _source(spark, data_dir).entry_versions(),
+                  scratch_path(spark, "export"))
