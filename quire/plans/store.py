@@ -223,5 +223,28 @@ def merge_in_batches(spark: SparkSession, table_path: str, rows: DataFrame) -> D
     return read_upserted(spark, table_path)
 
 
+
+
+
+def replace_by_key(spark: SparkSession, table_path: str, updates: DataFrame,
+                   keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Replace (or add) the rows of ``updates`` by key in a bucket-partitioned table,
+    rewriting only the buckets the update touches."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    updates = updates.withColumn("_bucket", bucket)
+    touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    if _exists(spark, table_path):
+        current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        rows = kept.unionByName(updates)
+    else:
+        rows = updates
+    rows = rows.checkpoint(eager=True)
+    (rows.repartition("_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
+
+
 __all__ = ["Store", "StoredModels", "read_year_range", "merge_batch", "merge_in_batches",
-           "upsert_rows", "newest_per_key", "read_upserted"]
+           "upsert_rows", "newest_per_key", "read_upserted", "replace_by_key"]
