@@ -23,7 +23,10 @@ from quire.functions.cells import cell_text
 INSERT, DELETE, UPDATE = "+++", "---", "->"
 AMBIGUOUS, NULL_KEY, ADDED_ONLY = "ambiguous", "null_key", "+"
 ACTION_NAMES = {"insert": INSERT, "delete": DELETE, "update": UPDATE}
-EMPTY_NAMES = F.array().cast("array<string>")
+
+
+def _no_names() -> Column:
+    return F.array().cast("array<string>")
 
 
 @dataclass
@@ -125,10 +128,10 @@ def align(before: DataFrame, after: DataFrame, spec: DiffSpec) -> tuple[DataFram
                   for c in cols]
     extra_flags = [F.when(F.col("a")[c].isNotNull(), F.lit(c)) for c in extra]
     changed = F.filter(F.array(*diff_flags, *extra_flags), lambda x: x.isNotNull()) \
-        if (diff_flags or extra_flags) else EMPTY_NAMES
+        if (diff_flags or extra_flags) else _no_names()
     nb, na = F.coalesce("nb", F.lit(0)), F.coalesce("na", F.lit(0))
     core_changed = F.filter(F.array(*diff_flags), lambda x: x.isNotNull()) \
-        if diff_flags else EMPTY_NAMES
+        if diff_flags else _no_names()
     j = j.withColumn("_changed", changed).withColumn(
         "action",
         F.when((nb > 1) | (na > 1), F.lit(AMBIGUOUS))
@@ -148,10 +151,10 @@ def diff_rows(before: DataFrame, after: DataFrame, spec: DiffSpec) -> DataFrame:
     keyed = (j.where(F.col("action").isNotNull())
              .select(*spec.keys, "action",
                      F.when(F.col("action").isin(UPDATE, ADDED_ONLY), F.col("_changed"))
-                     .otherwise(EMPTY_NAMES).alias("changed_columns")))
+                     .otherwise(_no_names()).alias("changed_columns")))
     nulls = [null_key_rows(df, spec.keys).select(
         *[F.col(k) for k in spec.keys], F.lit(NULL_KEY).alias("action"),
-        EMPTY_NAMES.alias("changed_columns")) for df in (info["before"], info["after"])]
+        _no_names().alias("changed_columns")) for df in (info["before"], info["after"])]
     return keyed.unionByName(nulls[0]).unionByName(nulls[1])
 
 
@@ -227,7 +230,7 @@ def diff_kth_occurrence(before: DataFrame, after: DataFrame, spec: DiffSpec,
     d = d.where(F.col("action") != NULL_KEY)
     nulls = [null_key_rows(df, spec.keys).select(
         *spec.keys, F.lit(None).cast("int").alias("k"), F.lit(NULL_KEY).alias("action"),
-        EMPTY_NAMES.alias("changed_columns")) for df in (before, after)]
+        _no_names().alias("changed_columns")) for df in (before, after)]
     return (d.select(*spec.keys, "k", "action", "changed_columns")
             .unionByName(nulls[0]).unionByName(nulls[1]))
 

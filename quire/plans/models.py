@@ -283,10 +283,12 @@ class Models:
     """All models of one build, lazily derived from raw rows and the existing
     entry-type table.  Each property is one model's DataFrame."""
 
-    def __init__(self, raw: DataFrame, existing_types: DataFrame, as_of):
+    def __init__(self, raw: DataFrame, existing_types: DataFrame, as_of,
+                 checkpoint_stage: bool = True):
         self.raw = raw
         self.existing_types = existing_types
         self.as_of = as_of
+        self.checkpoint_stage = checkpoint_stage
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, make):
@@ -296,7 +298,16 @@ class Models:
 
     @property
     def stage(self):
-        return self._get("stage", lambda: stage_works(self.raw))
+        """Staged works.  Every model reads them, so they are computed once and
+        checkpointed to the shared folder (lineage cut) unless disabled."""
+        def make():
+            from quire.session import shared_dir
+            staged = stage_works(self.raw)
+            if not self.checkpoint_stage:
+                return staged
+            shared_dir(staged.sparkSession)
+            return staged.checkpoint(eager=True)
+        return self._get("stage", make)
 
     @property
     def dim_author(self):
