@@ -131,8 +131,11 @@ def search_heads(details: DataFrame, filters: SearchFilters) -> DataFrame:
     return heads.select("title", "h.*")
 
 
-def _page(df: DataFrame, order: list[Column], page: int, n: int) -> DataFrame:
-    return df.orderBy(*order).offset(page * n).limit(n)
+def _page(df: DataFrame, order: list[Column], page: int, n: int,
+          extra: int = 0) -> DataFrame:
+    """Rows of page ``page`` of size ``n`` (plus ``extra`` look-ahead rows): a
+    top-k with offset, so no global sort of the input is needed."""
+    return df.orderBy(*order).offset(page * n).limit(n + extra)
 
 
 def author_details(details: DataFrame, titles: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ def search_page(details: DataFrame, filters: SearchFilters, page: int = 0,
     One row more than the page is fetched to know whether a next page exists.
     """
     heads = _page(search_heads(details, filters), [F.col("title").asc_nulls_last()],
-                  page, per_page + 1)
+                  page, per_page, extra=1)
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("title").asc_nulls_last())
     numbered = heads.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_fetched", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
