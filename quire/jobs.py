@@ -469,3 +469,23 @@ def export_table_files(spark, data_dir):
     from quire.sources.files import export_table_files as export
     return export(spark, _source(spark, data_dir).entry_versions(),
                   scratch_path(spark, "export"))
+
+
+def diff_keyless(spark, data_dir):
+    """Aligns base and ours without the entry key, on their most distinctive columns."""
+    from quire.operators import compare as C
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    return C.diff_keyless(entry_version(spark, data_dir, "base"),
+                          entry_version(spark, data_dir, "ours"), list(ENTRY_COMPARED_COLUMNS))
+
+
+def diff_reordered_rows(spark, data_dir):
+    """Entries whose position changed between base and ours; a version's row
+    order is its order in the stored file (parquet row index)."""
+    from quire.operators import compare as C
+    src = _source(spark, data_dir).entry_versions()
+    ordered = src.select("*", F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    before = ordered.where(F.col("version") == "base")
+    after = ordered.where(F.col("version") == "ours")
+    return C.reordered_rows(before, after, "entry_id", ["_file", "_row"])

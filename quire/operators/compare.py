@@ -603,3 +603,119 @@ def diff_nested_authors(works: DataFrame) -> DataFrame:
     return (j.select("doi", "position", action.alias("action"),
                      name("before").alias("before_name"), name("after").alias("after_name"))
             .where(F.col("action").isNotNull()))
+
+
+# ---- keyless alignment and order changes ------------------------------------------
+
+def _with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Stable row ids: the ids are assigned once and the rows checkpointed."""
+    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def keyless_passes(candidates: list[str]) -> list[list[str]]:
+    """Column subsets tried in turn: larger subsets first, then the more
+    distinctive columns first (``candidates`` is ordered most distinctive first)."""
+    from itertools import combinations
+    out = []
+    for size in range(len(candidates), 0, -1):
+        out += [list(c) for c in combinations(candidates, size)]
+    return out
+
+
+def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
+                 top: int = 5, rules: CellRules | None = None) -> DataFrame:
+    """Align two versions without a key and diff the linked rows.
+
+    The ``top`` most distinctive columns (most distinct values on the poorer
+    side) are the candidates.  Each pass links rows whose values in one subset
+    of them occur exactly once on each side among rows not yet linked; linked
+    rows leave the pool, which is checkpointed after every pass.  Passes stop
+    when either pool is empty.  Linked rows that differ give '->' with their
+    changed columns; rows never linked give '---' or '+++'.  Unchanged linked
+    rows give no row.
+    """
+    rules = rules or CellRules()
+    t = _types(before)
+    distinct: dict[str, int] = {}
+    for r in column_cardinality({"b": before, "a": after}, columns).collect():
+        distinct[r.column_name] = min(distinct.get(r.column_name, r.distinct_values),
+                                      r.distinct_values)
+    order = {c: i for i, c in enumerate(columns)}
+    candidates = sorted(columns, key=lambda c: (-distinct[c], order[c]))[:top]
+    b0 = _with_row_ids(before.select(*columns), "_bid")
+    a0 = _with_row_ids(after.select(*columns), "_aid")
+    b, a = b0.select("_bid", *candidates), a0.select("_aid", *candidates)
+    links = []
+    for no, subset in enumerate(keyless_passes(candidates), start=1):
+        if b.isEmpty() or a.isEmpty():
+            break
+        key = F.struct(*subset).alias("_k")
+        bk = (b.select(key, "_bid").groupBy("_k")
+              .agg(F.count(F.lit(1)).alias("nb"), F.min("_bid").alias("_bid")).where("nb = 1"))
+        ak = (a.select(key, "_aid").groupBy("_k")
+              .agg(F.count(F.lit(1)).alias("na"), F.min("_aid").alias("_aid")).where("na = 1"))
+        linked = bk.join(ak, "_k").select(
+            "_bid", "_aid", F.lit(no).alias("pass_no"),
+            F.array(*[F.lit(c) for c in subset]).alias("link_columns")).checkpoint(eager=True)
+        if linked.isEmpty():
+            continue
+        links.append(linked)
+        b = b.join(linked.select("_bid"), "_bid", "left_anti").checkpoint(eager=True)
+        a = a.join(linked.select("_aid"), "_aid", "left_anti").checkpoint(eager=True)
+    spark = before.sparkSession
+    row = F.struct(*columns)
+    no_link = F.lit(None).cast("array<string>")
+    out = [b.select("_bid").join(b0, "_bid").select(
+               F.lit(None).cast("int").alias("pass_no"), no_link.alias("link_columns"),
+               F.lit(DELETE).alias("action"), _no_names().alias("changed_columns"),
+               row.alias("before"), F.lit(None).cast(b0.select(row).schema[0].dataType)
+               .alias("after")),
+           a.select("_aid").join(a0, "_aid").select(
+               F.lit(None).cast("int").alias("pass_no"), no_link.alias("link_columns"),
+               F.lit(INSERT).alias("action"), _no_names().alias("changed_columns"),
+               F.lit(None).cast(a0.select(row).schema[0].dataType).alias("before"),
+               row.alias("after"))]
+    if links:
+        pairs = reduce(lambda x, y: x.unionByName(y), links)
+        joined = (pairs.join(b0.select("_bid", row.alias("before")), "_bid")
+                  .join(a0.select("_aid", row.alias("after")), "_aid"))
+        flags = [F.when(~rules.equal(F.col("before")[c], F.col("after")[c], t[c]), F.lit(c))
+                 for c in columns]
+        changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
+        out.append(joined.select("pass_no", "link_columns", F.lit(UPDATE).alias("action"),
+                                 changed.alias("changed_columns"), "before", "after")
+                   .where(F.size("changed_columns") > 0))
+    del spark
+    return reduce(lambda x, y: x.unionByName(y), out)
+
+
+def reordered_rows(before: DataFrame, after: DataFrame, key: str,
+                   order: list[str]) -> DataFrame:
+    """Keys whose position changed between two ordered versions.
+
+    Only keys present exactly once on both sides are placed.  Each side's
+    shared keys are numbered in ``order`` (distributed numbering); a key is
+    reported as moved when, in the newer version, it comes before the key that
+    preceded it in the older version or after the key that followed it.
+    Adjacent keys are found by equi-joins on positions, never by collecting.
+    """
+    from quire.operators.joins import dense_ids
+    ob = F.struct(*order, key).alias("_o")
+    one_b = (before.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.count(F.lit(1)).alias("n"), F.first(ob).alias("_o")).where("n = 1"))
+    one_a = (after.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.count(F.lit(1)).alias("n"), F.first(ob).alias("_o")).where("n = 1"))
+    shared_b = one_b.join(one_a.select(key), key, "left_semi").select(key, "_o")
+    shared_a = one_a.join(one_b.select(key), key, "left_semi").select(key, "_o")
+    pb = dense_ids(shared_b, "_o", 0, "before_position").select(key, "before_position")
+    pa = dense_ids(shared_a, "_o", 0, "after_position").select(key, "after_position")
+    pos = pb.join(pa, key)
+    prev = pos.select((F.col("before_position") + 1).alias("before_position"),
+                      F.col("after_position").alias("_prev_after"))
+    nxt = pos.select((F.col("before_position") - 1).alias("before_position"),
+                     F.col("after_position").alias("_next_after"))
+    marked = pos.join(prev, "before_position", "left").join(nxt, "before_position", "left")
+    moved = (F.coalesce(F.col("_prev_after") > F.col("after_position"), F.lit(False))
+             | F.coalesce(F.col("_next_after") < F.col("after_position"), F.lit(False)))
+    return (marked.where(moved)
+            .select(key, "before_position", "after_position", F.lit("moved").alias("action")))

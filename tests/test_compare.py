@@ -194,3 +194,30 @@ def test_key_quality_and_cardinality(small):
             C.column_cardinality({"before": before}, ["entry_id", "doi", "title"]).collect()}
     assert card[("before", "doi")].distinct_values == 6
     assert card[("before", "doi")].rank == 1 and card[("before", "title")].rank == 3
+
+
+def test_keyless_alignment_links_changed_rows(spark):
+    s = "doi string, title string, year int"
+    before = spark.createDataFrame([("d1", "A", 2000), ("d2", "B", 2001), ("d3", "C", 2002),
+                                    ("d4", "D", 2003), ("same", "E", 1), ("same", "E", 1)], s)
+    after = spark.createDataFrame([("d1", "A", 2000), ("d2", "B2", 2001), ("d3x", "C", 2002),
+                                   ("d5", "F", 2005), ("same", "E", 1), ("same", "E", 1)], s)
+    got = {(r.action, tuple(r.changed_columns),
+            r.before.doi if r.before else None, r.after.doi if r.after else None)
+           for r in C.diff_keyless(before, after, ["doi", "title", "year"]).collect()}
+    assert ("->", ("title",), "d2", "d2") in got
+    assert ("->", ("doi",), "d3", "d3x") in got
+    assert ("---", (), "d4", None) in got and ("+++", (), None, "d5") in got
+    # repeated identical rows cannot be linked one to one
+    assert sum(1 for g in got if g[0] in ("---", "+++") and "same" in (g[2], g[3])) == 2
+
+
+def test_reordered_rows_flags_the_moved_key(spark):
+    before = spark.createDataFrame([(k, k) for k in range(1, 11)], "entry_id bigint, pos int")
+    order = [1, 2, 4, 5, 6, 7, 8, 9, 10, 3]
+    after = spark.createDataFrame([(k, i) for i, k in enumerate(order)],
+                                  "entry_id bigint, pos int")
+    moved = {r.entry_id for r in C.reordered_rows(before, after, "entry_id", ["pos"]).collect()}
+    assert 3 in moved and len(moved) <= 3
+    same = C.reordered_rows(before, before, "entry_id", ["pos"])
+    assert same.count() == 0
