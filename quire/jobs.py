@@ -53,7 +53,7 @@ def extract_search_scoped(spark, data_dir, query="quantum", author="", rows=100)
 
 
 def stage_works(spark, data_dir):
-    return warehouse_models(spark, data_dir).stage
+    return warehouse_models(spark, data_dir).stage_with_documents
 
 
 # ---- models ----------------------------------------------------------------
@@ -71,7 +71,7 @@ def build_dim_entry_type(spark, data_dir):
 
 
 def build_fact_entry(spark, data_dir):
-    return warehouse_models(spark, data_dir).fact_entry
+    return warehouse_models(spark, data_dir).fact_entry_with_documents
 
 
 def build_bridge_entry_author(spark, data_dir):
@@ -83,7 +83,7 @@ def build_bridge_author_organization(spark, data_dir):
 
 
 def load_target_entry(spark, data_dir):
-    return warehouse_models(spark, data_dir).target_entry
+    return warehouse_models(spark, data_dir).target_entry_with_documents
 
 
 def load_target_entry_author(spark, data_dir):
@@ -162,7 +162,7 @@ def search_page(spark, data_dir, page=1, per_page=25):
 
 
 def recent_entries(spark, data_dir, k=10):
-    return search.recent_entries(load_target_entry(spark, data_dir), k)
+    return search.recent_entries(warehouse_models(spark, data_dir).target_entry, k)
 
 
 # ---- checks ----------------------------------------------------------------
@@ -193,14 +193,26 @@ def quality_report(spark, data_dir, as_of=AS_OF_DATE):
     from quire.plans.store import Store
     from quire.session import scratch_path
     store = Store(spark, scratch_path(spark, "quality"), "quality")
-    return report(warehouse_checks(warehouse_models(spark, data_dir), as_of), store)
+    m = warehouse_models(spark, data_dir)
+    shared = [m.fact_entry, m.target_entry, m.target_entry_author, m.dim_author,
+              m.dim_organization, m.target_author_organization]
+    for df in shared:
+        df.persist()
+    try:
+        # the report is built from collected counts, so the cache can go after
+        out = report(warehouse_checks(m, as_of), store)
+        out.collect()
+        return out
+    finally:
+        for df in shared:
+            df.unpersist()
 
 
 # ---- text ------------------------------------------------------------------
 
 def token_index(spark, data_dir):
     from quire.operators.text_index import token_index as tokens
-    return tokens(load_target_entry(spark, data_dir))
+    return tokens(warehouse_models(spark, data_dir).target_entry)
 
 
 def inverted_index(spark, data_dir):
@@ -210,7 +222,7 @@ def inverted_index(spark, data_dir):
 
 def term_search(spark, data_dir, query="quantum energy"):
     from quire.operators import text_index as T
-    entries = load_target_entry(spark, data_dir)
+    entries = warehouse_models(spark, data_dir).target_entry
     return T.term_search(T.token_index(entries), entries, query)
 
 
@@ -234,7 +246,7 @@ def entries_by_year_range(spark, data_dir, from_year=1995, to_year=2004):
     from quire.plans.store import read_year_range
     from quire.session import scratch_path
     path = scratch_path(spark, "entry_by_year")
-    load_target_entry(spark, data_dir).write.partitionBy("pub_year").parquet(path)
+    warehouse_models(spark, data_dir).target_entry.write.partitionBy("pub_year").parquet(path)
     return read_year_range(path, spark, from_year, to_year)
 
 

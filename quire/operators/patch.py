@@ -2,9 +2,10 @@
 
 Changes apply one at a time in (changed_at, change_id) order, and an update
 checks the old value first, so the outcome depends on order within a key but
-never across keys.  Keys without changes pass through untouched; only the rows
-and changes of changed keys are grouped by key and replayed in a pandas
-function (``cogroup().applyInPandas``), one key per call.
+never across keys.  Keys without changes pass through untouched; the rows and
+changes of changed keys are hash-partitioned by key, sorted into replay order
+inside each partition, and replayed in one pass per partition
+(``mapInPandas``), so no per-key call overhead and no shuffle of unchanged rows.
 """
 
 from __future__ import annotations
@@ -57,75 +58,110 @@ def _parse(text, dtype: DataType):
     return text
 
 
-def _replay(key: str, columns: list[str], types: dict[str, DataType]):
-    def run(base: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-        rows = [{c: base[c].iloc[i] for c in [key] + columns} for i in range(len(base))]
-        for r in rows:
-            for c in columns:
-                v = r[c]
-                if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-                    r[c] = None
-        kval = None
-        rejects = []
-        if len(changes):
-            kval = int(changes["entry_key"].iloc[0])
-            ch = changes.sort_values(["changed_at", "change_id"])
-            inserts = ch[ch["act"] == "insert"]
-            events = []
-            if len(inserts):
-                first = inserts.iloc[0]
-                events.append((first["changed_at"], first["change_id"], "insert", inserts))
-            for _, c in ch[ch["act"] != "insert"].iterrows():
-                events.append((c["changed_at"], c["change_id"], c["act"], c))
-            events.sort(key=lambda e: (e[0], e[1]))
-            for _, _, act, c in events:
-                if act == "insert":
-                    ids = [int(x) for x in c["change_id"]]
-                    if rows:
-                        rejects += [(i, "key_exists") for i in ids]
-                        continue
-                    new = {k: None for k in columns}
-                    new[key] = kval
-                    bad = []
-                    for _, one in c.iterrows():
-                        try:
-                            new[one["column_name"]] = _parse(one["new_value"],
-                                                             types[one["column_name"]])
-                        except ValueError:
-                            bad.append(int(one["change_id"]))
-                    rejects += [(i, "bad_value") for i in bad]
-                    rows = [new]
-                elif act == "update":
-                    col = c["column_name"]
-                    old = c["old_value"]
-                    hits = [r for r in rows if _to_text(r[col], types[col]) == old]
-                    if not rows:
-                        rejects.append((int(c["change_id"]), "missing_key"))
-                    elif not hits:
-                        rejects.append((int(c["change_id"]), "old_value_mismatch"))
-                    else:
-                        try:
-                            value = _parse(c["new_value"], types[col])
-                        except ValueError:
-                            rejects.append((int(c["change_id"]), "bad_value"))
-                            continue
-                        for r in hits:
-                            r[col] = value
-                else:
-                    if not rows:
-                        rejects.append((int(c["change_id"]), "missing_key"))
-                    rows = []
-        out = [dict(kind="row", change_id=None, reason=None, **r) for r in rows]
-        out += [dict(kind="reject", change_id=i, reason=why, **{key: kval},
-                     **{c: None for c in columns}) for i, why in rejects]
-        frame = pd.DataFrame(out, columns=["kind", "change_id", "reason", key] + columns)
+def _is_null(v) -> bool:
+    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+
+
+def _replay_key(kval, rows: list[dict], changes: list[dict], columns, types):
+    """Replay one key's changes (already in (changed_at, change_id) order) on its rows."""
+    rejects = []
+    inserts = [c for c in changes if c["act"] == "insert"]
+    events = [c for c in changes if c["act"] != "insert"]
+    if inserts:
+        events.append({"act": "insert", "changed_at": inserts[0]["changed_at"],
+                       "change_id": inserts[0]["change_id"], "all": inserts})
+        events.sort(key=lambda e: (e["changed_at"], e["change_id"]))
+    for c in events:
+        act = c["act"]
+        if act == "insert":
+            ids = [int(x["change_id"]) for x in c["all"]]
+            if rows:
+                rejects += [(i, "key_exists") for i in ids]
+                continue
+            new = {k: None for k in columns}
+            for one in c["all"]:
+                try:
+                    new[one["column_name"]] = _parse(one["new_value"], types[one["column_name"]])
+                except ValueError:
+                    rejects.append((int(one["change_id"]), "bad_value"))
+            rows = [new]
+        elif act == "update":
+            col, old = c["column_name"], c["old_value"]
+            hits = [r for r in rows if _to_text(r[col], types[col]) == old]
+            if not rows:
+                rejects.append((int(c["change_id"]), "missing_key"))
+            elif not hits:
+                rejects.append((int(c["change_id"]), "old_value_mismatch"))
+            else:
+                try:
+                    value = _parse(c["new_value"], types[col])
+                except ValueError:
+                    rejects.append((int(c["change_id"]), "bad_value"))
+                    continue
+                for r in hits:
+                    r[col] = value
+        else:
+            if not rows:
+                rejects.append((int(c["change_id"]), "missing_key"))
+            rows = []
+    return rows, rejects
+
+
+CHANGE_FIELDS = ["change_id", "act", "column_name", "old_value", "new_value", "changed_at"]
+
+
+def _replay_partition(key: str, columns: list[str], types: dict[str, DataType]):
+    """Replay every key of a partition.  Rows arrive sorted by key, current rows
+    first, then changes in replay order; a key split across Arrow batches is
+    carried over to the next batch."""
+    out_cols = ["kind", "change_id", "reason", key] + columns
+
+    def frame(records):
+        f = pd.DataFrame(records, columns=out_cols)
         for c in [key, "change_id"] + columns:
             t = LongType() if c in (key, "change_id") else types[c]
             if isinstance(t, (IntegerType, LongType)):
-                frame[c] = pd.array(frame[c].tolist(), dtype="Int64")
+                f[c] = pd.array([None if _is_null(v) else int(v) for v in f[c]], dtype="Int64")
             elif isinstance(t, (DoubleType, FloatType)):
-                frame[c] = pd.array(frame[c].tolist(), dtype="Float64")
-        return frame
+                f[c] = pd.array([None if _is_null(v) else float(v) for v in f[c]],
+                                dtype="Float64")
+        return f
+
+    def finish(kval, group):
+        rows = [{key: kval, **{c: (None if _is_null(g[c]) else g[c]) for c in columns}}
+                for g in group if g["_kind"] == 0]
+        changes = [{f: g[f] for f in CHANGE_FIELDS} for g in group if g["_kind"] == 1]
+        rows, rejects = _replay_key(kval, rows, changes, columns, types)
+        out = [dict(kind="row", change_id=None, reason=None, **r) for r in rows]
+        out += [dict(kind="reject", change_id=i, reason=why, **{key: kval},
+                     **{c: None for c in columns}) for i, why in rejects]
+        for r in out:
+            r[key] = kval
+        return out
+
+    def run(batches):
+        carry: list[dict] = []
+        for batch in batches:
+            records = carry + batch.to_dict("records")
+            if not records:
+                continue
+            last = records[-1][key]
+            split = len(records)
+            while split > 0 and records[split - 1][key] == last:
+                split -= 1
+            done, carry = records[:split], records[split:]
+            out = []
+            i = 0
+            while i < len(done):
+                j = i
+                while j < len(done) and done[j][key] == done[i][key]:
+                    j += 1
+                out += finish(int(done[i][key]), done[i:j])
+                i = j
+            if out:
+                yield frame(out)
+        if carry:
+            yield frame(finish(int(carry[0][key]), carry))
     return run
 
 
@@ -157,9 +193,16 @@ def apply_patch(base: DataFrame, changes: DataFrame, key: str,
                              StructField("reason", StringType()),
                              StructField(key, LongType())]
                             + [StructField(c, types[c]) for c in columns])
-    replayed = (touched.groupBy(key)
-                .cogroup(usable.groupBy(key))
-                .applyInPandas(_replay(key, columns, types), out_schema))
+    current = touched.select(key, F.lit(0).alias("_kind"),
+                             *[F.lit(None).cast(t).alias(f) for f, t in
+                               zip(CHANGE_FIELDS, ["bigint", "string", "string", "string",
+                                                   "string", "timestamp"])],
+                             *columns)
+    feed = usable.select(key, F.lit(1).alias("_kind"), *CHANGE_FIELDS,
+                         *[F.lit(None).cast(types[c]).alias(c) for c in columns])
+    ordered = (current.unionByName(feed).repartition(key)
+               .sortWithinPartitions(key, "_kind", "changed_at", "change_id"))
+    replayed = ordered.mapInPandas(_replay_partition(key, columns, types), out_schema)
     replayed = replayed.checkpoint(eager=True)
     rows = untouched.unionByName(replayed.where(F.col("kind") == "row").select(key, *columns))
     rejects = early_rejects.unionByName(

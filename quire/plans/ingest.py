@@ -55,16 +55,14 @@ def reference_dois(references: Column) -> Column:
 def citing_dois(citation_links: DataFrame) -> DataFrame:
     """Per lower-cased cited DOI, the sorted distinct lower-cased citing DOIs.
 
-    The pairs are made distinct first (a shuffle on both DOIs, so a heavily
-    cited work spreads over many tasks), then gathered per cited DOI with
-    map-side partial aggregation.
+    One aggregation: ``collect_set`` builds partial sets map-side, so repeated
+    and re-fetched links of a heavily cited work are merged before the shuffle.
     """
     pairs = (citation_links
              .select(F.lower("cited").alias("cited_key"), F.lower("citing").alias("citing"))
-             .where(F.col("citing").isNotNull() & F.col("cited_key").isNotNull())
-             .distinct())
+             .where(F.col("citing").isNotNull() & F.col("cited_key").isNotNull()))
     return pairs.groupBy("cited_key").agg(
-        F.array_sort(F.collect_list("citing")).alias("cited_by"))
+        F.array_sort(F.collect_set("citing")).alias("cited_by"))
 
 
 def reject_reason(works: DataFrame) -> Column:

@@ -125,10 +125,15 @@ def dim_entry_type(stage: DataFrame, existing: DataFrame) -> DataFrame:
     return existing.unionByName(new_entry_types(stage, existing))
 
 
+def _present(columns: list[str], df: DataFrame) -> list[str]:
+    return [c for c in columns if c in df.columns]
+
+
 def fact_entry(stage: DataFrame, as_of) -> DataFrame:
     """Entry fact rows: stable key on (id, doi, title, publisher), markup-free abstract.
 
     Staged ids are unique, so every staged row is one entry; no distinct is needed.
+    The delivered document (raw_data) is carried when the staged rows have it.
     """
     return stage.select(
         surrogate_key(F.col("id"), F.col("doi"), F.col("title"), F.col("publisher"))
@@ -136,9 +141,9 @@ def fact_entry(stage: DataFrame, as_of) -> DataFrame:
         F.col("id").alias("source_id"),
         *[c for c in STAGE_COLUMNS[1:18]],
         strip_markup(F.col("abstract")).alias("abstract"),
-        "raw_data",
+        *_present(["raw_data"], stage),
         as_of_literal(as_of).alias("updated_at"),
-    ).select(*FACT_COLUMNS)
+    ).select(*[c for c in FACT_COLUMNS if c != "raw_data" or "raw_data" in stage.columns])
 
 
 def bridge_entry_author(fact: DataFrame, as_of) -> DataFrame:
@@ -178,9 +183,10 @@ def target_entry(fact: DataFrame, entry_types: DataFrame) -> DataFrame:
     types = small_side(entry_types.select(
         F.col("entry_type_name").alias("type"), "entry_type_id"))
     dated = fact.where(usable_date(F.col("publication_date")))
+    cols = [c for c in TARGET_ENTRY_COLUMNS if c != "raw_data" or "raw_data" in fact.columns]
     return (dated.join(types, "type", "left")
             .withColumn("pub_year", partition_label(F.col("publication_date")))
-            .select(*TARGET_ENTRY_COLUMNS))
+            .select(*cols))
 
 
 def target_entry_rejects(fact: DataFrame) -> DataFrame:
@@ -298,17 +304,39 @@ class Models:
 
     @property
     def stage(self):
-        """Staged works.  Every model reads them, so they are computed once and
-        checkpointed to the shared folder (lineage cut) unless disabled."""
+        """Staged works without the delivered documents.  Every model reads them,
+        so they are computed once and checkpointed to the shared folder (lineage
+        cut) unless disabled; the wide raw_data column is joined back only into
+        outputs that carry it."""
         def make():
             from quire.session import shared_dir
-            staged = stage_works(self.raw)
+            staged = stage_works(self.raw).drop("raw_data")
             if not self.checkpoint_stage:
                 return staged
             shared_dir(staged.sparkSession)
             return staged.checkpoint(eager=True)
         return self._get("stage", make)
 
+    def _documents(self) -> DataFrame:
+        return self.raw.select(F.col("id").alias("_doc_id"), "raw_data")
+
+    def with_documents(self, df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+        """``df`` with the raw_data of its rows, in the model's column order."""
+        docs = self._documents()
+        return df.join(docs, df[id_col] == docs["_doc_id"], "left").select(*columns)
+
+    @property
+    def stage_with_documents(self):
+        return self.with_documents(self.stage, "id", STAGE_COLUMNS)
+
+    @property
+    def fact_entry_with_documents(self):
+        return self.with_documents(self.fact_entry, "source_id", FACT_COLUMNS)
+
+    @property
+    def target_entry_with_documents(self):
+        return self.with_documents(self.target_entry, "source_id", TARGET_ENTRY_COLUMNS)
+
     @property
     def dim_author(self):
         return self._get("dim_author", lambda: dim_author(self.stage, self.as_of))
@@ -319,8 +347,10 @@ class Models:
 
     @property
     def dim_entry_type(self):
-        return self._get("dim_entry_type",
-                         lambda: dim_entry_type(self.stage, self.existing_types))
+        """The entry-type dimension, with a broadcast hint when its measured size
+        allows (it is small by nature, but the hint is never assumed)."""
+        return self._get("dim_entry_type", lambda: small_side(
+            dim_entry_type(self.stage, self.existing_types)))
 
     @property
     def fact_entry(self):

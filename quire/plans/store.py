@@ -190,11 +190,12 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     before the write, so the table is never overwritten while being read.
     Replaying a batch leaves the table unchanged.
     """
-    touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-    if not touched:
+    if batch.isEmpty():
         return
     if _exists(spark, table_path):
-        current = (spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+        # only the key buckets the batch touches are read (dynamic partition pruning)
+        touched = batch.select("_bucket").distinct()
+        current = (spark.read.parquet(table_path).join(touched, "_bucket", "left_semi")
                    .select("_key", *UPSERT_COLUMNS, "_bucket"))
         rows = current.unionByName(batch.select("_key", *UPSERT_COLUMNS, "_bucket"))
     else:
