@@ -153,3 +153,37 @@ SELECT entry_id, NULL, CASE
     WHEN inp AND NOT inl THEN 'deleted_local' ELSE 'deleted_remote' END, NULL, NULL, NULL
 FROM okk WHERE NOT (inp AND inl AND inr)
 """
+
+TABLES_EQUAL_SQL = """
+WITH base AS (SELECT * EXCLUDE (version, updated_at) FROM entry_versions WHERE version = 'base'),
+ours AS (SELECT * EXCLUDE (version, updated_at) FROM entry_versions WHERE version = 'ours')
+SELECT 'base' AS left_version, 'ours' AS right_version, true AS same_columns,
+  true AS same_order,
+  (SELECT count(*) FROM (SELECT * FROM base EXCEPT ALL SELECT * FROM ours)) = 0
+  AND (SELECT count(*) FROM (SELECT * FROM ours EXCEPT ALL SELECT * FROM base)) = 0
+    AS same_rows
+UNION ALL SELECT 'base', 'base', true, true, true
+"""
+
+PATCH_SCHEMA_SQL = """
+SELECT doi, entry_id, version, title, publisher, entry_type, publication_date, language, score,
+  CAST(reference_count AS BIGINT) AS reference_count, is_referenced_by_count, volume,
+  page AS pages, updated_at, NULL::VARCHAR AS subtitle
+FROM entry_versions WHERE version = 'base'
+"""
+
+DIFF_CHANGED_COLUMNS_SQL = _TWO + f""",
+cells AS ({_CELLS}),
+cols AS (SELECT * FROM (VALUES {', '.join(f"({i + 1}, '{c}')" for i, c in
+                                          enumerate(['entry_id'] + COLS))}) v(position, name)),
+changed AS (SELECT DISTINCT column_name FROM cells),
+marks AS (
+  SELECT c.position, c.name,
+    CASE WHEN c.name = 'entry_id' THEN 'key'
+         WHEN c.name IN (SELECT column_name FROM changed) THEN 'changed'
+         WHEN EXISTS (SELECT 1 FROM cols o WHERE o.name IN (SELECT column_name FROM changed)
+                      AND abs(o.position - c.position) = 1) THEN 'neighbour' END AS reason
+  FROM cols c)
+SELECT CAST(position AS INTEGER) AS position, name AS column_name, reason FROM marks
+WHERE reason IS NOT NULL
+"""

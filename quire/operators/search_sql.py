@@ -92,3 +92,19 @@ known AS (SELECT doi, false AS on_page FROM cands
           SELECT lower(doi), true FROM page WHERE doi IS NOT NULL)
 SELECT doi, bool_or(on_page) AS on_page FROM known GROUP BY doi
 """
+
+FACETED_SEARCH_SQL = "WITH " + WAREHOUSE_CTES.strip() + f""",
+{_HEADS},
+page AS (SELECT * FROM heads ORDER BY title NULLS LAST LIMIT 10),
+authors AS (
+  SELECT title, list(s ORDER BY s.name NULLS LAST, s.orcid NULLS LAST,
+                     s.is_primary NULLS LAST) AS author_details
+  FROM (SELECT DISTINCT title, {{'name': author_name, 'orcid': orcid,
+                                 'is_primary': is_primary_author}} AS s
+        FROM details WHERE title IN (SELECT title FROM page))
+  GROUP BY title)
+SELECT p.title, entry_type_name, doi, publication_date, publisher, reference_count,
+  is_referenced_by_count, organization_name, container_title, score, volume, issue, language,
+  isbn, page, abstract, citations, cited_by, author_name, a.author_details
+FROM page p LEFT JOIN authors a ON p.title = a.title
+"""

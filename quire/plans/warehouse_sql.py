@@ -220,3 +220,45 @@ RECENT_ENTRIES_SQL = with_warehouse(
     "SELECT CAST(row_number() OVER (ORDER BY publication_date DESC, entry_id) AS INTEGER) "
     "AS rank, entry_id, doi, title, publication_date FROM target_entry "
     "ORDER BY publication_date DESC, entry_id LIMIT 10")
+
+AUTHOR_DIMENSION_SQL = with_warehouse(
+    f"SELECT author_id, name, orcid, organizations, {AS_OF_SQL} AS updated_at FROM dim_author")
+
+ENTRY_AUTHOR_BRIDGE_SQL = with_warehouse(
+    f"SELECT entry_id, author_id, author_name, ordinality, {AS_OF_SQL} AS updated_at "
+    f"FROM bridge_ea")
+
+AUTHOR_ORGANIZATION_BRIDGE_SQL = with_warehouse(
+    f"SELECT author_organization_surrogate_id, author_id, organization_name, ordinality, "
+    f"{AS_OF_SQL} AS updated_at FROM bridge_ao")
+
+ENTRY_DETAILS_SQL = with_warehouse("SELECT * FROM details")
+
+PREVIEW_WORKS_SQL = with_warehouse(
+    "SELECT id, title, array_to_string(list_transform(authors, lambda a: a.name), ', ') "
+    "AS authors, doi, publisher, issued FROM raw_works ORDER BY id LIMIT 5")
+
+CURRENT_WORKS_SQL = with_warehouse("""
+SELECT doi, source_id, batch_id, fetched_at, title, publisher, type, publication_date, score,
+  is_referenced_by_count
+FROM (SELECT s.doi, s.id AS source_id, w.batch_id, w.fetched_at, s.title, s.publisher, s.type,
+        s.publication_date, s.score, s.is_referenced_by_count,
+        row_number() OVER (
+          PARTITION BY CASE WHEN s.doi = 'unknown' THEN 'id:' || CAST(s.id AS VARCHAR)
+                            ELSE 'doi:' || s.doi END
+          ORDER BY w.fetched_at DESC, s.id DESC) AS rn
+      FROM stage s JOIN work_records w ON s.id = w.record_id)
+WHERE rn = 1
+""")
+
+_WORDS = "'[\\p{L}\\p{N}]+'"
+_FULL_LOWER = "lower(replace({x}, chr(304), 'i' || chr(775)))"
+
+EXTRACT_SEARCH_SCOPED_SQL = f"""
+SELECT record_id, doi, title[1] AS title, score FROM work_records
+WHERE list_has_all(
+  coalesce(regexp_extract_all({_FULL_LOWER.format(x='title[1]')}, {_WORDS}), [])
+    || coalesce(regexp_extract_all({_FULL_LOWER.format(x='abstract')}, {_WORDS}), []),
+  ['quantum'])
+ORDER BY score DESC NULLS LAST, record_id LIMIT 100
+"""
