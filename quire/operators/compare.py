@@ -216,14 +216,23 @@ def select_actions(diff: DataFrame, allowed: list[str]) -> DataFrame:
 def diff_kth_occurrence(before: DataFrame, after: DataFrame, spec: DiffSpec,
                         order: list[str]) -> DataFrame:
     """Keyed diff linking the k-th row of a repeated key to the k-th on the other
-    side; k counts rows per key in ``order`` then compared-column order, nulls first."""
+    side; k counts rows per key in ``order`` then compared-column order, nulls first.
+    The numbering is distributed (``dense_ids`` per key), so a key repeated many
+    times is spread over many tasks."""
     before, after, cols, _ = _prepare(before, after, spec)
 
+    from quire.operators.joins import dense_ids
+
     def numbered(df):
-        w = Window.partitionBy(*spec.keys).orderBy(
-            *[F.col(c).asc_nulls_first() for c in order + cols])
-        ok = df.where(_key_ok(spec.keys)).withColumn("k", F.row_number().over(w).cast("int"))
-        return ok
+        # sort keys with nulls first: (is-not-null flag, value) per column
+        keyed = df.where(_key_ok(spec.keys))
+        flags = []
+        for i, c in enumerate(order + cols):
+            keyed = keyed.withColumn(f"_o{i}", F.struct(F.col(c).isNotNull().alias("x"),
+                                                        F.col(c).alias("v")))
+            flags.append(f"_o{i}")
+        return (dense_ids(keyed, flags, 0, "k", group_cols=spec.keys)
+                .withColumn("k", F.col("k").cast("int")).drop(*flags))
 
     keyed = DiffSpec(keys=spec.keys + ["k"], columns=cols, rules=spec.rules)
     d = diff_rows(numbered(before), numbered(after), keyed)

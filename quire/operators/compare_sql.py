@@ -187,3 +187,47 @@ marks AS (
 SELECT CAST(position AS INTEGER) AS position, name AS column_name, reason FROM marks
 WHERE reason IS NOT NULL
 """
+
+_ORDER_K = ", ".join(f"{c} NULLS FIRST" for c in ["updated_at"] + COLS)
+
+DIFF_KTH_OCCURRENCE_SQL = f"""WITH {_versions('base', 'ours')},
+nb AS (SELECT *, CAST(row_number() OVER (PARTITION BY entry_id ORDER BY {_ORDER_K}) AS INTEGER)
+       AS k FROM base WHERE entry_id IS NOT NULL),
+na AS (SELECT *, CAST(row_number() OVER (PARTITION BY entry_id ORDER BY {_ORDER_K}) AS INTEGER)
+       AS k FROM ours WHERE entry_id IS NOT NULL),
+pairs AS (SELECT entry_id, k, {_changed_list('b', 'a')} AS changed
+          FROM nb b JOIN na a USING (entry_id, k))
+SELECT entry_id, k, '+++' AS action, []::VARCHAR[] AS changed_columns FROM na
+  WHERE (entry_id, k) NOT IN (SELECT (entry_id, k) FROM nb)
+UNION ALL SELECT entry_id, k, '---', []::VARCHAR[] FROM nb
+  WHERE (entry_id, k) NOT IN (SELECT (entry_id, k) FROM na)
+UNION ALL SELECT entry_id, k, '->', changed FROM pairs WHERE len(changed) > 0
+UNION ALL SELECT entry_id, NULL, 'null_key', []::VARCHAR[] FROM base WHERE entry_id IS NULL
+UNION ALL SELECT entry_id, NULL, 'null_key', []::VARCHAR[] FROM ours WHERE entry_id IS NULL
+"""
+
+
+def _tolerant_equal(b: str, a: str) -> str:
+    tb, ta = f"CAST({b} AS VARCHAR)", f"CAST({a} AS VARCHAR)"
+    nb = f"lower(regexp_replace({tb}, '^\\s+|\\s+$', '', 'g'))"
+    na = f"lower(regexp_replace({ta}, '^\\s+|\\s+$', '', 'g'))"
+    num = (f"(try_cast(trim({tb}) AS DOUBLE) IS NOT NULL AND try_cast(trim({ta}) AS DOUBLE) "
+           f"IS NOT NULL AND abs(try_cast(trim({tb}) AS DOUBLE) - try_cast(trim({ta}) AS DOUBLE))"
+           f" < 1e-6)")
+    return (f"(({b} IS NULL AND {a} IS NULL) OR ({b} IS NOT NULL AND {a} IS NOT NULL "
+            f"AND ({nb} = {na} OR {num})))")
+
+
+_TOLERANT_COLS = [c for c in COLS if c != "is_referenced_by_count"]
+
+DIFF_TOLERANT_SQL = _TWO.replace(_changed_list('b', 'a'), "list_filter([" + ", ".join(
+    f"CASE WHEN NOT {_tolerant_equal(f'b.{c}', f'a.{c}')} THEN '{c}' END"
+    for c in _TOLERANT_COLS) + "], lambda x: x IS NOT NULL)") + """
+SELECT entry_id, 'ambiguous' AS action, []::VARCHAR[] AS changed_columns FROM keys
+  WHERE coalesce(nb, 0) > 1 OR coalesce(na, 0) > 1
+UNION ALL SELECT entry_id, '+++', []::VARCHAR[] FROM keys WHERE nb IS NULL AND na = 1
+UNION ALL SELECT entry_id, '---', []::VARCHAR[] FROM keys WHERE na IS NULL AND nb = 1
+UNION ALL SELECT entry_id, '->', changed FROM pairs WHERE len(changed) > 0
+UNION ALL SELECT entry_id, 'null_key', []::VARCHAR[] FROM base WHERE entry_id IS NULL
+UNION ALL SELECT entry_id, 'null_key', []::VARCHAR[] FROM ours WHERE entry_id IS NULL
+"""

@@ -20,26 +20,33 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id") -> DataFrame:
-    """Number the rows of ``df`` start+1, start+2, ... in ``order_col`` order.
-
-    Distributed: rows are range-partitioned and numbered inside each partition;
-    only one count per partition reaches a single task to become offsets.  The
-    numbered rows are checkpointed once so partitions are stable between the
-    count and the numbering.
+def dense_ids(df: DataFrame, order_col, start: int = 0, id_col: str = "id",
+              group_cols: list[str] | None = None) -> DataFrame:
+    """Number rows start+1, start+2, ... in ``order_col`` order (a column name or a
+    list of names), restarting in every group of ``group_cols`` when given.
+
+    Distributed: rows are range-partitioned on (group, order), so even a group
+    holding a third of the rows spreads over many partitions; each partition
+    numbers its own rows, and only one count per (partition, group) is gathered
+    to turn into offsets.  The numbered rows are checkpointed once so partition
+    membership is stable between the count and the numbering.
     """
-    spark = df.sparkSession
     from quire.session import shared_dir
-    shared_dir(spark)
-    ranged = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    shared_dir(df.sparkSession)
+    groups = list(group_cols or [])
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    sort_cols = groups + order
+    ranged = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.row_number().over(
-                  Window.partitionBy("_part").orderBy(order_col))))
+                  Window.partitionBy("_part", *groups).orderBy(*order))))
     ranged = ranged.checkpoint(eager=True)
-    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(
-                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))))
-    return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+               .select("_part", *groups, "_offset"))
+    if not groups:
+        offsets = F.broadcast(offsets)
+    return (ranged.join(offsets, ["_part", *groups])
             .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))

@@ -221,3 +221,28 @@ def test_reordered_rows_flags_the_moved_key(spark):
     assert 3 in moved and len(moved) <= 3
     same = C.reordered_rows(before, before, "entry_id", ["pos"])
     assert same.count() == 0
+
+
+def test_kth_occurrence_numbering_matches_window(spark, odd_dir):
+    """The distributed per-key numbering equals a plain per-key row_number."""
+    from pyspark.sql.window import Window
+    from quire.operators.joins import dense_ids
+    v = TableSource(spark, odd_dir).entry_versions().where("entry_id is not null")
+    order = ["updated_at", "doi", "title"]
+    w = Window.partitionBy("entry_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    want = v.withColumn("k", F.row_number().over(w).cast("bigint"))
+    keyed = v
+    for i, c in enumerate(order):
+        keyed = keyed.withColumn(f"_o{i}", F.struct(F.col(c).isNotNull().alias("x"),
+                                                    F.col(c).alias("v")))
+    got = dense_ids(keyed, [f"_o{i}" for i in range(3)], 0, "k", group_cols=["entry_id"]) \
+        .drop("_o0", "_o1", "_o2")
+    cols = ["entry_id", "version", "updated_at", "doi", "title", "k"]
+    assert same_rows_ignoring_ties(got.select(*cols), want.select(*cols))
+
+
+def same_rows_ignoring_ties(a, b):
+    key = ["entry_id", "version", "updated_at", "doi", "title"]
+    ga = a.groupBy(*key).agg(F.sort_array(F.collect_list("k")).alias("ks"))
+    gb = b.groupBy(*key).agg(F.sort_array(F.collect_list("k")).alias("ks"))
+    return C.same_rows(ga, gb)
