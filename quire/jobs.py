@@ -501,3 +501,21 @@ def diff_reordered_rows(spark, data_dir):
     before = ordered.where(F.col("version") == "base")
     after = ordered.where(F.col("version") == "ours")
     return C.reordered_rows(before, after, "entry_id", ["_file", "_row"])
+
+
+# ---- analytics -----------------------------------------------------------------
+
+def author_productivity(spark, data_dir):
+    from quire.operators.analytics import author_productivity as productivity
+    m = warehouse_models(spark, data_dir)
+    return productivity(m.target_entry, m.target_entry_author, m.dim_author)
+
+
+def self_citation_share(spark, data_dir):
+    from quire.operators.analytics import self_citation_share as share
+    return share(_source(spark, data_dir).citation_links())
+
+
+def publisher_year_rollup(spark, data_dir):
+    from quire.operators.analytics import publisher_year_rollup as rollup
+    return rollup(warehouse_models(spark, data_dir).target_entry)
