@@ -2,7 +2,7 @@
 
 from quire.functions.keys import array_part, surrogate_key
 from quire.functions.text import (
-    clean_org_name, contains_like, full_name, label_or_na, like_fold,
+    clean_org_name, contains_like, full_name, json_list_or_empty, label_or_na, like_fold,
     literal_contains, preview, strip_markup, trim_spaces, words,
 )
 from quire.functions.dates import (
@@ -12,6 +12,7 @@ from quire.functions.cells import cell_text, parse_cell
 
 __all__ = [
     "array_part", "surrogate_key", "clean_org_name", "contains_like", "full_name",
+    "json_list_or_empty",
     "label_or_na", "like_fold", "literal_contains", "preview", "strip_markup",
     "trim_spaces", "words", "issued_text", "partition_label", "safe_date",
     "year_between", "cell_text", "parse_cell",

@@ -61,3 +61,13 @@ def label_or_na(c: Column, missing: str = "N/A") -> Column:
     """The value as text; ``missing`` when null, empty or numeric zero."""
     text = c.cast("string")
     return F.when(c.isNull() | (text == "") | (text == "0"), F.lit(missing)).otherwise(text)
+
+
+def json_list_or_empty(c: Column) -> Column:
+    """A JSON list of texts decoded to an array; a plain (non-JSON) text becomes a
+    one-element array, and null or undecodable input an empty array."""
+    decoded = F.from_json(c, "array<string>")
+    looks_json = F.ltrim(c).startswith("[")
+    return (F.when(c.isNull(), F.array().cast("array<string>"))
+            .when(looks_json, F.coalesce(decoded, F.array().cast("array<string>")))
+            .otherwise(F.array(c)))

@@ -182,7 +182,8 @@ def upsert_rows(staged_with_batch: DataFrame, buckets: int = UPSERT_BUCKETS) ->
         key.alias("_key"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket"))
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame,
+                known_non_empty: bool = False) -> None:
     """Merge one batch (in ``upsert_rows`` form) into the stored table.
 
     Only the key buckets the batch touches are read and rewritten (dynamic
@@ -190,7 +191,7 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     before the write, so the table is never overwritten while being read.
     Replaying a batch leaves the table unchanged.
     """
-    if batch.isEmpty():
+    if not known_non_empty and batch.isEmpty():
         return
     if _exists(spark, table_path):
         # only the key buckets the batch touches are read (dynamic partition pruning)
@@ -221,7 +222,8 @@ def merge_in_batches(spark: SparkSession, table_path: str, rows: DataFrame) -> D
     rows = rows.checkpoint(eager=True)
     batch_ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
     for b in batch_ids:
-        merge_batch(spark, table_path, rows.where(F.col("batch_id") == b))
+        merge_batch(spark, table_path, rows.where(F.col("batch_id") == b),
+                    known_non_empty=True)
     return read_upserted(spark, table_path)
 
 

@@ -86,3 +86,22 @@ def test_json_tables_list_and_object_rows(spark, scratch):
                  '"u": {"columns": ["x"], "rows": []}}')
     df = files.read_json_tables(spark, path, "t", schemas.ENTRY_TYPE)
     assert {tuple(r) for r in df.collect()} == {(2, "b", None), (3, "c", None)}
+
+
+def test_convert_and_pairs(spark, scratch):
+    df = spark.createDataFrame([(1, "a,b", None), (2, "", "x")], "id bigint, s string, t string")
+    files.write_table(df, os.path.join(scratch, "in"), "tsv")
+    back = files.convert(spark, os.path.join(scratch, "in"), "tsv", os.path.join(scratch, "out"),
+                         "ndjson", df.schema)
+    assert same_rows(back, df)
+    assert files.table_pairs(["entry", "entry_type"], ["entry", "types"], ["entry_type:types"]) \
+        == [("entry", "entry"), ("entry_type", "types")]
+    assert files.table_pairs(["a"], ["b"]) == [("a", None), (None, "b")]
+
+
+def test_json_list_or_empty(spark):
+    from quire.functions.text import json_list_or_empty
+    df = spark.createDataFrame([('["10.1/a", "10.1/b"]',), ("10.1/c",), (None,), ("[bad",)],
+                               "s string")
+    got = [r.x for r in df.select(json_list_or_empty(F.col("s")).alias("x")).collect()]
+    assert got == [["10.1/a", "10.1/b"], ["10.1/c"], [], []]
