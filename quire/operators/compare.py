@@ -382,28 +382,37 @@ def column_cardinality(sides: dict[str, DataFrame], columns: list[str], top: int
     """Distinct non-null values per column and side, ranked (ties in column order);
     the ``top`` ranked columns are key candidates.  With ``approx_rsd`` the counts
     are HyperLogLog estimates of that relative error."""
+    if approx_rsd:
+        return _approx_cardinality(sides, columns, approx_rsd)
     frames = []
     for side, df in sides.items():
-        if approx_rsd:
-            aggs = [F.approx_count_distinct(c, approx_rsd).alias(c) for c in columns]
-        else:
-            aggs = [F.count_distinct(c).alias(c) for c in columns]
-        counts = df.agg(*aggs)
+        counts = df.agg(*[F.count_distinct(c).alias(c) for c in columns])
         frames.append(counts.select(F.explode(F.array(*[
             F.struct(F.lit(side).alias("side"), F.lit(c).alias("column_name"),
                      F.lit(i).alias("_ord"), F.col(c).cast("bigint").alias("distinct_values"))
             for i, c in enumerate(columns)])).alias("x")).select("x.*"))
     allc = reduce(lambda a, b: a.unionByName(b), frames)
-    if approx_rsd:
-        return allc.select("side", "column_name",
-                           F.col("distinct_values").cast("double")
-                           .alias("distinct_values_estimate"))
     w = Window.partitionBy("side").orderBy(F.col("distinct_values").desc(), F.col("_ord"))
     return allc.select("side", "column_name", "distinct_values",
                        F.row_number().over(w).cast("int").alias("rank")) \
         .withColumn("candidate", F.col("rank") <= top)
 
 
+def _approx_cardinality(sides: dict[str, DataFrame], columns: list[str],
+                        rsd: float) -> DataFrame:
+    """One HyperLogLog sketch per (side, column): the tables are unpivoted to
+    (side, column, value text) rows inside the scan stage and aggregated once,
+    so each sketch is a small per-group buffer combined map-side."""
+    long = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(side).alias("side"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("string").alias("v")) for c in columns])).alias("x"))
+        .select("x.*") for side, df in sides.items()])
+    return (long.groupBy("side", "column_name")
+            .agg(F.approx_count_distinct("v", rsd).cast("double")
+                 .alias("distinct_values_estimate")))
+
+
 # ---- schema --------------------------------------------------------------------
 
 def type_name(dtype: DataType) -> str:

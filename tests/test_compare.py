@@ -246,3 +246,22 @@ def same_rows_ignoring_ties(a, b):
     ga = a.groupBy(*key).agg(F.sort_array(F.collect_list("k")).alias("ks"))
     gb = b.groupBy(*key).agg(F.sort_array(F.collect_list("k")).alias("ks"))
     return C.same_rows(ga, gb)
+
+
+def test_approximate_counts_within_five_percent(spark, data_root):
+    from quire import jobs
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        exact = {(r.side, r.column_name): r.distinct_values
+                 for r in jobs.column_cardinality(spark, d).collect()}
+        approx = {(r.side, r.column_name): r.distinct_values_estimate
+                  for r in jobs.column_cardinality_approx(spark, d).collect()}
+        assert set(exact) == set(approx)
+        for k, n in exact.items():
+            assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
+        facets = {r.entry_type_name: r.title_count for r in jobs.facet_totals(spark, d).collect()}
+        est = {r.entry_type_name: r.title_count_estimate
+               for r in jobs.facet_totals_approx(spark, d).collect()}
+        assert set(facets) == set(est)
+        for k, n in facets.items():
+            assert abs(est[k] - n) <= 0.05 * n, (k, n, est[k])
