@@ -93,8 +93,13 @@ def split_valid(works: DataFrame) -> tuple[DataFrame, DataFrame]:
     return works.where(is_loadable(works)), quarantine(works)
 
 
-def load_raw_works(works: DataFrame, citation_links: DataFrame) -> DataFrame:
-    """Landed work documents to raw rows (rejects removed)."""
+def load_raw_works(works: DataFrame, citation_links: DataFrame | None = None,
+                   citing: DataFrame | None = None) -> DataFrame:
+    """Landed work documents to raw rows (rejects removed).
+
+    Citing DOIs come from ``citation_links``, or from ``citing`` when the
+    per-DOI lists (``citing_dois``) were already built, as a stream does once
+    for all its micro-batches."""
     delivered = list(works.columns)
     base = works.where(is_loadable(works)).select(
         F.col("record_id").alias("id"),
@@ -116,7 +121,7 @@ def load_raw_works(works: DataFrame, citation_links: DataFrame) -> DataFrame:
         "abstract",
         F.to_json(F.struct(*delivered)).alias("raw_data"),
     )
-    cited = citing_dois(citation_links)
+    cited = citing if citing is not None else citing_dois(citation_links)
     joined = base.join(cited, F.lower(base["doi"]) == cited["cited_key"], "left")
     return joined.select(*[F.col(c) for c in RAW_COLUMNS])
 
