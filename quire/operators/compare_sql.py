@@ -231,3 +231,18 @@ UNION ALL SELECT entry_id, '->', changed FROM pairs WHERE len(changed) > 0
 UNION ALL SELECT entry_id, 'null_key', []::VARCHAR[] FROM base WHERE entry_id IS NULL
 UNION ALL SELECT entry_id, 'null_key', []::VARCHAR[] FROM ours WHERE entry_id IS NULL
 """
+
+DIFF_CONTEXT_ROWS_SQL = "WITH diff AS (" + DIFF_ROWS_SQL + """),
+seq AS (SELECT entry_id, row_number() OVER (ORDER BY entry_id) AS pos
+        FROM (SELECT DISTINCT entry_id FROM entry_versions
+              WHERE version IN ('base', 'ours') AND entry_id IS NOT NULL)),
+marked AS (SELECT s.entry_id, s.pos, d.action FROM seq s
+           LEFT JOIN (SELECT DISTINCT entry_id, action FROM diff WHERE entry_id IS NOT NULL) d
+           USING (entry_id)),
+shown AS (SELECT * FROM marked m WHERE EXISTS (
+            SELECT 1 FROM marked c WHERE c.action IS NOT NULL AND abs(c.pos - m.pos) <= 1)),
+ranked AS (SELECT *, lag(pos) OVER (ORDER BY pos) AS prev FROM shown),
+items AS (SELECT pos * 2 + 1 AS o, entry_id, coalesce(action, '') AS action FROM ranked
+          UNION ALL SELECT pos * 2, NULL, '...' FROM ranked WHERE prev IS NOT NULL AND pos - prev > 1)
+SELECT row_number() OVER (ORDER BY o) AS seq, entry_id, action FROM items
+"""

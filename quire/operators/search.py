@@ -253,7 +253,9 @@ def ordered_listing(details: DataFrame, **kw) -> DataFrame:
 def entries_as_json(details: DataFrame, **kw) -> DataFrame:
     """A listing page as JSON records, one object per row, with its position."""
     rows = ordered_listing(details, **kw)
-    return (rows.select("position", F.to_json(F.struct(*LIST_COLUMNS)).alias("json"))
+    # every key is written, null values included
+    return (rows.select("position", F.to_json(F.struct(*LIST_COLUMNS),
+                                              {"ignoreNullFields": "false"}).alias("json"))
             .orderBy("position"))
 
 

@@ -262,3 +262,45 @@ WHERE list_has_all(
   ['quantum'])
 ORDER BY score DESC NULLS LAST, record_id LIMIT 100
 """
+
+MODEL_ROW_COUNTS_SQL = with_warehouse("""
+SELECT * FROM (VALUES
+  ('stage_works', (SELECT count(*) FROM stage)),
+  ('build_dim_author', (SELECT count(*) FROM dim_author)),
+  ('build_dim_organization', (SELECT count(*) FROM dim_org)),
+  ('build_dim_entry_type', (SELECT count(*) FROM dim_entry_type)),
+  ('build_fact_entry', (SELECT count(*) FROM fact)),
+  ('build_bridge_entry_author', (SELECT count(*) FROM bridge_ea)),
+  ('build_bridge_author_organization', (SELECT count(*) FROM bridge_ao)),
+  ('load_target_entry', (SELECT count(*) FROM target_entry)),
+  ('load_target_entry_author', (SELECT count(*) FROM target_ea)),
+  ('load_target_author_organization', (SELECT count(*) FROM target_ao)),
+  ('entry_details_view', (SELECT count(*) FROM details))) AS t(model, row_count)
+""")
+
+NESTED_AUTHOR_DIFF_SQL = """
+WITH w AS (SELECT trim(lower(doi)) AS doi, record_id, fetched_at, authors FROM work_records
+           WHERE doi IS NOT NULL),
+ends AS (SELECT doi, arg_min(coalesce(authors, []), (fetched_at, record_id)) AS b,
+                arg_max(coalesce(authors, []), (fetched_at, record_id)) AS a
+         FROM w GROUP BY doi HAVING count(*) >= 2),
+bs AS (SELECT doi, CAST(generate_subscripts(b, 1) AS INTEGER) AS position, unnest(b) AS x
+       FROM ends),
+af AS (SELECT doi, CAST(generate_subscripts(a, 1) AS INTEGER) AS position, unnest(a) AS x
+       FROM ends),
+j AS (SELECT coalesce(bs.doi, af.doi) AS doi, coalesce(bs.position, af.position) AS position,
+        bs.x AS bx, af.x AS ax
+      FROM bs FULL JOIN af ON bs.doi = af.doi AND bs.position = af.position)
+SELECT doi, position,
+  CASE WHEN bx IS NULL THEN '+++' WHEN ax IS NULL THEN '---' ELSE '->' END AS action,
+  CASE WHEN bx IS NOT NULL THEN coalesce(bx.given, '') || ' ' || coalesce(bx.family, '') END
+    AS before_name,
+  CASE WHEN ax IS NOT NULL THEN coalesce(ax.given, '') || ' ' || coalesce(ax.family, '') END
+    AS after_name
+FROM j
+WHERE bx IS NULL OR ax IS NULL
+   OR bx.given IS DISTINCT FROM ax.given OR bx.family IS DISTINCT FROM ax.family
+   OR bx.orcid IS DISTINCT FROM ax.orcid OR bx.sequence IS DISTINCT FROM ax.sequence
+   OR list_transform(bx.affiliation, lambda y: y.name)
+      IS DISTINCT FROM list_transform(ax.affiliation, lambda y: y.name)
+"""

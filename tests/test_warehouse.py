@@ -144,3 +144,18 @@ def test_checks_find_seeded_violations(spark):
     assert [(r.key_value, r.occurrences) for r in pk] == [("2", 2)]
     nn = checks.check_not_null([("t", entries, ["entry_id", "doi"])]).collect()
     assert [(r.column_name, r.null_rows) for r in nn] == [("doi", 1)]
+
+
+def test_json_records_parse_back_to_listing_rows(m):
+    import json
+    rows = search.list_entries(m.entry_details, q="e", page=0).collect()
+    records = search.entries_as_json(m.entry_details, q="e").orderBy("position").collect()
+    assert len(rows) == len(records)
+    for row, rec in zip(rows, records):
+        obj = json.loads(rec.json)
+        assert set(obj) == set(search.LIST_COLUMNS)
+        for c in search.LIST_COLUMNS:
+            v = row[c]
+            if hasattr(v, "isoformat"):
+                v = v.isoformat()
+            assert obj[c] == v, c
