@@ -250,5 +250,30 @@ def replace_by_key(spark: SparkSession, table_path: str, updates: DataFrame,
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
 
 
-__all__ = ["Store", "StoredModels", "read_year_range", "merge_batch", "merge_in_batches",
+
+class LoadedWarehouse:
+    """The stored layers of a loaded warehouse, under the attribute names the
+    checks and searches use, so they read stored tables instead of rebuilding."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        for model, (layer, table) in MODEL_TABLES.items():
+            setattr(self, _ATTRIBUTES[model], store.table(layer, table))
+
+
+_ATTRIBUTES = {
+    "build_dim_author": "dim_author",
+    "build_dim_organization": "dim_organization",
+    "build_dim_entry_type": "dim_entry_type",
+    "build_fact_entry": "fact_entry",
+    "build_bridge_entry_author": "bridge_entry_author",
+    "build_bridge_author_organization": "bridge_author_organization",
+    "load_target_entry": "target_entry",
+    "load_target_entry_author": "target_entry_author",
+    "load_target_author_organization": "target_author_organization",
+    "entry_details_view": "entry_details",
+}
+
+
+__all__ = ["Store", "StoredModels", "LoadedWarehouse", "read_year_range", "merge_batch", "merge_in_batches",
            "upsert_rows", "newest_per_key", "read_upserted", "replace_by_key"]

@@ -105,3 +105,23 @@ def test_json_list_or_empty(spark):
                                "s string")
     got = [r.x for r in df.select(json_list_or_empty(F.col("s")).alias("x")).collect()]
     assert got == [["10.1/a", "10.1/b"], ["10.1/c"], [], []]
+
+
+def test_refresh_then_search_stored_layers(spark, tiny_dir, scratch):
+    from quire import jobs
+    from quire.operators import checks, search
+    out = {r.name: r.rows for r in jobs.refresh_warehouse(
+        spark, tiny_dir, truncate=True, store_root=os.path.join(scratch, "wh")).collect()}
+    store = S.Store(spark, os.path.join(scratch, "wh"), "refresh")
+    loaded = S.LoadedWarehouse(store)
+    assert loaded.target_entry.count() == out["load_target_entry"]
+    assert "pub_year" in loaded.target_entry.columns
+    stored = search.facet_totals(loaded.entry_details).collect()
+    lazy = jobs.facet_totals(spark, tiny_dir).collect()
+    assert stored == lazy
+    report = {r.check_name: r.violations for r in checks.quality_report(
+        checks.warehouse_checks(loaded, "2025-07-06")).collect()}
+    assert report == {k: v for k, v in out.items() if k.startswith("check_")}
+    again = {r.name: r.rows for r in jobs.refresh_warehouse(
+        spark, tiny_dir, store_root=os.path.join(scratch, "wh")).collect()}
+    assert again["raw"] == 2 * out["raw"]
