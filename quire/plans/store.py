@@ -2,9 +2,9 @@
 
 Staging is a view over the stored raw table; every other model is a stored
 table in its layer's schema.  The target entry table is partitioned by
-publication year (one partition per year 2000-2030 and 'legacy'), the
-entry-author bridge is hashed by entry_id into 32 buckets so joins on entry_id
-read it without a shuffle.
+publication year (one partition per year 2000-2030 and 'legacy'); it and the
+entry-author bridge are hashed by entry_id into 32 buckets, so their join on
+entry_id reads both sides without a shuffle.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ class StoredModels:
                                            "entry_quarantine")
         self.target_entry = self._write(
             "load_target_entry", M.target_entry(self.fact_entry, self.dim_entry_type),
-            partition_by=["pub_year"])
+            partition_by=["pub_year"], buckets=(ENTRY_AUTHOR_BUCKETS, "entry_id", None))
         self.target_entry_author = self._write(
             "load_target_entry_author",
             M.target_entry_author(self.bridge_entry_author, self.target_entry, as_of),

@@ -122,6 +122,13 @@ def test_refresh_then_search_stored_layers(spark, tiny_dir, scratch):
     report = {r.check_name: r.violations for r in checks.quality_report(
         checks.warehouse_checks(loaded, "2025-07-06")).collect()}
     assert report == {k: v for k, v in out.items() if k.startswith("check_")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        j = loaded.target_entry.join(loaded.target_entry_author, "entry_id")
+        j.write.format("noop").mode("overwrite").save()
+        assert "Exchange hashpartitioning" not in j._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     again = {r.name: r.rows for r in jobs.refresh_warehouse(
         spark, tiny_dir, store_root=os.path.join(scratch, "wh")).collect()}
     assert again["raw"] == 2 * out["raw"]
