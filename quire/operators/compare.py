@@ -664,8 +664,9 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
     a0 = _with_row_ids(after.select(*columns), "_aid")
     b, a = b0.select("_bid", *candidates), a0.select("_aid", *candidates)
     links = []
+    left_b, left_a = b0.count(), a0.count()
     for no, subset in enumerate(keyless_passes(candidates), start=1):
-        if b.isEmpty() or a.isEmpty():
+        if left_b == 0 or left_a == 0:
             break
         key = F.struct(*subset).alias("_k")
         bk = (b.select(key, "_bid").groupBy("_k")
@@ -674,13 +675,15 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
               .agg(F.count(F.lit(1)).alias("na"), F.min("_aid").alias("_aid")).where("na = 1"))
         linked = bk.join(ak, "_k").select(
             "_bid", "_aid", F.lit(no).alias("pass_no"),
-            F.array(*[F.lit(c) for c in subset]).alias("link_columns")).checkpoint(eager=True)
-        if linked.isEmpty():
+            F.array(*[F.lit(c) for c in subset]).alias("link_columns"))
+        n = linked.count()
+        if n == 0:
             continue
+        linked = linked.checkpoint(eager=True)
+        left_b, left_a = left_b - n, left_a - n
         links.append(linked)
         b = b.join(linked.select("_bid"), "_bid", "left_anti").checkpoint(eager=True)
         a = a.join(linked.select("_aid"), "_aid", "left_anti").checkpoint(eager=True)
-    spark = before.sparkSession
     row = F.struct(*columns)
     no_link = F.lit(None).cast("array<string>")
     out = [b.select("_bid").join(b0, "_bid").select(
@@ -703,7 +706,6 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
         out.append(joined.select("pass_no", "link_columns", F.lit(UPDATE).alias("action"),
                                  changed.alias("changed_columns"), "before", "after")
                    .where(F.size("changed_columns") > 0))
-    del spark
     return reduce(lambda x, y: x.unionByName(y), out)
 
 
