@@ -24,6 +24,9 @@ RAW_COLUMNS = [
     "abstract", "raw_data",
 ]
 
+# Timestamps inside the delivered document keep their microseconds.
+RAW_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Quarantine reasons, in the order they are tested.
 REJECT_REASONS = ["empty_title", "empty_date_parts", "invalid_date", "missing_date",
                   "date_out_of_range"]
@@ -119,7 +122,8 @@ def load_raw_works(works: DataFrame, citation_links: DataFrame | None = None,
         F.lit(None).cast("date").alias("publication_date"),
         normalise_authors(F.col("authors")).alias("authors"),
         "abstract",
-        F.to_json(F.struct(*delivered)).alias("raw_data"),
+        F.to_json(F.struct(*delivered), {"timestampFormat": RAW_TIMESTAMP_FORMAT})
+        .alias("raw_data"),
     )
     cited = citing if citing is not None else citing_dois(citation_links)
     joined = base.join(cited, F.lower(base["doi"]) == cited["cited_key"], "left")

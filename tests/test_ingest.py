@@ -81,3 +81,17 @@ def test_extract_search_scoped(spark):
     assert [r.record_id for r in got] == [1, 4, 2]
     got = ingest.extract_search_scoped(frame(spark, rows), "quantum", 10, "a b").collect()
     assert [r.record_id for r in got] == [4]
+
+
+def test_raw_data_round_trips_the_delivered_row(spark, tiny_dir):
+    from pyspark.sql import functions as F
+    from quire.operators.compare import same_rows
+    from quire.sources.tables import TableSource
+    src = TableSource(spark, tiny_dir)
+    works = src.work_records()
+    raw = ingest.load_raw_works(works, src.citation_links())
+    parsed = raw.select(F.from_json("raw_data", schemas.WORK_RECORD,
+                                    {"timestampFormat": ingest.RAW_TIMESTAMP_FORMAT}).alias("w")
+                        ).select("w.*")
+    kept = works.where(ingest.is_loadable(works))
+    assert same_rows(parsed, kept)
