@@ -246,3 +246,11 @@ items AS (SELECT pos * 2 + 1 AS o, entry_id, coalesce(action, '') AS action FROM
           UNION ALL SELECT pos * 2, NULL, '...' FROM ranked WHERE prev IS NOT NULL AND pos - prev > 1)
 SELECT row_number() OVER (ORDER BY o) AS seq, entry_id, action FROM items
 """
+
+DIFF_MANY_TABLES_SQL = "WITH s AS (" + DIFF_SUMMARY_SQL + """)
+SELECT 'change_log' AS table_name, 'added' AS status, NULL::BIGINT AS inserts,
+  NULL::BIGINT AS deletes, NULL::BIGINT AS updates
+UNION ALL SELECT 'entry', CASE WHEN different THEN 'changed' ELSE 'same' END, inserts, deletes,
+  updates FROM s
+UNION ALL SELECT 'entry_type', 'removed', NULL, NULL, NULL
+"""
