@@ -304,3 +304,17 @@ WHERE bx IS NULL OR ax IS NULL
    OR list_transform(bx.affiliation, lambda y: y.name)
       IS DISTINCT FROM list_transform(ax.affiliation, lambda y: y.name)
 """
+
+
+def _refresh_counts_sql() -> str:
+    from quire.operators.checks_sql import CHECK_STATEMENTS
+    raw = with_warehouse("SELECT count(*) FROM raw_works")
+    checks = " UNION ALL ".join(
+        f"SELECT '{n}', (SELECT count(*) FROM ({sql}))" for n, sql in CHECK_STATEMENTS.items())
+    return (f"SELECT 'raw' AS name, ({raw}) AS rows "
+            f"UNION ALL SELECT 'quarantine', (SELECT count(*) FROM ({QUARANTINE_SQL})) "
+            f"UNION ALL SELECT model, row_count FROM ({MODEL_ROW_COUNTS_SQL}) "
+            f"UNION ALL {checks}")
+
+
+REFRESH_COUNTS_SQL = _refresh_counts_sql()
