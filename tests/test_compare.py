@@ -265,3 +265,36 @@ def test_approximate_counts_within_five_percent(spark, data_root):
         assert set(facets) == set(est)
         for k, n in facets.items():
             assert abs(est[k] - n) <= 0.05 * n, (k, n, est[k])
+
+
+def test_patch_law_on_entry_versions(spark, data_root):
+    """A change feed that truly describes ours (true old values) turns base into ours."""
+    import datetime as dt
+    from quire.functions.cells import cell_text
+    v = TableSource(spark, f"{data_root}/sf0.01").entry_versions()
+    def unique(version):
+        df = v.where(F.col("version") == version).drop("version", "updated_at")
+        dup = df.groupBy("entry_id").count().where("count > 1").select("entry_id")
+        return df.where(F.col("entry_id").isNotNull()).join(dup, "entry_id", "left_anti")
+    base, ours = unique("base"), unique("ours")
+    spec = C.DiffSpec(keys=["entry_id"], columns=COLS)
+    types = {f.name: f.dataType for f in base.schema.fields}
+    t0 = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp")
+    updates = C.diff_cells(base, ours, spec).select(
+        "entry_id", F.lit("update").alias("action"), "column_name",
+        F.col("before_value").alias("old_value"), F.col("after_value").alias("new_value"))
+    d = C.diff_rows(base, ours, spec)
+    inserted = ours.join(d.where("action = '+++'").select("entry_id"), "entry_id")
+    inserts = inserted.select("entry_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), cell_text(F.col(c), types[c]).alias("v"))
+        for c in COLS])).alias("x")).where("x.v is not null").select(
+        "entry_id", F.lit("insert").alias("action"), "x.column_name",
+        F.lit(None).cast("string").alias("old_value"), F.col("x.v").alias("new_value"))
+    deletes = d.where("action = '---'").select(
+        "entry_id", F.lit("delete").alias("action"), F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"))
+    feed = updates.unionByName(inserts).unionByName(deletes).withColumn(
+        "change_id", F.monotonically_increasing_id()).withColumn("changed_at", t0)
+    rows, rejects = apply_patch(base, feed, "entry_id", COLS)
+    assert rejects.count() == 0
+    assert C.same_rows(rows.select(*ours.columns), ours)
