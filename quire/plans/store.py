@@ -9,6 +9,7 @@ entry_id reads both sides without a shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -41,7 +42,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, name: str = "quire"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.name = re.sub(r"[^0-9a-zA-Z_]", "_", name)
+        # schema names are tied to the root, so two stores never share a schema
+        tag = hashlib.md5(self.root.encode("utf-8")).hexdigest()[:8]
+        self.name = re.sub(r"[^0-9a-zA-Z_]", "_", name) + "_" + tag
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schema(layer)} "
                       f"LOCATION '{self.path(layer)}'")
