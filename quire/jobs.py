@@ -25,11 +25,14 @@ def _source(spark: SparkSession, data_dir: str) -> TableSource:
     return TableSource(spark, data_dir)
 
 
-def warehouse_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> models.Models:
-    """All warehouse models of the landed tables, built lazily."""
+def warehouse_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                     shared_stage: bool = True) -> models.Models:
+    """All warehouse models of the landed tables, built lazily.  With
+    ``shared_stage`` the staged layer is checkpointed once for its many readers;
+    jobs that read it once skip that write."""
     src = _source(spark, data_dir)
     raw = ingest.load_raw_works(src.work_records(), src.citation_links())
-    return models.Models(raw, src.entry_types(), as_of)
+    return models.Models(raw, src.entry_types(), as_of, checkpoint_stage=shared_stage)
 
 
 # ---- landing -------------------------------------------------------------
@@ -53,17 +56,17 @@ def extract_search_scoped(spark, data_dir, query="quantum", author="", rows=100)
 
 
 def stage_works(spark, data_dir):
-    return warehouse_models(spark, data_dir).stage_with_documents
+    return warehouse_models(spark, data_dir, shared_stage=False).stage_with_documents
 
 
 # ---- models ----------------------------------------------------------------
 
 def build_dim_author(spark, data_dir):
-    return warehouse_models(spark, data_dir).dim_author
+    return warehouse_models(spark, data_dir, shared_stage=False).dim_author
 
 
 def build_dim_organization(spark, data_dir):
-    return warehouse_models(spark, data_dir).dim_organization
+    return warehouse_models(spark, data_dir, shared_stage=False).dim_organization
 
 
 def build_dim_entry_type(spark, data_dir):
@@ -71,15 +74,15 @@ def build_dim_entry_type(spark, data_dir):
 
 
 def build_fact_entry(spark, data_dir):
-    return warehouse_models(spark, data_dir).fact_entry_with_documents
+    return warehouse_models(spark, data_dir, shared_stage=False).fact_entry_with_documents
 
 
 def build_bridge_entry_author(spark, data_dir):
-    return warehouse_models(spark, data_dir).bridge_entry_author
+    return warehouse_models(spark, data_dir, shared_stage=False).bridge_entry_author
 
 
 def build_bridge_author_organization(spark, data_dir):
-    return warehouse_models(spark, data_dir).bridge_author_organization
+    return warehouse_models(spark, data_dir, shared_stage=False).bridge_author_organization
 
 
 def load_target_entry(spark, data_dir):

@@ -179,9 +179,11 @@ def usable_date(d: Column) -> Column:
 
 
 def target_entry(fact: DataFrame, entry_types: DataFrame) -> DataFrame:
-    """Target entry rows: dated entries with their type id and year partition."""
-    types = small_side(entry_types.select(
-        F.col("entry_type_name").alias("type"), "entry_type_id"))
+    """Target entry rows: dated entries with their type id and year partition.
+
+    Pass the entry-type dimension through ``small_side`` (as ``Models`` does) so
+    it is broadcast when its measured size allows."""
+    types = entry_types.select(F.col("entry_type_name").alias("type"), "entry_type_id")
     dated = fact.where(usable_date(F.col("publication_date")))
     cols = [c for c in TARGET_ENTRY_COLUMNS if c != "raw_data" or "raw_data" in fact.columns]
     return (dated.join(types, "type", "left")
@@ -239,7 +241,7 @@ def entry_details(entries: DataFrame, entry_authors: DataFrame, authors: DataFra
                   .join(authors.select("author_id", F.col("name").alias("author_name"),
                                        "orcid"), "author_id", "left")
                   .join(named_orgs, "author_id", "left"))
-    types = small_side(entry_types.select("entry_type_id", "entry_type_name"))
+    types = entry_types.select("entry_type_id", "entry_type_name")
     e = (entries.select("entry_id", "doi", "title", "publisher", "publication_date",
                         "language", "score", "container_title", "page", "isbn",
                         "reference_count", "is_referenced_by_count", "citations",
