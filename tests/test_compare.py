@@ -18,6 +18,7 @@ def spec(**kw):
 
 @pytest.fixture
 def small(spark):
+    # made-up versions with a changed cell, a repeated key, a null key and blanks
     d = dt.date(2020, 1, 1)
     before = spark.createDataFrame([
         (1, "a", "T", 1.0, d), (2, "b", "T", 2.0, d), (3, "c", None, 3.0, d),
@@ -132,6 +133,8 @@ def test_patch_replays_true_changes(spark):
     first = spark.createDataFrame([(1, "a", "T", 1.5, d), (2, "b", None, 2.0, d),
                                    (3, "c", "x", None, None), (None, "z", "n", 0.0, d)], s)
     t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # a made-up change feed: true changes, a stale old value, a null key, an
+    # unknown column and a delete of a missing key
     changes = spark.createDataFrame([
         (1, 1, "update", "title", "T", "U", t0), (2, 2, " Update", "d", "2020-01-01",
                                                   "2021-02-03", t0),
@@ -197,6 +200,7 @@ def test_key_quality_and_cardinality(small):
 
 
 def test_keyless_alignment_links_changed_rows(spark):
+    # made-up DOIs and titles
     s = "doi string, title string, year int"
     before = spark.createDataFrame([("d1", "A", 2000), ("d2", "B", 2001), ("d3", "C", 2002),
                                     ("d4", "D", 2003), ("same", "E", 1), ("same", "E", 1)], s)

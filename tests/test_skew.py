@@ -59,6 +59,7 @@ def test_hot_title_heads_use_min_by(spark):
 
 def test_hot_cited_doi_and_newest_delivery(spark):
     t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up citation links: every third one cites the same work
     links = spark.createDataFrame(
         [(f"o{i}", f"10.9/C{i % 500}", "10.1/HOT" if i % 3 == 0 else f"10.1/w{i}", None, None,
           "no", "no", t) for i in range(3000)], schemas.CITATION_LINK)

@@ -123,6 +123,7 @@ def test_term_and_substring_search(m):
 
 
 def test_checks_find_seeded_violations(spark):
+    # made-up ORCIDs, DOIs and keys, one violation seeded per check
     authors = spark.createDataFrame(
         [(1, "https://orcid.org/0000-0001-2345-678X"), (2, "0000-0001-2345-6789"),
          (3, "0000-0001-2345-678x"), (4, "orcid.org/0000-0001-2345-6789"), (5, None),
