@@ -113,11 +113,11 @@ def facet_ratio(details: DataFrame, filters: SearchFilters) -> DataFrame:
     joined = totals.join(kept, totals["entry_type_name"].eqNullSafe(kept["entry_type_name"]),
                          "left").select(totals["entry_type_name"], "total",
                                         F.coalesce("filtered", F.lit(0)).alias("filtered"))
-    grand = F.sum("total").over(Window.partitionBy(F.lit(1)))
+    grand = totals.agg(F.sum("total")).first()[0] or 0
     return (joined.select("entry_type_name", "total",
                           F.col("filtered").cast("bigint").alias("filtered"),
                           (F.col("filtered") / F.col("total")).alias("share"),
-                          grand.cast("bigint").alias("grand_total"))
+                          F.lit(grand).cast("bigint").alias("grand_total"))
             .orderBy(F.col("entry_type_name").asc_nulls_last()))
 
 
