@@ -38,74 +38,94 @@ def warehouse_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 # ---- landing -------------------------------------------------------------
 
 def load_raw_works(spark, data_dir):
+    """Landed work documents as raw rows: defaults, dates from parts, normalised authors,
+    reference DOIs and citing DOIs."""
     src = _source(spark, data_dir)
     return ingest.load_raw_works(src.work_records(), src.citation_links())
 
 
 def quarantine_rejected_works(spark, data_dir):
+    """Landed works that cannot become entries, each with its first failing reason."""
     return ingest.quarantine(_source(spark, data_dir).work_records())
 
 
 def preview_works(spark, data_dir):
+    """The first five raw rows by id with title, author names, DOI, publisher and date text."""
     return ingest.preview(load_raw_works(spark, data_dir), 5)
 
 
 def extract_search_scoped(spark, data_dir, query="quantum", author="", rows=100):
+    """Works a metadata search returns: all query words in the first title or abstract, optional
+    author text, top rows by score."""
     return ingest.extract_search_scoped(_source(spark, data_dir).work_records(), query,
                                         rows, author)
 
 
 def stage_works(spark, data_dir):
+    """Raw rows cleaned into staged works (lower-case DOI, type and language; trimmed texts; typed
+    date)."""
     return warehouse_models(spark, data_dir, shared_stage=False).stage_with_documents
 
 
 # ---- models ----------------------------------------------------------------
 
 def build_dim_author(spark, data_dir):
+    """The author dimension: one keyed row per distinct (name, ORCID, affiliation list)."""
     return warehouse_models(spark, data_dir, shared_stage=False).dim_author
 
 
 def build_dim_organization(spark, data_dir):
+    """The organisation dimension: one keyed row per distinct cleaned affiliation name."""
     return warehouse_models(spark, data_dir, shared_stage=False).dim_organization
 
 
 def build_dim_entry_type(spark, data_dir):
+    """The entry-type dimension extended with new staged types, ids continuing from the largest."""
     return warehouse_models(spark, data_dir).dim_entry_type
 
 
 def build_fact_entry(spark, data_dir):
+    """Entry fact rows with a stable key and a markup-free abstract."""
     return warehouse_models(spark, data_dir, shared_stage=False).fact_entry_with_documents
 
 
 def build_bridge_entry_author(spark, data_dir):
+    """Each entry's authors unnested with position, cleaned name and author key."""
     return warehouse_models(spark, data_dir, shared_stage=False).bridge_entry_author
 
 
 def build_bridge_author_organization(spark, data_dir):
+    """Each author's affiliations unnested with position, cleaned name and a stable key."""
     return warehouse_models(spark, data_dir, shared_stage=False).bridge_author_organization
 
 
 def load_target_entry(spark, data_dir):
+    """Target entry rows: dated entries with type ids and year partitions."""
     return warehouse_models(spark, data_dir).target_entry_with_documents
 
 
 def load_target_entry_author(spark, data_dir):
+    """Target entry-author rows: one per entry and author with sequence and primary flag."""
     return warehouse_models(spark, data_dir).target_entry_author
 
 
 def load_target_author_organization(spark, data_dir):
+    """Target author-organisation rows with organisation ids, sequence and primary flag."""
     return warehouse_models(spark, data_dir).target_author_organization
 
 
 def entry_details_view(spark, data_dir):
+    """The denormalised read view: entry x author x organisation."""
     return warehouse_models(spark, data_dir).entry_details
 
 
 def citation_edges(spark, data_dir):
+    """Distinct citation edges from references and citing DOIs, with their source."""
     return models.citation_edges(warehouse_models(spark, data_dir).target_entry)
 
 
 def citations_within_corpus(spark, data_dir):
+    """Per work, distinct citing works held in the warehouse next to the reported count."""
     m = warehouse_models(spark, data_dir)
     return models.citations_within_corpus(m.target_entry, models.citation_edges(m.target_entry))
 
@@ -113,45 +133,55 @@ def citations_within_corpus(spark, data_dir):
 # ---- search ----------------------------------------------------------------
 
 def facet_totals(spark, data_dir):
+    """Distinct titles per entry type over the whole read view."""
     return search.facet_totals(entry_details_view(spark, data_dir))
 
 
 def facet_totals_approx(spark, data_dir):
+    """HyperLogLog estimate of distinct titles per entry type."""
     return search.facet_totals_approx(entry_details_view(spark, data_dir))
 
 
 def faceted_search(spark, data_dir, title="", author="", doi="", types=(), page=0,
                    per_page=10):
+    """One page of faceted search: one row per matching title with all its authors."""
     f = search.SearchFilters(title, author, doi, list(types))
     return search.faceted_search(entry_details_view(spark, data_dir), f, page, per_page)
 
 
 def filtered_facet_counts(spark, data_dir, title="data"):
+    """Distinct titles per entry type among rows a search matches (all rows when unfiltered)."""
     return search.filtered_facet_counts(entry_details_view(spark, data_dir),
                                         search.SearchFilters(title=title))
 
 
 def facet_ratio(spark, data_dir, title="data"):
+    """Per entry type the share of titles a search keeps, with the grand total."""
     return search.facet_ratio(entry_details_view(spark, data_dir),
                               search.SearchFilters(title=title))
 
 
 def known_citation_dois(spark, data_dir, page=0, per_page=10):
+    """DOIs of a result page and its cited/citing DOIs that the warehouse holds."""
     details = entry_details_view(spark, data_dir)
     rows = search.faceted_search(details, search.SearchFilters(), page, per_page)
     return search.known_citation_dois(details, rows)
 
 
 def list_entries(spark, data_dir, q="data", title="", author="", page=0):
+    """Listing: one row per (title, author) matching the query, title and author filters; pages of
+    ten."""
     return search.list_entries(entry_details_view(spark, data_dir), q=q, title=title,
                                author=author, page=page)
 
 
 def entries_as_json(spark, data_dir, q="data", page=0):
+    """A listing page as JSON records with positions."""
     return search.entries_as_json(entry_details_view(spark, data_dir), q=q, page=page)
 
 
 def lookup_by_doi(spark, data_dir, doi=None):
+    """Every read-view row of one DOI (default: the DOI of the smallest entry id)."""
     m = warehouse_models(spark, data_dir)
     if doi is None:
         first = m.target_entry.orderBy("entry_id").select("doi").limit(1).collect()
@@ -160,11 +190,13 @@ def lookup_by_doi(spark, data_dir, doi=None):
 
 
 def search_page(spark, data_dir, page=1, per_page=25):
+    """A faceted-search page prepared for display with labels, links and paging flags."""
     return search.search_page(entry_details_view(spark, data_dir), search.SearchFilters(),
                               page, per_page)
 
 
 def recent_entries(spark, data_dir, k=10):
+    """The k most recently published entries."""
     return search.recent_entries(warehouse_models(spark, data_dir).target_entry, k)
 
 
@@ -214,28 +246,33 @@ def quality_report(spark, data_dir, as_of=AS_OF_DATE):
 # ---- text ------------------------------------------------------------------
 
 def token_index(spark, data_dir):
+    """Positional token table over entry titles and abstracts."""
     from quire.operators.text_index import token_index as tokens
     return tokens(warehouse_models(spark, data_dir).target_entry)
 
 
 def inverted_index(spark, data_dir):
+    """Per term and entry, the positions of the term."""
     from quire.operators.text_index import inverted_index as invert
     return invert(token_index(spark, data_dir))
 
 
 def term_search(spark, data_dir, query="quantum energy"):
+    """Entries whose title or abstract holds every query word."""
     from quire.operators import text_index as T
     entries = warehouse_models(spark, data_dir).target_entry
     return T.term_search(T.token_index(entries), entries, query)
 
 
 def trigram_table(spark, data_dir):
+    """Distinct trigrams of entry titles and author names."""
     from quire.operators import text_index as T
     m = warehouse_models(spark, data_dir)
     return T.trigram_table(T.searchable_texts(m.target_entry, m.dim_author))
 
 
 def substring_search(spark, data_dir, pattern="lun"):
+    """Entry titles and author names containing a literal pattern, case ignored."""
     from quire.operators import text_index as T
     m = warehouse_models(spark, data_dir)
     return T.substring_search(T.searchable_texts(m.target_entry, m.dim_author), pattern)
@@ -320,18 +357,21 @@ def _entry_spec(**kw):
 
 
 def diff_rows(spark, data_dir, before="base", after="ours"):
+    """Keyed row diff of two entry versions."""
     from quire.operators import compare as C
     return C.diff_rows(entry_version(spark, data_dir, before),
                        entry_version(spark, data_dir, after), _entry_spec())
 
 
 def diff_cells(spark, data_dir, before="base", after="ours"):
+    """Changed cells of a keyed diff with before and after text."""
     from quire.operators import compare as C
     return C.diff_cells(entry_version(spark, data_dir, before),
                         entry_version(spark, data_dir, after), _entry_spec())
 
 
 def diff_summary(spark, data_dir, before="base", after="ours"):
+    """Sizes and change counts of a keyed diff."""
     from quire.operators import compare as C
     return C.diff_summary(entry_version(spark, data_dir, before),
                           entry_version(spark, data_dir, after), _entry_spec())
@@ -339,6 +379,7 @@ def diff_summary(spark, data_dir, before="base", after="ours"):
 
 def diff_tolerant(spark, data_dir, ignore=("is_referenced_by_count",), ignore_case=True,
                   ignore_space=True, eps=1e-6):
+    """Keyed diff ignoring chosen columns, case, outer white space and small numeric changes."""
     from quire.operators import compare as C
     spec = _entry_spec(ignore=list(ignore),
                        rules=C.CellRules(ignore_case=ignore_case, ignore_space=ignore_space,
@@ -348,11 +389,13 @@ def diff_tolerant(spark, data_dir, ignore=("is_referenced_by_count",), ignore_ca
 
 
 def diff_selected_actions(spark, data_dir, allowed=("update", "delete")):
+    """Keyed diff restricted to the requested kinds of change."""
     from quire.operators import compare as C
     return C.select_actions(diff_rows(spark, data_dir), list(allowed))
 
 
 def diff_kth_occurrence(spark, data_dir):
+    """Keyed diff linking the k-th row of a repeated key on each side."""
     from quire.operators import compare as C
     return C.diff_kth_occurrence(entry_version(spark, data_dir, "base"),
                                  entry_version(spark, data_dir, "ours"), _entry_spec(),
@@ -360,6 +403,7 @@ def diff_kth_occurrence(spark, data_dir):
 
 
 def key_quality(spark, data_dir):
+    """How well entry_id identifies rows on both sides."""
     from quire.operators import compare as C
     return C.key_quality(entry_version(spark, data_dir, "base"),
                          entry_version(spark, data_dir, "ours"), ["entry_id"])
@@ -370,12 +414,14 @@ def _profile_columns(df):
 
 
 def column_cardinality(spark, data_dir):
+    """Distinct values per column and side, ranked, top five as key candidates."""
     from quire.operators import compare as C
     b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
     return C.column_cardinality({"before": b, "after": a}, _profile_columns(b))
 
 
 def column_cardinality_approx(spark, data_dir, rsd=0.01):
+    """HyperLogLog estimates of distinct values per column and side."""
     from quire.operators import compare as C
     b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
     return C.column_cardinality({"before": b, "after": a}, _profile_columns(b),
@@ -387,6 +433,7 @@ def _three(spark, data_dir):
 
 
 def diff_three_way(spark, data_dir):
+    """Per cell of a parent and two descendants: which side changed it, conflicts."""
     from quire.operators import compare as C
     from quire.schemas import ENTRY_COMPARED_COLUMNS
     p, l, r = _three(spark, data_dir)
@@ -411,6 +458,7 @@ def merge_three_way(spark, data_dir):
 
 
 def merge_conflicts(spark, data_dir):
+    """Conflicting cells and left-out keys of the three-way merge."""
     return _merge(spark, data_dir)[1]
 
 
@@ -428,6 +476,7 @@ def apply_patch(spark, data_dir):
 
 
 def patch_schema(spark, data_dir):
+    """Column changes (add, drop, rename, retype, move) applied to the base version."""
     from quire.operators import compare as C
     changes = [("add", "subtitle", "string"), ("drop", "issue"), ("rename", "page", "pages"),
                ("retype", "reference_count", "bigint"), ("move", "doi", 0)]
@@ -435,12 +484,14 @@ def patch_schema(spark, data_dir):
 
 
 def diff_context_rows(spark, data_dir, context=1):
+    """Changed keys with one unchanged neighbour on each side and gap markers."""
     from quire.operators import compare as C
     b, a = entry_version(spark, data_dir, "base"), entry_version(spark, data_dir, "ours")
     return C.context_rows(C.diff_rows(b, a, _entry_spec()), b, a, "entry_id", context)
 
 
 def diff_changed_columns(spark, data_dir):
+    """The columns worth showing for a diff: key, changed columns and neighbours."""
     from quire.operators import compare as C
     from quire.schemas import ENTRY_COMPARED_COLUMNS
     cells = diff_cells(spark, data_dir)
@@ -451,6 +502,7 @@ def diff_changed_columns(spark, data_dir):
 
 
 def tables_equal(spark, data_dir, pairs=(("base", "ours"), ("base", "base"))):
+    """Whether two versions have the same columns, column order and rows."""
     from quire.operators import compare as C
     out = []
     for left, right in pairs:
@@ -472,6 +524,7 @@ def diff_many_tables(spark, data_dir):
 
 
 def diff_nested_authors(spark, data_dir):
+    """Position-by-position diff of the first and latest author list of each work."""
     from quire.operators import compare as C
     return C.diff_nested_authors(_source(spark, data_dir).work_records())
 
@@ -509,16 +562,19 @@ def diff_reordered_rows(spark, data_dir):
 # ---- analytics -----------------------------------------------------------------
 
 def author_productivity(spark, data_dir):
+    """Per author identity: loaded entries, primary-author entries, first and last year."""
     from quire.operators.analytics import author_productivity as productivity
     m = warehouse_models(spark, data_dir)
     return productivity(m.target_entry, m.target_entry_author, m.dim_author)
 
 
 def self_citation_share(spark, data_dir):
+    """Per cited DOI: distinct citing DOIs and journal or author self-citations."""
     from quire.operators.analytics import self_citation_share as share
     return share(_source(spark, data_dir).citation_links())
 
 
 def publisher_year_rollup(spark, data_dir):
+    """Entries and reported citations per publisher and year, with subtotals."""
     from quire.operators.analytics import publisher_year_rollup as rollup
     return rollup(warehouse_models(spark, data_dir).target_entry)
