@@ -122,6 +122,11 @@ def test_refresh_then_search_stored_layers(spark, tiny_dir, scratch):
     report = {r.check_name: r.violations for r in checks.quality_report(
         checks.warehouse_checks(loaded, "2025-07-06")).collect()}
     assert report == {k: v for k, v in out.items() if k.startswith("check_")}
+    doi = loaded.target_entry.orderBy("entry_id").select("doi").first()[0]
+    lookup = search.lookup_by_doi(loaded.target_entry.select("entry_id", "doi", "title"), doi)
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(doi), EqualTo(doi," in plan
+    assert "ReadSchema: struct<entry_id:bigint,doi:string,title:string>" in plan
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         j = loaded.target_entry.join(loaded.target_entry_author, "entry_id")
