@@ -117,8 +117,10 @@ def _whole_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shared(frame: pd.DataFrame) -> pd.DataFrame:
-    same = (frame["token"].diff() == 0) & (frame["set_id"].diff() == 0)
-    frame = frame[~same]
+    token, set_id = frame["token"].to_numpy(), frame["set_id"].to_numpy()
+    first = np.ones(len(token), bool)
+    first[1:] = (token[1:] != token[:-1]) | (set_id[1:] != set_id[:-1])
+    frame = frame[first]
     token = frame["token"].to_numpy()
     near = np.zeros(len(token) + 1, bool)
     near[1:-1] = token[1:] == token[:-1]
@@ -135,11 +137,11 @@ def _propose(frames: Iterator[pd.DataFrame], percent: int, all_apart: bool) -> I
     for frame in _whole_lists(frames):
         frame = frame.sort_values(["token", "pos", "size", "set_id"], ignore_index=True)
         token, size, pos = (frame[c].to_numpy() for c in ("token", "size", "pos"))
-        set_id, s1, s2 = (frame[c].to_numpy() for c in ("set_id", "sketch1", "sketch2"))
+        set_id = frame["set_id"].to_numpy()
+        s1, s2 = (frame[c].to_numpy().view(np.uint64) for c in ("sketch1", "sketch2"))
         part = frame["component"].to_numpy() if all_apart else set_id
         start = np.searchsorted(token, token)
-        largest = size * 100 // percent
-        room = size + largest - 2 * -(-percent * (size + largest) // (100 + percent))
+        room = (size + size.astype(np.int64) * 100 // percent) * (100 - percent) // (100 + percent)
         made, more, k = np.zeros(len(token), np.int64), np.zeros(len(token), bool), 0
         active = np.flatnonzero(start < np.arange(len(token)))
         while len(active):
@@ -148,7 +150,7 @@ def _propose(frames: Iterator[pd.DataFrame], percent: int, all_apart: bool) -> I
             active, head = active[keep], head[keep]
             a, b = size[active].astype(np.int64), size[head].astype(np.int64)
             least = -(-percent * (a + b) // (100 + percent))
-            apart = np.bitwise_count(s1[active] ^ s1[head]).astype(np.int64) + np.bitwise_count(s2[active] ^ s2[head])
+            apart = np.bitwise_count(s1[active] ^ s1[head]) + np.bitwise_count(s2[active] ^ s2[head])
             spare = a + b - 2 * least
             good = ((np.minimum(a - pos[active], b - pos[head]) >= least) & (apart <= spare)
                     & (pos[active] + pos[head] <= spare) & (part[active] != part[head]))
