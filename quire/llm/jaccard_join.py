@@ -6,8 +6,8 @@ least one of them.  Relations between sets save most of the comparisons:
 
 * A list is ordered by the position of its shingle within each set.  Positions
   bound the possible overlap, so whole stretches of a list are skipped.
-* A set takes over the answers of a similar one: once it is linked to a set near
-  the head of a list, the other sets linked there need no comparison with it.
+* A set takes over the answers of a similar one: it is compared with one possible
+  partner first, and once linked it needs no comparison with the sets linked there.
   Only pairs that are still apart afterwards are compared in a second step.
 
 So a group of many near copies costs about one comparison per copy, and still no
@@ -29,6 +29,7 @@ from quire.llm.words import mix, shingle_sets
 
 COUNTERS = 1 << 20      # shared counters of shingle frequency; they only order the shingles
 BLOCKS = 16             # rows in which a task hands over its counters
+SLOTS = 1 << 26         # bits that mark the texts whose whole sets are compared
 PARTNERS = 8            # pairs a set proposes in one list before answers are taken over
 
 _PAIR = ["a", "b"]
@@ -169,12 +170,13 @@ def _propose(frames: Iterator[pd.DataFrame], percent: int, all_apart: bool) -> I
             yield frame[np.isin(token, token[more])].reindex(columns=_PAIR + _ENTRY)
 
 
-def _sets(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+def _sets(frames: Iterator[pd.DataFrame], width: int, wanted) -> Iterator[pd.DataFrame]:
+    """Whole sets of the texts whose slot is marked in the ``wanted`` bitmap."""
     for frame in frames:
-        sets = list(shingle_sets(frame["text"].tolist(), width))
-        ids = np.array([_set_id(s) for s in sets], np.int64)
-        frame = pd.DataFrame({"set_id": ids, "tokens": [s.tobytes() for s in sets]})[ids == frame["set_id"].to_numpy()]
-        yield frame
+        slot = frame["slot"].to_numpy()
+        texts = frame["text"][(wanted.value[slot >> 3] >> (slot & 7)) & 1 == 1].tolist()
+        sets = list(shingle_sets(texts, width))
+        yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
 
 
 def _similar(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -187,16 +189,36 @@ def _similar(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFr
         yield frame.loc[keep, ["a", "b"]]
 
 
-def _links(pairs: DataFrame, docs: DataFrame, carriers: DataFrame, width: int, percent: int) -> DataFrame:
+def _wanted_sets(set_ids: DataFrame, docs: DataFrame, carriers: DataFrame, width: int) -> DataFrame:
+    """The whole sets named in ``set_ids``, made again from one text each.
+
+    Tasks learn from a bitmap of fixed size which texts are wanted, so that no text
+    is shuffled; the few sets that are made needlessly drop out in the later joins.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    marks = (carriers.join(set_ids.distinct(), "set_id", "left_semi").select(slot)
+             .groupBy(F.expr("slot div 32768").alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect())
+    wanted = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for part, bits in marks:
+        wanted[part] = np.frombuffer(bits, np.uint8)
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+    return docs.select(slot, "text").mapInPandas(
+        lambda f: _sets(f, width, wanted), "set_id long, tokens binary")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by their whole sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(carriers, "set_id")
-    sets = stored(docs.join(wanted, "doc_id").select("text", "set_id")
-                  .mapInPandas(lambda f: _sets(f, width), "set_id long, tokens binary")
-                  .dropDuplicates(["set_id"]), "shingle-sets")
-    pairs = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b"))
+    pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return pairs.select("a", "b", "x", "y").mapInPandas(lambda f: _similar(f, percent), "a long, b long")
 
 
+def _of_component(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the component of the set in column ``node``; an unlinked set is its own."""
+    groups = groups.toDF(node, name)
+    return rows.join(groups, node, "left").withColumn(name, F.coalesce(name, node))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -219,20 +241,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     entries = docs.mapInPandas(lambda f: _entries(f, width, percent, classes), _LIST)
     proposed = stored(entries.repartition("token").sortWithinPartitions("token", "set_id").mapInPandas(
         lambda f: _propose(f, percent, False), f"a long, b long, {_LIST}"), "proposed")
-    links = stored(_links(proposed.where("a is not null").select("a", "b").distinct(), docs, carriers,
-                          width, percent), "links")
-    groups = connected_components(links)
+    pairs = proposed.where("a is not null").select("a", "b").distinct()
+    lists = proposed.where("a is null").drop("a", "b")
+    sets = stored(_wanted_sets(proposed.select(F.explode(F.array("a", "b", "set_id")).alias("set_id")),
+                               docs, carriers, width), "shingle-sets")
 
-    lists = (proposed.where("a is null").drop("a", "b").join(groups, F.col("set_id") == F.col("node"), "left")
-             .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
+    links = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links")
+    groups = connected_components(links)
+    pairs = _of_component(_of_component(pairs, groups, "a", "left"), groups, "b", "right").where("left <> right")
+    lists = _of_component(lists, groups, "set_id", "component")
     mixed = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(lists.join(mixed.where("low < high").select("token"), "token").repartition("token")
-                   .sortWithinPartitions("token", "set_id")
-                   .mapInPandas(lambda f: _propose(f, percent, True), "a long, b long")
-                   .distinct().join(links, ["a", "b"], "left_anti"), "apart")
-    if not apart.isEmpty():
-        links = stored(links.union(_links(apart, docs, carriers, width, percent)), "links")
-        groups = connected_components(links)
+    lists = lists.join(mixed.where("low < high").select("token"), "token")
+    apart = lists.repartition("token").sortWithinPartitions("token", "set_id").mapInPandas(
+        lambda f: _propose(f, percent, True), "a long, b long")
+    links = stored(links.union(_links(pairs.select("a", "b").union(apart).distinct(), sets, percent)), "links")
+    groups = connected_components(links)
 
     grouped = carriers.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "set_id").alias("component"), "doc_id")
