@@ -30,6 +30,7 @@ from quire.llm.words import mix, shingle_sets
 COUNTERS = 1 << 20      # shared counters of shingle frequency; they only order the shingles
 BLOCKS = 16             # rows in which a task hands over its counters
 SLOTS = 1 << 26         # bits that mark the texts whose whole sets are compared
+SKETCH_BITS = 2048      # of the sketch that is compared before whole sets
 PARTNERS = 8            # pairs a set proposes in one list before answers are taken over
 
 _PAIR = ["a", "b"]
@@ -41,6 +42,12 @@ def _set_id(tokens: np.ndarray) -> np.int64:
     return mix(mix(tokens + np.uint64(1)).sum(keepdims=True)).view(np.int64)[0] if len(tokens) else np.int64(0)
 
 
+def _parity(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.  Two sets differ in at least
+    as many shingles as their sketches differ in bits."""
+    return np.packbits(np.bincount((tokens >> np.uint64(40)).view(np.int64) % bits, minlength=bits).astype(np.uint8) & 1)
+
+
 def _describe(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     """Per text its set's id and size; at the end the task's shingle counts."""
     counts = np.zeros(COUNTERS, np.uint32)
@@ -91,8 +98,7 @@ def _entries(frames: Iterator[pd.DataFrame], width: int, percent: int, classes)
                     << np.uint64(56)) | (tokens >> np.uint64(8))
             first = n + 1 - -(-percent * n // 100)
             head = np.sort(np.partition(rank, first - 1)[:first] if first < n else rank)
-            odd = np.bincount((tokens >> np.uint64(40)).view(np.int64) & 127, minlength=128).astype(np.uint8) & 1
-            sketch = np.packbits(odd).view(np.int64)
+            sketch = _parity(tokens, 128).view(np.int64)
             out.append((head.view(np.int64), set_id, n, sketch[0], sketch[1]))
         if out:
             heads, ids, sizes, s1, s2 = zip(*out)
@@ -176,7 +182,9 @@ def _sets(frames: Iterator[pd.DataFrame], width: int, wanted) -> Iterator[pd.Dat
         slot = frame["slot"].to_numpy()
         texts = frame["text"][(wanted.value[slot >> 3] >> (slot & 7)) & 1 == 1].tolist()
         sets = list(shingle_sets(texts, width))
-        yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
+        yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "size": [len(s) for s in sets],
+                            "sketch": [_parity(s, SKETCH_BITS).tobytes() for s in sets],
+                            "tokens": [s.tobytes() for s in sets]})
 
 
 def _similar(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -204,11 +212,26 @@ def _wanted_sets(set_ids: DataFrame, docs: DataFrame, carriers: DataFrame, width
         wanted[part] = np.frombuffer(bits, np.uint8)
     wanted = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
     return docs.select(slot, "text").mapInPandas(
-        lambda f: _sets(f, width, wanted), "set_id long, tokens binary")
+        lambda f: _sets(f, width, wanted), "set_id long, size int, sketch binary, tokens binary")
+
+
+def _close(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        if len(frame):
+            x, y = (np.frombuffer(b"".join(frame[c]), np.uint64).reshape(len(frame), -1) for c in ("x", "y"))
+            both = (frame["n"] + frame["m"]).to_numpy(np.int64)
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            yield frame.loc[apart <= both - 2 * -(-percent * both // (100 + percent)), ["a", "b"]]
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by their whole sets."""
+    """The pairs whose sets are similar enough: first by their sketches, then whole."""
+    sketches, sets = sets.select("set_id", "size", "sketch"), sets.select("set_id", "tokens")
+    pairs = stored(pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+                   .select("a", "b", "n", "m", "x", "y")
+                   .mapInPandas(lambda f: _close(f, percent), "a long, b long"), "close-pairs")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "involved")
+    sets = stored(sets.join(involved, "set_id"), "involved-sets")
     pairs = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return pairs.select("a", "b", "x", "y").mapInPandas(lambda f: _similar(f, percent), "a long, b long")
 
