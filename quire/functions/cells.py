@@ -8,18 +8,22 @@ round-trip decimal form written without an exponent.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DataType, DateType, DecimalType, DoubleType, FloatType, TimestampType,
+    DataType, DateType, DoubleType, FloatType, TimestampType,
 )
 
 
 def _plain_double(c: Column) -> Column:
+    """Spark writes very small and very large doubles with an exponent; place their
+    digits around the decimal point instead, so that none is lost."""
     s = c.cast("string")
-    # Spark writes very small and very large doubles with an exponent; rewrite
-    # those through a wide decimal, dropping the trailing zeros it adds.
-    plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast(DecimalType(38, 18)).cast("string"), "0+$", ""),
-        r"\.$", ".0")
-    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+    part = lambda i: F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    sign, power = part(1), part(4).cast("int")
+    digits = F.concat(part(2), F.when(part(3) == "0", F.lit("")).otherwise(part(3)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def cell_text(c: Column, dtype: DataType) -> Column:

@@ -29,8 +29,10 @@ def empty_date_parts(date_parts: Column) -> Column:
 
 
 def safe_date(text: Column) -> Column:
-    """Text read as a calendar date; null when it is not a real date."""
-    return text.try_cast("date")
+    """Text read as a calendar date; null when it is not a real date.  Years may have
+    fewer than four digits."""
+    short = text.rlike(r"^\d{1,3}-\d\d-\d\d$")
+    return F.when(short, F.lpad(text, 10, "0")).otherwise(text).try_cast("date")
 
 
 def in_partition_range(d: Column) -> Column:

@@ -36,8 +36,8 @@ def full_name(given: Column, family: Column, missing: str = "Unknown") -> Column
 
 
 def like_fold(c: Column, pattern: str) -> Column:
-    """lower(c) LIKE lower(pattern); % and _ in the pattern are wildcards."""
-    return F.lower(c).like(pattern.lower())
+    """lower(c) LIKE lower(pattern); only % and _ in the pattern are wildcards."""
+    return F.lower(c).like(pattern.lower().replace("\\", "\\\\"))
 
 
 def contains_like(c: Column, text: str) -> Column:

@@ -26,32 +26,41 @@ def _source(spark: SparkSession, data_dir: str) -> TableSource:
 
 
 def warehouse_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
-                     shared_stage: bool = True) -> models.Models:
-    """All warehouse models of the landed tables, built lazily.  With
-    ``shared_stage`` the staged layer is checkpointed once for its many readers;
-    jobs that read it once skip that write."""
+                     shared_stage: bool = False) -> models.Models:
+    """All warehouse models of the landed tables, built lazily, so that a job reads
+    only the columns it needs.  With ``shared_stage`` the staged layer is
+    checkpointed once, for jobs that read most of it many times."""
     src = _source(spark, data_dir)
     raw = ingest.load_raw_works(src.work_records(), src.citation_links())
     return models.Models(raw, src.entry_types(), as_of, checkpoint_stage=shared_stage)
 
 
+def _written(df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job's result as a table of its layer in a new store; return the stored rows."""
+    from quire.plans.store import Store
+    from quire.session import scratch_path
+    store = Store(df.sparkSession, scratch_path(df.sparkSession, "warehouse"))
+    return store.write_table(df, layer, table, partition_by=partition_by).select(*df.columns)
+
+
 # ---- landing -------------------------------------------------------------
 
 def load_raw_works(spark, data_dir):
     """Landed work documents as raw rows: defaults, dates from parts, normalised authors,
     reference DOIs and citing DOIs."""
     src = _source(spark, data_dir)
-    return ingest.load_raw_works(src.work_records(), src.citation_links())
+    return _written(ingest.load_raw_works(src.work_records(), src.citation_links()), "raw", "raw_work")
 
 
 def quarantine_rejected_works(spark, data_dir):
     """Landed works that cannot become entries, each with its first failing reason."""
-    return ingest.quarantine(_source(spark, data_dir).work_records())
+    return _written(ingest.quarantine(_source(spark, data_dir).work_records()), "raw", "quarantine")
 
 
 def preview_works(spark, data_dir):
     """The first five raw rows by id with title, author names, DOI, publisher and date text."""
-    return ingest.preview(load_raw_works(spark, data_dir), 5)
+    src = _source(spark, data_dir)
+    return ingest.preview(ingest.load_raw_works(src.work_records(), src.citation_links()), 5)
 
 
 def extract_search_scoped(spark, data_dir, query="quantum", author="", rows=100):
@@ -64,54 +73,56 @@ def extract_search_scoped(spark, data_dir, query="quantum", author="", rows=100)
 def stage_works(spark, data_dir):
     """Raw rows cleaned into staged works (lower-case DOI, type and language; trimmed texts; typed
     date)."""
-    return warehouse_models(spark, data_dir, shared_stage=False).stage_with_documents
+    stage = warehouse_models(spark, data_dir).stage_with_documents
+    stage.createOrReplaceTempView("stage_works")
+    return stage
 
 
 # ---- models ----------------------------------------------------------------
 
 def build_dim_author(spark, data_dir):
     """The author dimension: one keyed row per distinct (name, ORCID, affiliation list)."""
-    return warehouse_models(spark, data_dir, shared_stage=False).dim_author
+    return _written(warehouse_models(spark, data_dir).dim_author, "intermediate", "author")
 
 
 def build_dim_organization(spark, data_dir):
     """The organisation dimension: one keyed row per distinct cleaned affiliation name."""
-    return warehouse_models(spark, data_dir, shared_stage=False).dim_organization
+    return _written(warehouse_models(spark, data_dir).dim_organization, "intermediate", "organization")
 
 
 def build_dim_entry_type(spark, data_dir):
     """The entry-type dimension extended with new staged types, ids continuing from the largest."""
-    return warehouse_models(spark, data_dir).dim_entry_type
+    return _written(warehouse_models(spark, data_dir).dim_entry_type, "intermediate", "entry_type")
 
 
 def build_fact_entry(spark, data_dir):
     """Entry fact rows with a stable key and a markup-free abstract."""
-    return warehouse_models(spark, data_dir, shared_stage=False).fact_entry_with_documents
+    return _written(warehouse_models(spark, data_dir).fact_entry_with_documents, "intermediate", "entry")
 
 
 def build_bridge_entry_author(spark, data_dir):
     """Each entry's authors unnested with position, cleaned name and author key."""
-    return warehouse_models(spark, data_dir, shared_stage=False).bridge_entry_author
+    return _written(warehouse_models(spark, data_dir).bridge_entry_author, "intermediate", "entry_author")
 
 
 def build_bridge_author_organization(spark, data_dir):
     """Each author's affiliations unnested with position, cleaned name and a stable key."""
-    return warehouse_models(spark, data_dir, shared_stage=False).bridge_author_organization
+    return _written(warehouse_models(spark, data_dir).bridge_author_organization, "intermediate", "author_organization")
 
 
 def load_target_entry(spark, data_dir):
     """Target entry rows: dated entries with type ids and year partitions."""
-    return warehouse_models(spark, data_dir).target_entry_with_documents
+    return _written(warehouse_models(spark, data_dir).target_entry_with_documents, "target", "entry", partition_by=["pub_year"])
 
 
 def load_target_entry_author(spark, data_dir):
     """Target entry-author rows: one per entry and author with sequence and primary flag."""
-    return warehouse_models(spark, data_dir).target_entry_author
+    return _written(warehouse_models(spark, data_dir).target_entry_author, "target", "entry_author")
 
 
 def load_target_author_organization(spark, data_dir):
     """Target author-organisation rows with organisation ids, sequence and primary flag."""
-    return warehouse_models(spark, data_dir).target_author_organization
+    return _written(warehouse_models(spark, data_dir).target_author_organization, "target", "author_organization")
 
 
 def entry_details_view(spark, data_dir):
@@ -121,7 +132,7 @@ def entry_details_view(spark, data_dir):
 
 def citation_edges(spark, data_dir):
     """Distinct citation edges from references and citing DOIs, with their source."""
-    return models.citation_edges(warehouse_models(spark, data_dir).target_entry)
+    return _written(models.citation_edges(warehouse_models(spark, data_dir).target_entry), "target", "citation_edge")
 
 
 def citations_within_corpus(spark, data_dir):
@@ -248,13 +259,13 @@ def quality_report(spark, data_dir, as_of=AS_OF_DATE):
 def token_index(spark, data_dir):
     """Positional token table over entry titles and abstracts."""
     from quire.operators.text_index import token_index as tokens
-    return tokens(warehouse_models(spark, data_dir).target_entry)
+    return _written(tokens(warehouse_models(spark, data_dir).target_entry), "target", "entry_token")
 
 
 def inverted_index(spark, data_dir):
     """Per term and entry, the positions of the term."""
     from quire.operators.text_index import inverted_index as invert
-    return invert(token_index(spark, data_dir))
+    return _written(invert(token_index(spark, data_dir)), "target", "entry_term")
 
 
 def term_search(spark, data_dir, query="quantum energy"):
@@ -268,7 +279,7 @@ def trigram_table(spark, data_dir):
     """Distinct trigrams of entry titles and author names."""
     from quire.operators import text_index as T
     m = warehouse_models(spark, data_dir)
-    return T.trigram_table(T.searchable_texts(m.target_entry, m.dim_author))
+    return _written(T.trigram_table(T.searchable_texts(m.target_entry, m.dim_author)), "target", "text_trigram")
 
 
 def substring_search(spark, data_dir, pattern="lun"):
@@ -334,7 +345,7 @@ def refresh_warehouse(spark, data_dir, truncate=False, as_of=AS_OF, store_root=N
     store = Store(spark, store_root or scratch_path(spark, "warehouse"), "refresh")
     works = src.work_records()
     raw = store.write_raw(ingest.load_raw_works(works, src.citation_links()), truncate)
-    quarantined = store.write_quarantine(ingest.quarantine(works))
+    quarantined = store.write_quarantine(ingest.quarantine(works), truncate)
     built = StoredModels(store, src.entry_types(), as_of)
     checks = report(warehouse_checks(built, str(as_of)[:10]), store)
     rows = [("raw", raw.count()), ("quarantine", quarantined.count())]
@@ -548,15 +559,11 @@ def diff_keyless(spark, data_dir):
 
 
 def diff_reordered_rows(spark, data_dir):
-    """Entries whose position changed between base and ours; a version's row
-    order is its order in the stored file (parquet row index)."""
+    """Entries whose position changed between the two versions of the ordered list."""
     from quire.operators import compare as C
-    src = _source(spark, data_dir).entry_versions()
-    ordered = src.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-    before = ordered.where(F.col("version") == "base")
-    after = ordered.where(F.col("version") == "ours")
-    return C.reordered_rows(before, after, "entry_id", ["_file", "_row"])
+    lines = _source(spark, data_dir).table("entry_listing")
+    before, after = (lines.where(F.col("version") == v) for v in ("before", "after"))
+    return C.reordered_rows(before, after, "entry_id", ["position", "line_id"])
 
 
 # ---- analytics -----------------------------------------------------------------

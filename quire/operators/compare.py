@@ -22,6 +22,7 @@ from quire.functions.cells import cell_text
 
 INSERT, DELETE, UPDATE = "+++", "---", "->"
 AMBIGUOUS, NULL_KEY, ADDED_ONLY = "ambiguous", "null_key", "+"
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 ACTION_NAMES = {"insert": INSERT, "delete": DELETE, "update": UPDATE}
 
 
@@ -52,8 +53,7 @@ class CellRules:
             nx, ny = F.lower(nx), F.lower(ny)
         same = nx == ny
         if self.eps > 0:
-            dx = F.trim(tx).try_cast("double")
-            dy = F.trim(ty).try_cast("double")
+            dx, dy = (F.when(F.trim(t).rlike(PLAIN_NUMBER), F.trim(t).try_cast("double")) for t in (tx, ty))
             same = same | (dx.isNotNull() & dy.isNotNull() & (F.abs(dx - dy) < self.eps))
         return (x.isNull() & y.isNull()) | (x.isNotNull() & y.isNotNull() & F.coalesce(
             same, F.lit(False)))
@@ -631,21 +631,18 @@ def _with_row_ids(df: DataFrame, name: str) -> DataFrame:
 
 
 def keyless_passes(candidates: list[str]) -> list[list[str]]:
-    """Column subsets tried in turn: larger subsets first, then the more
-    distinctive columns first (``candidates`` is ordered most distinctive first)."""
-    from itertools import combinations
-    out = []
-    for size in range(len(candidates), 0, -1):
-        out += [list(c) for c in combinations(candidates, size)]
-    return out
+    """Column subsets tried in turn, from strict to loose: the most distinctive columns
+    together, one fewer each time, then every column alone (``candidates`` is ordered
+    most distinctive first).  Two passes per column, and each column can link rows."""
+    together = [candidates[:n] for n in range(len(candidates), 1, -1)]
+    return together + [[c] for c in candidates]
 
 
 def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
-                 top: int = 5, rules: CellRules | None = None) -> DataFrame:
+                 rules: CellRules | None = None) -> DataFrame:
     """Align two versions without a key and diff the linked rows.
 
-    The ``top`` most distinctive columns (most distinct values on the poorer
-    side) are the candidates.  Each pass links rows whose values in one subset
+    Columns are ordered by distinct values on the poorer side.  Each pass links rows whose values in one subset
     of them occur exactly once on each side among rows not yet linked; linked
     rows leave the pool, which is checkpointed after every pass.  Passes stop
     when either pool is empty.  Linked rows that differ give '->' with their
@@ -659,7 +656,7 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
         distinct[r.column_name] = min(distinct.get(r.column_name, r.distinct_values),
                                       r.distinct_values)
     order = {c: i for i, c in enumerate(columns)}
-    candidates = sorted(columns, key=lambda c: (-distinct[c], order[c]))[:top]
+    candidates = sorted(columns, key=lambda c: (-distinct[c], order[c]))
     b0 = _with_row_ids(before.select(*columns), "_bid")
     a0 = _with_row_ids(after.select(*columns), "_aid")
     b, a = b0.select("_bid", *candidates), a0.select("_aid", *candidates)
@@ -713,29 +710,19 @@ def reordered_rows(before: DataFrame, after: DataFrame, key: str,
                    order: list[str]) -> DataFrame:
     """Keys whose position changed between two ordered versions.
 
-    Only keys present exactly once on both sides are placed.  Each side's
-    shared keys are numbered in ``order`` (distributed numbering); a key is
-    reported as moved when, in the newer version, it comes before the key that
-    preceded it in the older version or after the key that followed it.
-    Adjacent keys are found by equi-joins on positions, never by collecting.
+    Only keys present exactly once on both sides are placed.  The shared keys are
+    numbered on each side in ``order``, so rows added or removed elsewhere move
+    nothing; a key is reported when its two numbers differ.
     """
     from quire.operators.joins import dense_ids
-    ob = F.struct(*order, key).alias("_o")
-    one_b = (before.where(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("n"), F.first(ob).alias("_o")).where("n = 1"))
-    one_a = (after.where(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("n"), F.first(ob).alias("_o")).where("n = 1"))
-    shared_b = one_b.join(one_a.select(key), key, "left_semi").select(key, "_o")
-    shared_a = one_a.join(one_b.select(key), key, "left_semi").select(key, "_o")
-    pb = dense_ids(shared_b, "_o", 0, "before_position").select(key, "before_position")
-    pa = dense_ids(shared_a, "_o", 0, "after_position").select(key, "after_position")
-    pos = pb.join(pa, key)
-    prev = pos.select((F.col("before_position") + 1).alias("before_position"),
-                      F.col("after_position").alias("_prev_after"))
-    nxt = pos.select((F.col("before_position") - 1).alias("before_position"),
-                     F.col("after_position").alias("_next_after"))
-    marked = pos.join(prev, "before_position", "left").join(nxt, "before_position", "left")
-    moved = (F.coalesce(F.col("_prev_after") > F.col("after_position"), F.lit(False))
-             | F.coalesce(F.col("_next_after") < F.col("after_position"), F.lit(False)))
-    return (marked.where(moved)
+    place = F.struct(*order, key).alias("_o")
+
+    def once(df: DataFrame) -> DataFrame:
+        return (df.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("n"), F.first(place).alias("_o")).where("n = 1").select(key, "_o"))
+
+    one_b, one_a = once(before), once(after)
+    pb = dense_ids(one_b.join(one_a.select(key), key, "left_semi"), "_o", 0, "before_position")
+    pa = dense_ids(one_a.join(one_b.select(key), key, "left_semi"), "_o", 0, "after_position")
+    return (pb.drop("_o").join(pa.drop("_o"), key).where("before_position <> after_position")
             .select(key, "before_position", "after_position", F.lit("moved").alias("action")))

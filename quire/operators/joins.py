@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Distributed numbering of rows."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# A side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged.
-
-    The row count is measured (one cheap job); beyond the bound the join stays
-    a shuffle join and adaptive execution handles skew.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def dense_ids(df: DataFrame, order_col, start: int = 0, id_col: str = "id",
               group_cols: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -37,7 +38,8 @@ def _to_text(v, dtype: DataType):
     if isinstance(dtype, (IntegerType, LongType)):
         return str(int(v))
     if isinstance(dtype, (DoubleType, FloatType)):
-        return repr(float(v))
+        text = format(Decimal(repr(float(v))), "f")
+        return text if "." in text or not math.isfinite(v) else text + ".0"
     if isinstance(dtype, DateType):
         if isinstance(v, (pd.Timestamp, dt.datetime)):
             v = v.date()

@@ -2,7 +2,7 @@
 
 token table: one row per token occurrence (entry, position, term);
 inverted index: per (term, entry) the positions; trigram table: per text the
-distinct 3-character runs, which narrows substring search to candidates that
+distinct runs of 3 code points, which narrows substring search to candidates that
 hold every trigram of the pattern before the exact test.
 """
 
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import WORD, words
 
-# Any run of three code points, found at every position (zero-width look-ahead).
-TRIGRAM = r"(?s)(?=(.{3}))"
 
 
 def query_words(query: str) -> list[str]:
@@ -59,9 +57,10 @@ def searchable_texts(entries: DataFrame, authors: DataFrame) -> DataFrame:
 
 def trigram_table(texts: DataFrame) -> DataFrame:
     """Distinct (kind, id, trigram) of the lower-cased texts."""
-    return (texts.select("kind", "id", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TRIGRAM), 1))).alias("trigram"))
-        .distinct())
+    text = F.lower("text")
+    runs = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, F.lit(3)))
+    return (texts.where(F.length(text) >= 3)
+            .select("kind", "id", F.explode(F.array_distinct(runs)).alias("trigram")).distinct())
 
 
 def pattern_trigrams(pattern: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions.dates import in_partition_range, partition_label, safe_date
 from quire.functions.keys import array_part, surrogate_key
 from quire.functions.text import clean_org_name, strip_markup, trim_spaces
-from quire.operators.joins import dense_ids, small_side
+from quire.operators.joins import dense_ids
 
 UNKNOWN_DOI = "unknown"
 
@@ -132,7 +132,8 @@ def _present(columns: list[str], df: DataFrame) -> list[str]:
 def fact_entry(stage: DataFrame, as_of) -> DataFrame:
     """Entry fact rows: stable key on (id, doi, title, publisher), markup-free abstract.
 
-    Staged ids are unique, so every staged row is one entry; no distinct is needed.
+    Landed ids are unique, so every staged row of one landing is one entry.  A store
+    that may hold a landing twice passes distinct rows.
     The delivered document (raw_data) is carried when the staged rows have it.
     """
     return stage.select(
@@ -179,10 +180,7 @@ def usable_date(d: Column) -> Column:
 
 
 def target_entry(fact: DataFrame, entry_types: DataFrame) -> DataFrame:
-    """Target entry rows: dated entries with their type id and year partition.
-
-    Pass the entry-type dimension through ``small_side`` (as ``Models`` does) so
-    it is broadcast when its measured size allows."""
+    """Target entry rows: dated entries with their type id and year partition."""
     types = entry_types.select(F.col("entry_type_name").alias("type"), "entry_type_id")
     dated = fact.where(usable_date(F.col("publication_date")))
     cols = [c for c in TARGET_ENTRY_COLUMNS if c != "raw_data" or "raw_data" in fact.columns]
@@ -349,10 +347,7 @@ class Models:
 
     @property
     def dim_entry_type(self):
-        """The entry-type dimension, with a broadcast hint when its measured size
-        allows (it is small by nature, but the hint is never assumed)."""
-        return self._get("dim_entry_type", lambda: small_side(
-            dim_entry_type(self.stage, self.existing_types)))
+        return self._get("dim_entry_type", lambda: dim_entry_type(self.stage, self.existing_types))
 
     @property
     def fact_entry(self):

@@ -15,6 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quire.plans import models as M
 
@@ -84,8 +85,9 @@ class Store:
         mode = "overwrite" if truncate or not exists else "append"
         return self.write_table(raw, "raw", "raw_work", mode=mode)
 
-    def write_quarantine(self, rejects: DataFrame) -> DataFrame:
-        return self.write_table(rejects, "raw", "quarantine", mode="append")
+    def write_quarantine(self, rejects: DataFrame, truncate: bool = False) -> DataFrame:
+        """Append rejected works, or replace the table first when ``truncate``."""
+        return self.write_table(rejects, "raw", "quarantine", mode="overwrite" if truncate else "append")
 
     def stage_view(self) -> DataFrame:
         """Staging as a view over the stored raw table (never stored itself)."""
@@ -110,7 +112,7 @@ class StoredModels:
                                             M.dim_organization(self.stage, as_of))
         self.dim_entry_type = self._write("build_dim_entry_type",
                                           M.dim_entry_type(self.stage, existing_types))
-        self.fact_entry = self._write("build_fact_entry", M.fact_entry(self.stage, as_of))
+        self.fact_entry = self._write("build_fact_entry", M.fact_entry(self.stage, as_of).distinct())
         self.bridge_entry_author = self._write(
             "build_bridge_entry_author", M.bridge_entry_author(self.fact_entry, as_of))
         self.bridge_author_organization = self._write(
@@ -145,7 +147,9 @@ def read_year_range(store_path: str, spark: SparkSession, from_year: int,
     the partition filter lets the scan skip every other year folder."""
     from quire.functions.dates import partition_labels_for_years
     labels = partition_labels_for_years(from_year, to_year)
-    df = spark.read.parquet(store_path)
+    # without a declared schema, partition names of years only would be read as numbers
+    columns = spark.read.parquet(store_path).drop("pub_year").schema
+    df = spark.read.schema(StructType([*columns, StructField("pub_year", StringType())])).parquet(store_path)
     y = F.year("publication_date")
     return (df.where(F.col("pub_year").isin(labels) & (y >= from_year) & (y <= to_year))
             .select("entry_id", "doi", "title", "publication_date", "pub_year"))

@@ -216,15 +216,33 @@ def test_keyless_alignment_links_changed_rows(spark):
     assert sum(1 for g in got if g[0] in ("---", "+++") and "same" in (g[2], g[3])) == 2
 
 
-def test_reordered_rows_flags_the_moved_key(spark):
-    before = spark.createDataFrame([(k, k) for k in range(1, 11)], "entry_id bigint, pos int")
-    order = [1, 2, 4, 5, 6, 7, 8, 9, 10, 3]
-    after = spark.createDataFrame([(k, i) for i, k in enumerate(order)],
-                                  "entry_id bigint, pos int")
-    moved = {r.entry_id for r in C.reordered_rows(before, after, "entry_id", ["pos"]).collect()}
-    assert 3 in moved and len(moved) <= 3
-    same = C.reordered_rows(before, before, "entry_id", ["pos"])
-    assert same.count() == 0
+def test_reordered_rows_report_every_changed_place(spark):
+    def listed(keys):
+        return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "entry_id bigint, pos int")
+
+    def moved(after):
+        rows = C.reordered_rows(listed(range(1, 11)), listed(after), "entry_id", ["pos"])
+        return sorted(r.entry_id for r in rows.collect())
+
+    assert moved([1, 2, 4, 3, 5, 6, 7, 8, 9, 10]) == [3, 4]
+    assert moved([1, 2, 4, 5, 6, 7, 8, 9, 10, 3]) == list(range(3, 11))
+    assert moved([6, 7, 8, 9, 10, 1, 2, 3, 4, 5]) == list(range(1, 11))
+    assert moved([1, 2, 99, 3, 4, 6, 7, 8, 9, 10]) == []
+
+
+def test_keyless_rows_link_by_any_column(spark):
+    columns = list("abcdefg")
+    before = spark.createDataFrame([tuple(f"b{c}{i}" for c in columns[:5]) + (f"same{i}", "x") for i in range(4)], columns)
+    after = spark.createDataFrame([tuple(f"a{c}{i}" for c in columns[:5]) + (f"same{i}", "x") for i in range(4)], columns)
+    rows = C.diff_keyless(before, after, columns).collect()
+    assert [(r.action, r.link_columns) for r in rows] == [("->", ["f"])] * 4
+
+
+def test_only_plain_numbers_compare_within_a_tolerance(spark):
+    from pyspark.sql.types import StringType
+    rows = spark.createDataFrame([("12d", "12F"), ("12", "12.0"), ("1e1", "10")], "x string, y string")
+    same = C.CellRules(eps=0.01).equal(F.col("x"), F.col("y"), StringType())
+    assert [r[0] for r in rows.select(same).collect()] == [False, True, True]
 
 
 def test_kth_occurrence_numbering_matches_window(spark, odd_dir):

@@ -53,3 +53,35 @@ def test_cell_text_forms(spark):
     assert got[0] == ("1.5", "7", "x")
     assert got[1].d == "0.0000001" and got[1].i is None and got[1].s is None
     assert got[2].d == "12345678901.0" and got[2].s == ""
+
+
+def test_wildcards_are_percent_and_underscore_only(spark):
+    from quire.functions.text import contains_like
+    rows = spark.createDataFrame([("a\\b",), ("aXb",)], "t string")
+    assert [r[0] for r in rows.select(contains_like(F.col("t"), "A\\")).collect()] == [True, False]
+    assert [r[0] for r in rows.select(contains_like(F.col("t"), "a_b")).collect()] == [True, True]
+
+
+def test_doubles_as_text_keep_every_digit(spark):
+    from pyspark.sql.types import DoubleType
+    from quire.functions.cells import cell_text
+    from quire.operators.patch import _to_text
+    values = [1e-20, 1e21, 1.2345678901234568e-05, 5e-05, -2.5e-7, 12345678.5, 1e7, 0.1, 3.0, -4.25e18]
+    text = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double")
+            .select(cell_text(F.col("v"), DoubleType())).collect()]
+    assert [float(t) for t in text] == values and not any("E" in t or "e" in t for t in text)
+    assert text == [_to_text(v, DoubleType()) for v in values]
+    assert text[0] == "0." + "0" * 19 + "1" and text[1] == "1" + "0" * 21 + ".0"
+
+
+def test_years_with_fewer_than_four_digits_are_dates(spark):
+    from quire.functions.dates import safe_date
+    rows = spark.createDataFrame([("871-01-01",), ("2020-02-30",), ("1999-12-31",)], "t string")
+    assert [str(r[0]) for r in rows.select(safe_date(F.col("t")).cast("string")).collect()] == \
+        ["0871-01-01", "None", "1999-12-31"]
+
+
+def test_trigrams_are_three_code_points(spark):
+    from quire.operators.text_index import trigram_table
+    rows = spark.createDataFrame([("title", 1, "a\U0001F600bc"), ("title", 2, "ab")], "kind string, id bigint, text string")
+    assert sorted(r.trigram for r in trigram_table(rows).collect()) == ["a\U0001F600b", "\U0001F600bc"]

@@ -137,3 +137,14 @@ def test_refresh_then_search_stored_layers(spark, tiny_dir, scratch):
     again = {r.name: r.rows for r in jobs.refresh_warehouse(
         spark, tiny_dir, store_root=os.path.join(scratch, "wh")).collect()}
     assert again["raw"] == 2 * out["raw"]
+
+
+def test_a_landing_loaded_twice_changes_no_model(spark, tmp_path):
+    from quire import jobs
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    load = lambda **kw: {r.name: r.rows for r in jobs.refresh_warehouse(
+        spark, data, store_root=str(tmp_path / "store"), **kw).collect()}
+    once, twice = load(), load()
+    grown = {k for k in once if twice[k] != once[k]}
+    assert grown <= {"raw", "quarantine", "stage_works"} and twice["raw"] == 2 * once["raw"]
+    assert load(truncate=True) == once
