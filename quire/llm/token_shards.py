@@ -36,11 +36,21 @@ _SCHEMA = ("part int, shard int, first int, n_tokens long, doc_ids array<long>,
            "left binary, right binary, lengths binary, symbols binary")
 
 
+class _Codes(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = code = len(self)
+        return code
+
+
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    Only for tokenizers that never join text across white space, so that the ids of
-    a text are the ids of its words in turn.
+    For tokenizers that ignore letter case, never join text across white space and
+    mark the last token of every run of letters with ``</w>``.  Then the ids of a
+    text are those of its words in turn, and a full stop or comma after a letter
+    keeps its own id.
     """
 
     def __init__(self, path: str):
@@ -49,25 +59,56 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.first_rule = self._tokenizer.get_vocab_size()
+        self._last = np.zeros(self.first_rule, bool)
+        self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self._codes: dict[bytes, int] = {}
+        self._codes = _Codes()
         self._ids = np.zeros(0, np.int32)
         self._at = np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word; words of letters only are encoded many at a time."""
+        out: list = [None] * len(words)
+        plain = [i for i, w in enumerate(words) if w.isalpha()]
+        for a in range(0, len(plain), 2000):
+            part = plain[a:a + 2000]
+            ids = np.array(self._tokenizer.encode(" ".join(words[i] for i in part), add_special_tokens=False).ids, np.int32)
+            ends = np.flatnonzero(self._last[ids]) + 1
+            if len(ends) == len(part):
+                for i, x in zip(part, np.split(ids, ends[:-1])):
+                    out[i] = x
+        left = [i for i, x in enumerate(out) if x is None]
+        for i, e in zip(left, self._tokenizer.encode_batch_fast([words[i] for i in left], add_special_tokens=False)):
+            out[i] = np.array(e.ids, np.int32)
+        return out
+
+    def _add(self, known: int) -> None:
+        """Encode the words numbered from ``known`` on."""
+        codes = self._codes
+        stem = {w: codes[w[:-1]] for w in list(codes)[known:] if w[-1] in b".," and w[-2:-1].isalnum()}
+        new = list(codes)[known:]
+        whole = [w for w in new if w not in stem]
+        ids = dict(zip(whole, self._encode_words([w.decode("utf-8") for w in whole])))
+        mark = dict(zip(b".,", self._encode_words([".", ","])))
+        names = {codes[w]: w for w in whole}
+        for w, code in stem.items():
+            base = ids[names[code]] if code >= known else self._ids[self._at[code]:self._at[code + 1]]
+            ids[w] = np.concatenate([base, mark[w[-1]]])
+        found = [ids[w] for w in new]
+        self._ids = np.concatenate([self._ids, *found])
+        self._at = np.concatenate([self._at, self._at[-1] + np.cumsum([len(x) for x in found])])
+
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each closed by ``end``, and the number of ids of each."""
         if len(self._codes) > 2_000_000:
             self._forget()
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        codes, known = self._codes, len(self._codes)
-        found = [np.fromiter((codes.setdefault(w, len(codes)) for w in ws), np.int64, len(ws)) for ws in words]
-        if len(codes) > known:
-            new = [w.decode("utf-8") for w in list(codes)[known:]]
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self._ids = np.concatenate([self._ids, np.fromiter((i for x in ids for i in x), np.int32)])
-            self._at = np.concatenate([self._at, self._at[-1] + np.cumsum([len(x) for x in ids])])
+        words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        known, number = len(self._codes), self._codes.__getitem__
+        found = [np.fromiter(map(number, ws), np.int64, len(ws)) for ws in words]
+        if len(self._codes) > known:
+            self._add(known)
         lengths = np.diff(self._at)
         sizes = np.array([lengths[f].sum() + 1 for f in found], np.int64)
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
@@ -150,9 +191,9 @@ def _write(frames: Iterator[pd.DataFrame], tokenizer: str, end: int) -> Iterator
     for frame in frames:
         texts = frame["text"].tolist()
         numbers = [None if pd.isna(i) else int(i) for i in frame["doc_id"]]
-        for a in range(0, len(texts), 256):
-            out, n = encoder.encode(texts[a:a + 256], end)
-            ids, held = ids + numbers[a:a + 256], held + len(out)
+        for a in range(0, len(texts), 1024):
+            out, n = encoder.encode(texts[a:a + 1024], end)
+            ids, held = ids + numbers[a:a + 1024], held + len(out)
             tokens.append(out)
             sizes.append(n)
             if held >= SHARD_TOKENS:
