@@ -35,9 +35,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """Words to take from each source.
 
     ``sizes`` has ``source`` and ``source_size``.  Sources in code point order, the
-    empty name last, get ``weights`` in turn and share the sum of all sizes by them.  A target
-    stops at ``most`` times its source's size; the excess goes to the others by
-    weight until no target is above its limit.  ``slope`` says how the source's
+    empty name last, get ``weights`` in turn and share the sum of all sizes by them.
+    A target stops at ``most`` times its source's size; the excess goes to the others
+    by weight until no target is above its limit.  ``slope`` says how the source's
     weight changes: from 1 - slope at the start to 1 + slope at the end.
 
     The limits fall in the order of size / weight: with the first k sources at their
@@ -54,8 +54,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     left = F.sum("source_size").over(every) - most * F.coalesce(F.sum("source_size").over(before), F.lit(0))
     others = F.sum("weight").over(by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     shared = ranked.withColumn("rate", left / others).withColumn(
-        "below", F.col("weight") * F.col("rate") <= most * F.col("source_size"))
-    rate = F.min(F.when(F.col("below"), F.struct(F.col("source_size") / F.col("weight"), "rate"))).over(every)["rate"]
+        "below", F.col("weight") * F.col("rate") <= most * F.col("source_size")).withColumn(
+        "k", F.row_number().over(by_room))
+    rate = F.min(F.when(F.col("below"), F.struct("k", "rate"))).over(every)["rate"]
     return shared.select("source", "source_size", "slope", F.least(
         F.col("weight") * F.coalesce(rate, F.lit(float("inf"))),
         (most * F.col("source_size")).cast("double")).alias("target"))
