@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from quire.session import scratch_path
 
-SHARD_TOKENS = 1 << 21      # a shard is closed once it has so many
+SHARD_TOKENS = 1 << 20      # a shard is closed once it has so many
 LEAST_COUNT = 16            # a pair must occur so often to become a rule
 LEAST_GAIN = 0.02           # stop when a round shortens the sequence by less
 _SCHEMA = ("part int, shard int, first int, n_tokens long, doc_ids array<long>, sizes array<int>, "
@@ -102,7 +102,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each closed by ``end``, and the number of ids of each."""
-        if len(self._codes) > 2_000_000:
+        if len(self._codes) > 500_000:
             self._forget()
         words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         known, number = len(self._codes), self._codes.__getitem__
