@@ -138,10 +138,23 @@ def _page(df: DataFrame, order: list[Column], page: int, n: int,
     return df.orderBy(*order).offset(page * n).limit(n + extra)
 
 
-def author_details(details: DataFrame, titles: DataFrame) -> DataFrame:
-    """Distinct {name, orcid, is_primary} over all view rows of the given titles,
-    sorted by name, orcid, is_primary with nulls last."""
-    rows = details.join(F.broadcast(titles.select("title")), "title", "left_semi")
+def rows_of_page(details: DataFrame, filters: SearchFilters, page: int, per_page: int,
+                 extra: int = 0) -> DataFrame:
+    """All view rows of the titles on one result page.
+
+    The page's titles are found first, from narrow columns; as a filter they then
+    reach the scans, so wide columns are read for these titles only.
+    """
+    titles = search_matches(details, filters).select("title").distinct()
+    found = [r.title for r in _page(titles, [F.col("title").asc_nulls_last()],
+                                    page, per_page, extra).collect()]
+    on_page = F.col("title").isin([t for t in found if t is not None])
+    return details.where(on_page | F.col("title").isNull() if None in found else on_page)
+
+
+def author_details(rows: DataFrame) -> DataFrame:
+    """Per title the distinct {name, orcid, is_primary} of its view rows, sorted by
+    name, orcid, is_primary with nulls last."""
     keyed = F.struct(F.col("author_name").isNull().alias("n0"), F.col("author_name").alias("n"),
                      F.col("orcid").isNull().alias("o0"), F.col("orcid").alias("o"),
                      F.col("is_primary_author").isNull().alias("p0"),
@@ -156,10 +169,8 @@ def author_details(details: DataFrame, titles: DataFrame) -> DataFrame:
 def faceted_search(details: DataFrame, filters: SearchFilters, page: int = 0,
                    per_page: int = 10) -> DataFrame:
     """One page of titles matching the filters, each with all its authors."""
-    heads = _page(search_heads(details, filters), [F.col("title").asc_nulls_last()],
-                  page, per_page)
-    authors = author_details(details, heads)
-    return (heads.join(authors, "title", "left")
+    rows = rows_of_page(details, filters, page, per_page)
+    return (search_heads(rows, filters).join(author_details(rows), "title", "left")
             .select(*SEARCH_COLUMNS, "author_details")
             .orderBy(F.col("title").asc_nulls_last()))
 
@@ -170,8 +181,7 @@ def search_page(details: DataFrame, filters: SearchFilters, page: int = 0,
 
     One row more than the page is fetched to know whether a next page exists.
     """
-    heads = _page(search_heads(details, filters), [F.col("title").asc_nulls_last()],
-                  page, per_page, extra=1)
+    heads = search_heads(rows_of_page(details, filters, page, per_page, extra=1), filters)
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("title").asc_nulls_last())
     numbered = heads.withColumn("_pos", F.row_number().over(w)).withColumn(
         "_fetched", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
