@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quire.session import scratch_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPARK_DEFAULT = "67108864b"
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few megabytes, so that long texts do not fill a task.
+
+    A limit that the session has set itself stays.
+    """
+    if spark.conf.get(BATCH_SETTING) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it as read back."""
     spark = df.sparkSession
+    bound_batches(spark)
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quire.llm.stored import bound_batches
 from quire.session import scratch_path
 
 SHARD_TOKENS = 1 << 20      # a shard is closed once it has so many
@@ -244,6 +245,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
 def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write ``docs`` as token shards on shared storage and return their index."""
+    bound_batches(docs.sparkSession)
     path = scratch_path(docs.sparkSession, "token-shards")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     write_token_shards(docs, path, os.path.join(folder, "word_bpe_49k.json"))
