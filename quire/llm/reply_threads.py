@@ -55,19 +55,20 @@ def thread_messages(messages: DataFrame) -> DataFrame:
                 .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size"))
                 .groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("size", "source")).alias("reply_to")))
 
-    # follow the links upwards, twice as far each time
-    links = stored(answered.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"),
-                                   F.lit(1).alias("depth")), "reply-links")
-    while True:
+    # follow the links upwards, twice as far each time; a link that has reached the top rests
+    links = stored(answered, "answers")
+    replies = links.select("conv_id", F.col("turn").alias("thread"), F.lit(True).alias("open"))
+    links = stored(links.withColumn("thread", F.col("reply_to")).join(replies, ["conv_id", "thread"], "left").select(
+        "conv_id", "turn", "reply_to", "thread", F.lit(1).alias("depth"),
+        F.coalesce("open", F.lit(False)).alias("open")), "reply-links")
+    while not links.where("open").isEmpty():
         above = links.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"),
-                             F.col("depth").alias("more"))
-        further = stored(links.join(above, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")), "reply-links")
-        links = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
+                             F.col("depth").alias("more"), F.col("open").alias("further"))
+        higher = links.where("open").join(above, ["conv_id", "thread"]).select(
+            "conv_id", "turn", "reply_to", F.col("higher").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"), F.col("further").alias("open"))
+        links = stored(links.where("not open").union(higher), "reply-links")
+    links = links.drop("open")
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: quote_level(line) == 0), "\n")
     return (messages.join(links, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to",
