@@ -63,7 +63,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES,
-                most: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
+                most: int = MOST_REPEATS, seed: int = 7, ordered: bool = True) -> DataFrame:
     """Plan which documents are read when, so that sources meet their target weights.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Returns a row per row of
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: t
     reading stops at the word where the target is met, so at most one document of a
     source is read in part.  Null and wordless texts have size 0 and no turn.  A null
     source is a source of its own.  Equal rows share one place in the order, so
-    reruns agree.
+    reruns agree.  Without ``ordered`` the rows are not sorted, for callers that do it.
     """
     read = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
                        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),  # null: ""
@@ -97,10 +97,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: t
     part = F.greatest(F.lit(0), F.least(size, target - rounds * words - start))
     turns = F.transform(F.sequence(F.lit(0), (rounds + F.when(part > 0, 1).otherwise(0)).cast("int")),
                         lambda k: _moment((k * words + start) / F.col("target"), F.col("slope")))
-    return read.select(
+    mixed = read.select(
         "row", "size", "source_size", "target", (rounds * size + part).cast("long").alias("taken"),
         F.when(size > 0, F.slice(turns, 1, F.size(turns) - 1)).otherwise(F.array().cast("array<double>"))
-        .alias("turns"), "place").orderBy(F.coalesce(F.get("turns", F.lit(0)), F.lit(2.0)), "place").drop("place")
+        .alias("turns"), "place")
+    if ordered:
+        mixed = mixed.orderBy(F.coalesce(F.get("turns", F.lit(0)), F.lit(2.0)), "place")
+    return mixed.drop("place")
 
 
 def _moment(share: Column, slope: Column) -> Column:
