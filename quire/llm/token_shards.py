@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -103,7 +104,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each closed by ``end``, and the number of ids of each."""
-        if len(self._codes) > 500_000:
+        if len(self._codes) > 300_000:
             self._forget()
         words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         known, number = len(self._codes), self._codes.__getitem__
@@ -121,6 +122,12 @@ class WordEncoder:
         return out, sizes
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process."""
+    return WordEncoder(path)
+
+
 def compress(tokens: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, and left part, right part and token count of each rule.
 
@@ -179,7 +186,7 @@ def read_tokens(shard: dict, start: int, stop: int) -> np.ndarray:
 
 
 def _write(frames: Iterator[pd.DataFrame], tokenizer: str, end: int) -> Iterator[pd.DataFrame]:
-    encoder, part, shard = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder, part, shard = _encoder(tokenizer), TaskContext.get().partitionId(), 0
     ids, tokens, sizes, held = [], [], [], 0
 
     def row() -> pd.DataFrame:
