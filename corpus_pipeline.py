@@ -49,7 +49,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A last reading that would stop before half of a document is left out; any other is whole.
     """
-    mixed = mix_sources(docs.select(COLUMNS))
+    mixed = mix_sources(docs.select(COLUMNS), ordered=False)
     whole = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     turns = F.when(F.col("size") > 0, F.slice("turns", F.lit(1), whole)).otherwise(F.array(F.lit(1.0)))
     return mixed.select("row", F.explode(turns).alias("turn")).orderBy("turn", "row.doc_id").select("row.*")
