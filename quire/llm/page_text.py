@@ -5,6 +5,9 @@ of the best one.  A path is made of tags and classes with numbers left out, so
 pages made from one template have equal paths.  The path with the most votes wins
 the host, and every page of the host is read from the containers under that path.
 A page that lacks them, or has no host, is read from its own best container.
+
+Forms and elements named like page furniture are left out, unless the page's text
+is inside them: some sites wrap the whole page in a form or in such an element.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +29,21 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article body div main section td".split())
 # Elements whose text is never part of an article.
-SKIPPED = frozenset("aside button dialog footer form head header menu nav".split())
+SKIPPED = frozenset("aside button dialog footer head header menu nav".split())
 # Elements whose content is not text of the page at all.
 OPAQUE = "script|style|noscript|template|svg|iframe|textarea|select|object|math|title"
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class or id that mark page furniture.
+# Words in a class, id or role that mark page furniture, and words that only say where or what part it is.
 FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
+    r"ads?|advert\w*|banner|breadcrumbs?|cookies?|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|"
+    r"pagination|popup|promo\w*|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+REMARKS = re.compile(r"comments?|disqus|related|replies|respond")
+PLACES = frozenset(
+    "area bar block body bottom box buttons column container content desktop entry first form global group holder icons "
+    "inner item items left links list main mobile outer page post posts primary right secondary section site thread "
+    "title top wrap wrapper".split())
+# An element is kept after all if this share of its text is more than all text around it.
+FORM_SHARE, FURNITURE_SHARE, REMARKS_SHARE = 1.0, 0.1, 0.001
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:{OPAQUE})\b(?:.*?</(?:{OPAQUE})\s*>|.*\Z)|<[!?][^>]*>|"
@@ -50,12 +60,46 @@ class Block:
         self.text, self.linked, self.around = text, linked, around
 
 
+@lru_cache(maxsize=1 << 14)
+def furniture_share(names: str) -> float | None:
+    """The share for an element with these names; None if none of them marks furniture.
+
+    A name counts as a whole: ``site-footer`` is a footer, ``has-sidebar`` no sidebar.
+    """
+    shares = []
+    for name in names.split():
+        words = [w for w in re.split(r"[-_\d]+", name) if w and w not in PLACES]
+        if words and all(FURNITURE.fullmatch(w) or REMARKS.fullmatch(w) for w in words):
+            shares.append(REMARKS_SHARE if any(map(REMARKS.fullmatch, words)) else FURNITURE_SHARE)
+    return min(shares, default=None)
+
+
+def _kept(blocks: list[tuple[Block, tuple[int, ...]]], shares: list[float]) -> list[Block]:
+    """The blocks outside doubtful elements, and those inside one that holds the page's text.
+
+    Each block comes with the doubtful elements around it, numbered as they open.
+    """
+    inside: dict[tuple[int, ...], int] = {}
+    for block, doubts in blocks:
+        inside[doubts] = inside.get(doubts, 0) + len(block.text) - block.linked
+    left_out = set()
+    chains = {doubts[:n] for doubts in inside for n in range(1, len(doubts) + 1)}
+    for doubts in sorted(chains, key=lambda d: -d[-1]):  # inner elements before those around them
+        own = inside.get(doubts, 0)
+        if own * shares[doubts[-1]] > sum(inside.get(doubts[:n], 0) for n in range(len(doubts))):
+            inside[doubts[:-1]] = inside.get(doubts[:-1], 0) + own
+        else:
+            left_out.add(doubts[-1])
+    return [block for block, doubts in blocks if left_out.isdisjoint(doubts)]
+
+
 def read_blocks(page: str | None) -> list[Block]:
     """The blocks of text of a page outside its furniture, white space made single."""
-    blocks: list[Block] = []
-    # open elements: tag, path, containers around its text, whether it is skipped
-    root = ("", "", (), False)
-    open_: list[tuple[str, str, tuple, bool]] = [root]
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    shares: list[float] = []
+    # open elements: tag, path, containers around its text, whether it is skipped, doubtful elements around its text
+    root = ("", "", (), False, ())
+    open_: list[tuple[str, str, tuple, bool, tuple]] = [root]
     words: list[str] = []
     linked = links = serial = at = 0
     page = page or ""
@@ -64,7 +108,7 @@ def read_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(words)).split())
         if text and not open_[-1][3]:
-            blocks.append(Block(text, min(linked, len(text)), open_[-1][2]))
+            blocks.append((Block(text, min(linked, len(text)), open_[-1][2]), open_[-1][4]))
         words.clear()
         linked = 0
 
@@ -94,19 +138,25 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         while open_[-1][0] == "p" or open_[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
             open_.pop()
-        _, path, around, skipped = open_[-1]
+        _, path, around, skipped, doubts = open_[-1]
         names = " ".join(next(filter(None, m.groups()[1:]), "") for m in _NAME.finditer(rest)).lower()
         kind = re.sub(r"\d+", "0", names.split(" ")[0]) if names else ""
         path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
         in_article = tag == "header" and any("/article" in p for _, p in around)
-        skipped = skipped or tag in SKIPPED and not in_article or tag not in ("html", "body") and bool(FURNITURE.search(names))
+        skipped = skipped or tag in SKIPPED and not in_article
+        share = None if skipped or tag in ("html", "body") else furniture_share(names)
+        if share is None and tag == "form" and not skipped:
+            share = FORM_SHARE
+        if share is not None:
+            doubts = (*doubts, len(shares))
+            shares.append(share)
         if tag in CONTAINERS:
             serial += 1
             around = (*around, (serial, path))
-        open_.append((tag, path, around, skipped))
+        open_.append((tag, path, around, skipped, doubts))
     words.append(page[at:])
     close()
-    return blocks
+    return _kept(blocks, shares)
 
 
 def best_path(blocks: list[Block]) -> tuple[str | None, float]:

@@ -186,6 +186,15 @@ def test_main_text_of_a_host_comes_from_its_common_container(spark):
     assert found == {0: article, 1: article, 2: article, 3: "Short.", 4: article, 5: "", 6: "", 7: "plain < text"}
 
 
+@pytest.mark.parametrize("wrapper", [
+    "form id=aspnetForm", "div class='layout has-sidebar'", "article class='post comments-open'", "form class=banner"])
+def test_wrappers_of_a_whole_page_keep_its_text(wrapper):
+    remarks = "<div id=comments><p>" + "I agree. " * 60 + "</p></div><div class='site-footer'><p>(c) us</p></div>"
+    page = f"<body><{wrapper}><nav>Home</nav><div class=text><p>{'word ' * 40}</p></div>{remarks}</{wrapper.split()[0]}></body>"
+    assert page_text.main_text(page) == ("word " * 40).strip()
+    assert "agree" not in " ".join(b.text for b in page_text.read_blocks(page))
+
+
 def test_replies_follow_what_they_quote(spark):
     # invented mail
     rows = [(1, 0, "a", "Hello all\nShall we meet?"), (1, 1, "b", "> Shall we  MEET?\nYes"), (1, 2, "c", "Other topic"),
