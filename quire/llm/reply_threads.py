@@ -3,20 +3,24 @@
 Lines that begin with ``>`` repeat earlier messages; the number of marks is the
 quote's level.  Every quoted line is normalised, hashed and looked up among the
 lines that messages of the same conversation wrote themselves.  The message quoted
-most at the first level is the one replied to.
+most at the lowest level that leads to any is the one replied to.
 
-Everything is DataFrame work.  A line leads to the first message that wrote it, so a
-line that everybody repeats gives one match and not one per pair of messages.
+Everything is DataFrame work.  A quoted line leads to the last message before the
+quote that wrote it, so a line that everybody repeats gives one match and not one
+per pair of messages.  Long conversations are searched in stretches of turns, so
+such a line does not end in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quire.llm.stored import stored
 
 QUOTE = r"^[ \t]*>[> \t]*"
+STRETCH = 512           # turns searched together
 
 
 def quote_level(line: Column) -> Column:
@@ -30,6 +34,23 @@ def _key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(F.lower(plain)))
 
 
+def _writers(lines: DataFrame) -> DataFrame:
+    """Each message's quoted lines with ``source``, the last earlier turn that wrote the line itself."""
+    place = ["conv_id", "key", "stretch"]
+    lines = lines.withColumn("stretch", F.floor(F.col("turn").cast("double") / STRETCH))
+    written, quoted = F.when(F.col("level") == 0, F.col("turn")), F.col("level") > 0
+    earlier = lambda keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    before = (lines.groupBy(place).agg(F.max(written).alias("written"))
+              .withColumn("before", F.max("written").over(earlier(place[:2], "stretch")))
+              .where("before is not null").drop("written"))
+    found = (lines.repartition(*place).groupBy(*place, "turn").agg(
+        F.max(written).alias("written"), F.min(F.when(quoted, F.col("level"))).alias("level"),
+        F.max(F.when(quoted, F.col("size"))).alias("size"))
+        .withColumn("within", F.max("written").over(earlier(place, "turn"))).where("level is not null"))
+    return (found.join(before, place, "left").withColumn("source", F.coalesce("within", "before"))
+            .where("source is not null"))
+
+
 def thread_messages(messages: DataFrame) -> DataFrame:
     """Link every message to the one it replies to and take the quotes out.
 
@@ -40,7 +61,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     message answered; null if it quotes none), ``depth`` (replies above it), ``role``
     and ``text`` (own lines only).
 
-    Of several messages quoted equally much, the latest is answered.  Quotes that
+    Of several messages quoted equally much, the latest is answered.  If the message
+    quoted directly is missing, the reply goes to the one that it quoted.  Quotes that
     match nothing earlier are taken out all the same.  Null text gives null text; rows
     without conv_id or turn begin a thread of their own.
     """
@@ -49,11 +71,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
              .select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
              .select("conv_id", "turn", quote_level(F.col("line")).alias("level"), _key(F.col("line")).alias("key"),
                      F.length("line").alias("size")).where("key is not null"))
-    written = lines.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "key").agg(F.max("size").alias("size"))
-    answered = (quoted.join(written, ["conv_id", "key"]).where("source < turn")
-                .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size"))
-                .groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("size", "source")).alias("reply_to")))
+    answered = (_writers(lines).groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
+                .groupBy("conv_id", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "size", "source")).alias("reply_to")))
 
     # follow the links upwards, twice as far each time; a link that has reached the top rests
     links = stored(answered, "answers")

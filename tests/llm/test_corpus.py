@@ -205,6 +205,15 @@ def test_replies_follow_what_they_quote(spark):
                    (1, 0, 3, 1, 2, "Good"), (1, 2, 2, None, 0, "Other topic"), (1, 4, 4, None, 0, "Hm"), (2, 0, 0, None, 0, None)]
 
 
+def test_a_repeated_line_leads_to_its_last_writer(spark):
+    # invented mail; the message quoted directly by turn 8 is missing
+    rows = [(1, 1, "Thanks"), (1, 2, "Lunch?"), (1, 5, "Thanks"), (1, 6, "> Thanks\nWelcome"), (1, 7, "Thanks"),
+            (1, 8, "> > Lunch?\n> At noon\nGood"), (1, 2000, "> Thanks\n> > Lunch?\nLate")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("a"))
+    found = {r.turn: r.reply_to for r in reply_threads.thread_messages(table).collect()}
+    assert found == {1: None, 2: None, 5: None, 6: 5, 7: None, 8: 2, 2000: 7}
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
