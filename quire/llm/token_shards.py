@@ -52,14 +52,15 @@ class WordEncoder:
     For tokenizers that ignore letter case, never join text across white space and
     mark the last token of every run of letters with ``</w>``.  Then the ids of a
     text are those of its words in turn, and a full stop or comma after a letter
-    keeps its own id.
+    keeps its own id.  Special tokens such as ``<|endoftext|>`` are found by their exact
+    letters, so words that hold one in any case keep theirs.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._special = [t.content.lower().encode("utf-8") for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.first_rule = self._tokenizer.get_vocab_size()
         self._last = np.zeros(self.first_rule, bool)
         self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
@@ -102,11 +103,20 @@ class WordEncoder:
         self._ids = np.concatenate([self._ids, *found])
         self._at = np.concatenate([self._at, self._at[-1] + np.cumsum([len(x) for x in found])])
 
+    def _words(self, text: str | None) -> list[bytes]:
+        """The words of a text in lower case, but those with a special token as they are."""
+        data = (text or "").encode("utf-8", "replace")
+        lower = data.lower()
+        words = lower.split()
+        if any(t in lower for t in self._special):
+            words = [own if any(t in word for t in self._special) else word for own, word in zip(data.split(), words)]
+        return words
+
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each closed by ``end``, and the number of ids of each."""
         if len(self._codes) > 300_000:
             self._forget()
-        words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        words = [self._words(t) for t in texts]
         known, number = len(self._codes), self._codes.__getitem__
         found = [np.fromiter(map(number, ws), np.int64, len(ws)) for ws in words]
         if len(self._codes) > known:

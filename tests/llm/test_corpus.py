@@ -110,6 +110,15 @@ def test_token_shards_read_back_exactly(docs, tmp_path):
         start += len(ids)
 
 
+def test_special_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["One <|endoftext|> Two<|startoftext|>Three, <|endoftext|>.", "<|ENDOFTEXT|> <|EndOfText|>, A<|endoftext|>B. b", "B."]
+    ids, sizes = token_shards.WordEncoder(path).encode(texts, 1)
+    want = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_grammar_expands_from_any_position():
     draw = np.random.default_rng(5)
     words = draw.integers(0, 90, (50, 7))
