@@ -56,8 +56,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the documents as compressed token shards and return their index."""
-    return tokenize_documents(docs)
+    """Write the documents as compressed token shards, in the order in which they are stored, and return their index.
+
+    ``docs`` must be read from files; the stage before has written them in the order of training.
+    """
+    return tokenize_documents(docs, order=[F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 STAGES = [

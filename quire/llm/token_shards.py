@@ -1,7 +1,7 @@
 """Token ids in grammar-compressed shards that can be read from any position.
 
-Documents are tokenised in the order of their ids and their ids are cut into
-shards.  Within a shard, frequent pairs of neighbouring symbols are replaced by a
+Documents are tokenised in the order of their ids, or another one that the caller
+gives, and their tokens are cut into shards.  Within a shard, frequent pairs of neighbouring symbols are replaced by a
 new symbol, again and again (Re-Pair).  A shard is one row of a Parquet table:
 
     part, shard      place in the order of all shards
@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -221,16 +221,19 @@ def _write(frames: Iterator[pd.DataFrame], tokenizer: str, end: int) -> Iterator
         yield row()
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end: int = 1) -> None:
-    """Write the token ids of every whole text to ``path``, in ascending order of ``doc_id``.
+def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end: int = 1,
+                       order: list[Column] | None = None) -> None:
+    """Write the token ids of every whole text to ``path``, in ascending order of ``order`` or else of ``doc_id``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is a tokenizer file that all
     executors can open.  Each document is closed by the id ``end``; a null or empty
-    text has that id only.  Rows without doc_id come first.
+    text has that id only.  Rows without doc_id come first unless ``order`` is given.
     """
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", F.xxhash64("text")).mapInPandas(lambda f: _write(f, tokenizer, end), _SCHEMA)
-     .write.option("compression", "zstd").parquet(path))
+    order = order or [F.col("doc_id").cast("long")]
+    places = [f"place{i}" for i in range(len(order))]
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c.alias(p) for c, p in zip(order, places)])
+     .repartitionByRange(*places).sortWithinPartitions(*places, "doc_id", F.xxhash64("text")).select("doc_id", "text")
+     .mapInPandas(lambda f: _write(f, tokenizer, end), _SCHEMA).write.option("compression", "zstd").parquet(path))
 
 
 def _digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,12 +263,12 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             .mapInPandas(_digest, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
-def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as token shards on shared storage and return their index."""
+def tokenize_documents(docs: DataFrame, tokenizer_dir: str | None = None, order: list[Column] | None = None) -> DataFrame:
+    """Write ``docs`` as token shards on shared storage, sorted by ``order`` or else ``doc_id``, and return their index."""
     bound_batches(docs.sparkSession)
     path = scratch_path(docs.sparkSession, "token-shards")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    write_token_shards(docs, path, os.path.join(folder, "word_bpe_49k.json"))
+    write_token_shards(docs, path, os.path.join(folder, "word_bpe_49k.json"), order=order)
     return token_index(docs.sparkSession, path)
 
 

@@ -12,11 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm import (
     context_mixing, curriculum, decontaminate, jaccard_join, language, page_text, quality,
     reply_threads, token_shards, vector_search,
 )
 from quire.llm.components import connected_components
+from quire.llm.stored import stored
 
 DOCS = "doc_id long, text string, lang string, source string, size int, score string"
 WORDS = [a + b for a in "bcdfghklmnprst" for b in ("a", "e", "io", "un", "or")]
@@ -110,6 +112,14 @@ def test_token_shards_read_back_exactly(docs, tmp_path):
         start += len(ids)
 
 
+def test_tokens_follow_the_order_of_training(docs):
+    mixed = corpus_pipeline.mix_to_target_weights(docs.sparkSession, docs.withColumn("n_chars", F.length("text")), "")
+    want = [r.doc_id for r in mixed.collect()]
+    index = corpus_pipeline.write_tokens(docs.sparkSession, stored(mixed, "mixed"), "")
+    found = [r.doc_id for r in sorted(index.collect(), key=lambda r: r.start)]
+    assert found == want and found != sorted(found, key=lambda i: -1 if i is None else i)
+
+
 def test_special_tokens_in_a_text_keep_their_ids():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
