@@ -631,11 +631,17 @@ def _with_row_ids(df: DataFrame, name: str) -> DataFrame:
 
 
 def keyless_passes(candidates: list[str]) -> list[list[str]]:
-    """Column subsets tried in turn, from strict to loose: the most distinctive columns
-    together, one fewer each time, then every column alone (``candidates`` is ordered
-    most distinctive first).  Two passes per column, and each column can link rows."""
-    together = [candidates[:n] for n in range(len(candidates), 1, -1)]
-    return together + [[c] for c in candidates]
+    """Column subsets tried in turn, from strict to loose (``candidates`` is ordered most
+    distinctive first): all columns, all but one, the most distinctive columns with one
+    fewer each time, the same without the most distinctive one, pairs of neighbours, and
+    every column alone.  No column is needed to link rows, and the number of passes grows
+    with the number of columns."""
+    n = len(candidates)
+    passes = [candidates, *[candidates[:i] + candidates[i + 1:] for i in reversed(range(n))]]
+    for size in range(n - 2, 1, -1):
+        passes += [candidates[:size], candidates[1:size + 1]]
+    passes += [candidates[i:i + 2] for i in range(n - 1)] + [[c] for c in candidates]
+    return [list(p) for p in dict.fromkeys(map(tuple, passes)) if p]
 
 
 def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
@@ -643,8 +649,9 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
     """Align two versions without a key and diff the linked rows.
 
     Columns are ordered by distinct values on the poorer side.  Each pass links rows whose values in one subset
-    of them occur exactly once on each side among rows not yet linked; linked
-    rows leave the pool, which is checkpointed after every pass.  Passes stop
+    of them occur exactly once on each side among rows not yet linked; values of one or
+    two columns must occur once among all rows, as the last rows left over often share
+    a common value by chance.  Linked rows leave the pool, which is checkpointed after every pass.  Passes stop
     when either pool is empty.  Linked rows that differ give '->' with their
     changed columns; rows never linked give '---' or '+++'.  Unchanged linked
     rows give no row.
@@ -662,7 +669,10 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
     b, a = b0.select("_bid", *candidates), a0.select("_aid", *candidates)
     links = []
     left_b, left_a = b0.count(), a0.count()
-    for no, subset in enumerate(keyless_passes(candidates), start=1):
+    # a column with one value tells no rows apart, so it links only by itself
+    telling = [c for c in candidates if distinct[c] > 1]
+    passes = keyless_passes(telling) + [[c] for c in candidates if c not in telling]
+    for no, subset in enumerate(passes, start=1):
         if left_b == 0 or left_a == 0:
             break
         key = F.struct(*subset).alias("_k")
@@ -671,12 +681,17 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
         ak = (a.select(key, "_aid").groupBy("_k")
               .agg(F.count(F.lit(1)).alias("na"), F.min("_aid").alias("_aid")).where("na = 1"))
         linked = bk.join(ak, "_k").select(
-            "_bid", "_aid", F.lit(no).alias("pass_no"),
+            "_k", "_bid", "_aid", F.lit(no).alias("pass_no"),
             F.array(*[F.lit(c) for c in subset]).alias("link_columns"))
         n = linked.count()
+        if n and len(subset) <= 2:
+            for rows in (b0, a0):
+                once = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+                linked = linked.join(once, "_k", "left_semi")
+            n = linked.count()
         if n == 0:
             continue
-        linked = linked.checkpoint(eager=True)
+        linked = linked.drop("_k").checkpoint(eager=True)
         left_b, left_a = left_b - n, left_a - n
         links.append(linked)
         b = b.join(linked.select("_bid"), "_bid", "left_anti").checkpoint(eager=True)

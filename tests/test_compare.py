@@ -238,6 +238,19 @@ def test_keyless_rows_link_by_any_column(spark):
     assert [(r.action, r.link_columns) for r in rows] == [("->", ["f"])] * 4
 
 
+def test_keyless_rows_link_without_their_most_distinctive_value(spark):
+    # made-up works; title, publisher and page repeat, and only together tell the rows apart
+    rows = [(f"d{i}", f"t{i // 4}", f"p{i // 2 % 2}", i % 2) for i in range(8)]
+    columns = ["doi", "title", "publisher", "page"]
+    edited = [("x5", *r[1:]) if r[0] == "d5" else r for r in rows]
+    before = spark.createDataFrame(rows + [("old", "t8", "p1", 8)], columns)
+    after = spark.createDataFrame(edited + [("new", "t9", "p1", 9)], columns)
+    got = [(r.action, r.changed_columns, r.before and r.before.doi, r.after and r.after.doi)
+           for r in C.diff_keyless(before, after, columns).collect()]
+    # the rows left over share a common publisher, which does not link them
+    assert sorted(got, key=str) == [("+++", [], None, "new"), ("---", [], "old", None), ("->", ["doi"], "d5", "x5")]
+
+
 def test_only_plain_numbers_compare_within_a_tolerance(spark):
     from pyspark.sql.types import StringType
     rows = spark.createDataFrame([("12d", "12F"), ("12", "12.0"), ("1e1", "10")], "x string, y string")
