@@ -2,8 +2,9 @@
 
 A table rotates unit vectors at random (three rounds of random signs and a fast
 Hadamard transform) and files each under the signed axis it is nearest to.  A
-query looks under its few nearest axes in every table; all vectors found there are
-ranked by their exact inner product.
+query looks under its few nearest axes in every table, and under further ones until
+it has met enough vectors; all vectors found there are ranked by their exact inner
+product.
 
 An axis with many vectors or queries is cut into cells of bounded size, so common
 vectors do not end in one task.
@@ -19,6 +20,7 @@ from pyspark.sql.window import Window
 
 TABLES = 12
 PROBES = 12             # axes a query looks under in each table
+ENOUGH = 10             # vectors a query meets in each table, for each neighbour wanted
 CELL_ROWS = 1 << 15
 CELL_QUERIES = 1 << 11
 
@@ -35,8 +37,8 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def nearest_axes(x: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` signed axes nearest to each row after the table's rotation."""
+def nearest_axes(x: np.ndarray, table: int, count: int | None) -> np.ndarray:
+    """The ``count`` signed axes (None: all) nearest to each row after the table's rotation."""
     width = 1 << max(0, x.shape[1] - 1).bit_length()
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     signs = np.random.default_rng([table, width]).choice([-1.0, 1.0], (3, width))
@@ -51,17 +53,25 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _file(frames, probes: int):
+def _file(frames, probes: int, held: dict[int, np.ndarray] | None = None, enough: int = 0):
+    """Each vector under its ``probes`` nearest axes in every table, and under further
+    ones until they hold ``enough`` vectors; ``held`` has the number on every axis."""
     for frame in frames:
         if not len(frame):
             continue
         x = np.array(frame["vector"].tolist(), np.float32)
         unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
         for table in range(TABLES):
-            axes = nearest_axes(unit, table, probes)
-            times = axes.shape[1]
-            yield pd.DataFrame({"vec_id": np.repeat(frame["vec_id"].to_numpy(), times), "table": table,
-                                "axis": axes.ravel(), "vector": [v.tobytes() for v in x for _ in range(times)]})
+            axes = nearest_axes(unit, table, probes if held is None else None)
+            use = np.ones(axes.shape, bool)
+            if held is not None:
+                there = held[table][axes]
+                use = (np.arange(axes.shape[1]) < probes) | (np.cumsum(there, axis=1) - there < enough)
+                use &= there > 0
+            row = np.nonzero(use)[0]
+            data = [v.tobytes() for v in x]
+            yield pd.DataFrame({"vec_id": frame["vec_id"].to_numpy()[row], "table": table,
+                                "axis": axes[use], "vector": [data[i] for i in row]})
 
 
 def _rank(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -98,11 +108,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
     common = clean(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head()
     length = common.n if common else 0
     schema = "vec_id long, table int, axis int, vector binary"
-    filed, asked = (clean(df).where(F.size("vector") == length).mapInPandas(lambda f, p=p: _file(f, p), schema)
-                    for df, p in ((vectors, 1), (queries, probes)))
     place = ["table", "axis"]
-    parts = (filed.groupBy(place).agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("row_parts"))
-             .join(asked.groupBy(place).agg(F.ceil(F.count("*") / CELL_QUERIES).cast("int").alias("query_parts")), place))
+    filed = clean(vectors).where(F.size("vector") == length).mapInPandas(lambda f: _file(f, 1), schema)
+    held = {table: np.zeros(2 << max(0, length - 1).bit_length(), np.int64) for table in range(TABLES)}
+    counts = filed.groupBy(place).agg(F.count("*").alias("n")).collect()  # at most two rows per table and dimension
+    for r in counts:
+        held[r.table][r.axis] = r.n
+    row_parts = vectors.sparkSession.createDataFrame(
+        [(r.table, r.axis, -(-r.n // CELL_ROWS)) for r in counts], "table int, axis int, row_parts int")
+    asked = clean(queries).where(F.size("vector") == length).mapInPandas(
+        lambda f: _file(f, probes, held, ENOUGH * k + 1), schema)  # one more, as a query may meet itself
+    parts = row_parts.join(
+        asked.groupBy(place).agg(F.ceil(F.count("*") / CELL_QUERIES).cast("int").alias("query_parts")), place)
 
     def cells(df: DataFrame, own: str, other: str) -> DataFrame:
         return (df.join(F.broadcast(parts), place)  # at most two rows per table and dimension

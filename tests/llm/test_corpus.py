@@ -156,6 +156,17 @@ def test_vectors_found_are_mostly_the_nearest(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 150] == list(range(100, 110))
 
 
+@pytest.mark.parametrize("size", [15, 40])
+def test_small_tables_give_every_neighbour(spark, size):
+    x = np.random.default_rng(size).normal(size=(size, 24)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(table, table.where("vec_id < 2"), k=20).collect()
+    near = x.astype(float) @ x.T.astype(float)
+    for q in (0, 1):
+        want = [i for i in np.argsort(-near[q]).tolist() if i != q][:20]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == want
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": "kalo mira tuno sela ".split(), "bb": "schrig wolf knarz drump ".split()}
     text = lambda lang, i: " ".join(random.Random(f"{lang}{i}").choices(kinds[lang], k=9))
