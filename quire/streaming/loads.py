@@ -110,10 +110,10 @@ def dedup_works_stream(spark: SparkSession, landing_dir: str, out_path: str, che
     works = _landed(spark, landing_dir, schemas.WORK_RECORD, files_per_trigger)
     keyed = (works.select("record_id", F.trim(F.lower("doi")).alias("doi_key"),
                           F.col("batch_id").cast("long").alias("batch_id"), "fetched_at")
+             # works without a DOI are a group each, however many there are
+             .withColumn("alone", F.when(F.col("doi_key").isNull(), F.col("record_id")))
              .withWatermark("fetched_at", delay))
-    # works without a DOI are a group each, however many there are
-    alone = F.when(F.col("doi_key").isNull(), F.col("record_id")).alias("alone")
-    kept = keyed.groupBy("doi_key", alone).applyInPandasWithState(
+    kept = keyed.groupBy("doi_key", "alone").applyInPandasWithState(
         _first_arrival, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     _run(kept.writeStream.format("parquet").option("path", out_path), checkpoint)
     return spark.read.schema(DEDUP_OUT).parquet(out_path).select(
