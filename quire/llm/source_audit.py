@@ -25,14 +25,14 @@ from pyspark.sql.window import Window
 from quire.llm.stored import stored
 from quire.llm.words import LOWER
 
-HELD_TERMS = 1 << 18    # counts a task holds before it hands them over
+HELD_TERMS = 1 << 20    # counts a task holds before it hands them over
 TERM_BLOCK = 1 << 12    # terms whose shares are compared at once
 UNIT = 1_000_000_000    # shares are counted in billionths
 
 _GROUP = ["lang", "source"]
 # everything but letters A-Z, a-z and bytes of other scripts parts terms
 _TERMS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in LOWER)
-_COUNTS = "lang string, source string, term string, n long, docs long"
+_COUNTS = "lang string, source string, term binary, n long, docs long"
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,7 +46,7 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def counts() -> Iterator[pd.DataFrame]:
         for (lang, source), terms in n.items():
-            yield pd.DataFrame({"lang": lang, "source": source, "term": [None, *(t.decode() for t in terms)],
+            yield pd.DataFrame({"lang": lang, "source": source, "term": [None, *terms],
                                 "n": [0, *terms.values()], "docs": [0, *(docs[lang, source][t] for t in terms)]})
 
     for frame in frames:
@@ -127,7 +127,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top: int = 50) -> DataFra
     byte order of the item.  Shares are in billionths, smoothed by 5 occurrences a term.
     """
     counts = stored(docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-                    .mapInPandas(_count, _COUNTS).groupBy(*_GROUP, "term")
+                    .mapInPandas(_count, _COUNTS).groupBy(*_GROUP, F.col("term").cast("string").alias("term"))
                     .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
     kept = stored(counts.where("term is not null").groupBy("lang", "term")
                   .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
