@@ -160,6 +160,30 @@ def faceted_search(spark, data_dir, title="", author="", doi="", types=(), page=
     return search.faceted_search(entry_details_view(spark, data_dir), f, page, per_page)
 
 
+def load_read_view(spark, data_dir, store_root, as_of=AS_OF):
+    """Load the landed tables into the warehouse under ``store_root`` and store its read view."""
+    from quire.plans.store import Store, StoredModels
+    src = _source(spark, data_dir)
+    store = Store(spark, store_root, "search")
+    store.write_raw(ingest.load_raw_works(src.work_records(), src.citation_links()))
+    StoredModels(store, src.entry_types(), as_of)
+
+
+def search_read_view(spark, store_root, title="", author="", doi="", types=(), page=0, per_page=10):
+    """``faceted_search`` on a loaded warehouse; reads its stored read view and nothing else."""
+    from quire.plans.store import Store
+    details = Store(spark, store_root, "search").read("target", "entry_details")
+    return search.faceted_search(details, search.SearchFilters(title, author, doi, list(types)), page, per_page)
+
+
+def faceted_search_stored(spark, data_dir):
+    """Load a new warehouse once, then search its stored read view: first page, no filters."""
+    from quire.session import scratch_path
+    root = scratch_path(spark, "warehouse")
+    load_read_view(spark, data_dir, root)
+    return search_read_view(spark, root)
+
+
 def filtered_facet_counts(spark, data_dir, title="data"):
     """Distinct titles per entry type among rows a search matches (all rows when unfiltered)."""
     return search.filtered_facet_counts(entry_details_view(spark, data_dir),
@@ -318,6 +342,25 @@ def staged_with_batch(src: TableSource) -> DataFrame:
     return stage.join(batch, "id")
 
 
+def work_history(spark, data_dir):
+    """Every state of each work's metadata with the time in which it was current."""
+    from quire.operators.history import work_history as history
+    return _written(history(staged_with_batch(_source(spark, data_dir))), "target", "work_history")
+
+
+def refresh_search_indexes(spark, data_dir, path=None):
+    """Loads the landing batches one after another into works and text indexes that are
+    stored under ``path``; returns how many works have each term, and how often."""
+    from quire.plans.search_index import SearchIndex
+    from quire.session import scratch_path
+    index = SearchIndex(spark, path or scratch_path(spark, "search_index"))
+    staged = staged_with_batch(_source(spark, data_dir)).select(
+        "id", "batch_id", "fetched_at", "doi", "title", "authors", "abstract").checkpoint()
+    for batch in sorted(r[0] for r in staged.select("batch_id").distinct().collect()):
+        index.load(staged.where(F.col("batch_id") == batch))
+    return index.term_counts()
+
+
 def rebuild_models(spark, data_dir, as_of=AS_OF):
     """Stores the raw rows, then rebuilds every model from the stored raw table."""
     from quire.plans.store import Store, StoredModels
@@ -568,6 +611,30 @@ def diff_reordered_rows(spark, data_dir):
 
 # ---- analytics -----------------------------------------------------------------
 
+def resolve_authors(spark, data_dir):
+    """The person behind each author identity, and how many identities the person has."""
+    from quire.operators.persons import resolve_authors as resolve
+    return _written(resolve(warehouse_models(spark, data_dir).dim_author), "target", "person")
+
+
+def citation_rank(spark, data_dir):
+    """Weight of each loaded work in the citation network."""
+    from quire.operators.citations import citation_rank as rank
+    entries = warehouse_models(spark, data_dir).target_entry
+    return rank(entries, models.citation_edges(entries))
+
+
+def journal_impact(spark, data_dir):
+    """Citations per work of two years in the following year, by journal and year."""
+    from quire.operators.citations import journal_impact as impact
+    from quire.plans.store import newest_per_key, work_key
+    src = _source(spark, data_dir)
+    works = staged_with_batch(src).select(
+        work_key(F.col("doi"), F.col("id")).alias("_key"), F.col("id").alias("source_id"), "fetched_at", "doi",
+        "publication_date", "container_title")
+    return impact(newest_per_key(works, ["doi", "publication_date", "container_title"]), src.citation_links())
+
+
 def author_productivity(spark, data_dir):
     """Per author identity: loaded entries, primary-author entries, first and last year."""
     from quire.operators.analytics import author_productivity as productivity

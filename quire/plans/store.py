@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quire.plans import models as M
+from quire.plans.segments import SegmentedTables
 
 ENTRY_AUTHOR_BUCKETS = 32
 LAYERS = ("raw", "intermediate", "target", "checks")
@@ -77,21 +78,35 @@ class Store:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 
+    def read(self, layer: str, table: str) -> DataFrame:
+        """A stored table by its folder, which a new session can read without the catalog."""
+        return self.spark.read.parquet(self.path(layer, table))
+
     # ---- landing ----------------------------------------------------------
 
     def write_raw(self, raw: DataFrame, truncate: bool = False) -> DataFrame:
-        """Append raw rows, or replace the raw table first when ``truncate``."""
+        """Append raw rows, or replace the raw table first when ``truncate``.
+
+        Each load numbers its rows in ``landing``.
+        """
         exists = self.spark.catalog.tableExists(self.table_name("raw", "raw_work"))
-        mode = "overwrite" if truncate or not exists else "append"
-        return self.write_table(raw, "raw", "raw_work", mode=mode)
+        anew = truncate or not exists
+        last = 0 if anew else self.table("raw", "raw_work").agg(F.max("landing")).head()[0] or 0
+        return self.write_table(raw.withColumn("landing", F.lit(last + 1)), "raw", "raw_work",
+                                mode="overwrite" if anew else "append")
 
     def write_quarantine(self, rejects: DataFrame, truncate: bool = False) -> DataFrame:
         """Append rejected works, or replace the table first when ``truncate``."""
         return self.write_table(rejects, "raw", "quarantine", mode="overwrite" if truncate else "append")
 
     def stage_view(self) -> DataFrame:
-        """Staging as a view over the stored raw table (never stored itself)."""
-        stage = M.stage_works(self.table("raw", "raw_work"))
+        """Staging as a view over the stored raw table (never stored itself).
+
+        A work that landed more than once counts as it landed last.
+        """
+        raw = self.table("raw", "raw_work")
+        latest = raw.groupBy("id").agg(F.max("landing").alias("landing"))
+        stage = M.stage_works(raw.join(latest, ["id", "landing"], "left_semi"))
         stage.createOrReplaceTempView(f"{self.name}_staging_stage_works")
         return stage
 
@@ -157,9 +172,9 @@ def read_year_range(store_path: str, spark: SparkSession, from_year: int,
 
 # ---- keyed incremental merge ------------------------------------------------
 
-UPSERT_COLUMNS = ["doi", "source_id", "batch_id", "fetched_at", "title", "publisher", "type",
-                  "publication_date", "score", "is_referenced_by_count"]
-UPSERT_BUCKETS = 16
+UPSERT_SCHEMA = ("doi string, source_id bigint, batch_id int, fetched_at timestamp, title string, publisher string, "
+                 "type string, publication_date date, score double, is_referenced_by_count int")
+UPSERT_COLUMNS = [field.split()[0] for field in UPSERT_SCHEMA.split(", ")]
 
 
 def work_key(doi, source_id):
@@ -168,60 +183,42 @@ def work_key(doi, source_id):
         .otherwise(F.concat(F.lit("doi:"), doi))
 
 
-def newest_per_key(rows: DataFrame) -> DataFrame:
+def newest_per_key(rows: DataFrame, columns: list[str] = UPSERT_COLUMNS) -> DataFrame:
     """The delivery with the latest fetched_at (ties: larger source_id) per key.
 
     ``max_by`` combines map-side, so a key delivered many times is reduced
     before the shuffle.
     """
     order = F.struct("fetched_at", "source_id")
-    return (rows.groupBy("_key").agg(F.max_by(F.struct(*UPSERT_COLUMNS, "_bucket"), order)
-                                     .alias("r"))
+    return (rows.groupBy("_key").agg(F.max_by(F.struct(*columns), order).alias("r"))
             .select("_key", "r.*"))
 
 
-def upsert_rows(staged_with_batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Staged rows with batch fields in merge form: key and key bucket added."""
-    key = work_key(F.col("doi"), F.col("id"))
+def upsert_rows(staged_with_batch: DataFrame) -> DataFrame:
+    """Staged rows with batch fields in merge form: the key is added."""
     return staged_with_batch.select(
         F.col("doi"), F.col("id").alias("source_id"), "batch_id", "fetched_at", "title",
         "publisher", "type", "publication_date", "score", "is_referenced_by_count",
-        key.alias("_key"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket"))
+        work_key(F.col("doi"), F.col("id")).alias("_key"))
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame,
-                known_non_empty: bool = False) -> None:
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge one batch (in ``upsert_rows`` form) into the stored table.
 
-    Only the key buckets the batch touches are read and rewritten (dynamic
-    partition overwrite); merged rows are checkpointed to the shared folder
-    before the write, so the table is never overwritten while being read.
-    Replaying a batch leaves the table unchanged.
+    The batch becomes a segment of its own, so nothing else is rewritten; readers
+    take the newest delivery of each key.  A replayed batch, or a merge that stopped
+    and is run again, leaves the table as it should be.
     """
-    if not known_non_empty and batch.isEmpty():
-        return
-    if _exists(spark, table_path):
-        # only the key buckets the batch touches are read (dynamic partition pruning)
-        touched = batch.select("_bucket").distinct()
-        current = (spark.read.parquet(table_path).join(touched, "_bucket", "left_semi")
-                   .select("_key", *UPSERT_COLUMNS, "_bucket"))
-        rows = current.unionByName(batch.select("_key", *UPSERT_COLUMNS, "_bucket"))
-    else:
-        rows = batch.select("_key", *UPSERT_COLUMNS, "_bucket")
-    merged = newest_per_key(rows).checkpoint(eager=True)
-    (merged.repartition("_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    works = SegmentedTables(spark, table_path)
+    schema = "_key string, " + UPSERT_SCHEMA
+    with works.load() as segment:
+        segment.write("works", newest_per_key(batch))
+    works.merge(lambda segments, writer: writer.write("works", newest_per_key(works.read("works", schema, segments))))
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+    rows = SegmentedTables(spark, table_path).read("works", "_key string, " + UPSERT_SCHEMA)
+    return newest_per_key(rows).select(*UPSERT_COLUMNS)
 
 
 def merge_in_batches(spark: SparkSession, table_path: str, rows: DataFrame) -> DataFrame:
@@ -229,33 +226,28 @@ def merge_in_batches(spark: SparkSession, table_path: str, rows: DataFrame) -> D
     rows = rows.checkpoint(eager=True)
     batch_ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
     for b in batch_ids:
-        merge_batch(spark, table_path, rows.where(F.col("batch_id") == b),
-                    known_non_empty=True)
+        merge_batch(spark, table_path, rows.where(F.col("batch_id") == b))
     return read_upserted(spark, table_path)
 
 
+def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest segment for each key."""
+    rest = [c for c in rows.columns if c not in (*keys, "_segment")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_segment").alias("r")).select(*keys, "r.*")
 
 
+def replace_by_key(spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str]) -> None:
+    """Replace (or add) the rows of ``updates``, one a key, without rewriting the others."""
+    table = SegmentedTables(spark, table_path)
+    with table.load() as segment:
+        segment.write("rows", updates)
+    table.merge(lambda segments, writer: writer.write(
+        "rows", latest_by_key(table.read("rows", updates.schema, segments), keys).select(*updates.columns)))
 
-def replace_by_key(spark: SparkSession, table_path: str, updates: DataFrame,
-                   keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
-    """Replace (or add) the rows of ``updates`` by key in a bucket-partitioned table,
-    rewriting only the buckets the update touches."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    updates = updates.withColumn("_bucket", bucket)
-    touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        rows = kept.unionByName(updates)
-    else:
-        rows = updates
-    rows = rows.checkpoint(eager=True)
-    (rows.repartition("_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
 
+def read_replaced(spark: SparkSession, table_path: str, schema, keys: list[str]) -> DataFrame:
+    """The table that ``replace_by_key`` keeps."""
+    return latest_by_key(SegmentedTables(spark, table_path).read("rows", schema), keys)
 
 
 class LoadedWarehouse:
@@ -283,4 +275,4 @@ _ATTRIBUTES = {
 
 
 __all__ = ["Store", "StoredModels", "LoadedWarehouse", "read_year_range", "merge_batch", "merge_in_batches",
-           "upsert_rows", "newest_per_key", "read_upserted", "replace_by_key"]
+           "upsert_rows", "newest_per_key", "read_upserted", "replace_by_key", "read_replaced"]

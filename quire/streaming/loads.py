@@ -122,7 +122,8 @@ def dedup_works_stream(spark: SparkSession, landing_dir: str, out_path: str, che
 
 # ---- citation index: per-DOI counts --------------------------------------------------
 
-PAIR_COLUMNS = ["cited", "citing", "n_rows", "first_fetched", "last_fetched"]
+PAIR_SCHEMA = "cited string, citing string, n_rows bigint, first_fetched timestamp, last_fetched timestamp"
+PAIR_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(", ")]
 
 
 def citation_pairs_stream(spark: SparkSession, landing_dir: str, pairs_path: str,
@@ -140,7 +141,7 @@ def citation_pairs_stream(spark: SparkSession, landing_dir: str, pairs_path: str
         S.replace_by_key(spark, pairs_path, batch.select(*PAIR_COLUMNS), ["cited", "citing"])
 
     _run(pairs.writeStream.outputMode("update").foreachBatch(each), checkpoint)
-    return citation_counts(spark.read.parquet(pairs_path))
+    return citation_counts(S.read_replaced(spark, pairs_path, PAIR_SCHEMA, ["cited", "citing"]))
 
 
 def citation_counts(pairs: DataFrame) -> DataFrame:
