@@ -8,7 +8,8 @@ least one of them.  Relations between sets save most of the comparisons:
   bound the possible overlap, so whole stretches of a list are skipped.
 * A set takes over the answers of a similar one: it is compared with one possible
   partner first, and once linked it needs no comparison with the sets linked there.
-  Only pairs that are still apart afterwards are compared in a second step.
+  Then it is compared with its few other proposed partners, and only pairs that are
+  still apart after that are looked for in the whole lists.
 
 So a group of many near copies costs about one comparison per copy, and still no
 link between different groups is missed.
@@ -272,12 +273,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links")
     groups = connected_components(links)
     pairs = _of_component(_of_component(pairs, groups, "a", "left"), groups, "b", "right").where("left <> right")
+    links = stored(links.union(_links(pairs.select("a", "b"), sets, percent)), "links")
+    groups = connected_components(links)
     lists = _of_component(lists, groups, "set_id", "component")
     mixed = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     lists = lists.join(mixed.where("low < high").select("token"), "token")
     apart = lists.repartition("token").sortWithinPartitions("token", "set_id").mapInPandas(
         lambda f: _propose(f, percent, True), "a long, b long")
-    links = stored(links.union(_links(pairs.select("a", "b").union(apart).distinct(), sets, percent)), "links")
+    links = stored(links.union(_links(apart.distinct(), sets, percent)), "links")
     groups = connected_components(links)
 
     grouped = carriers.join(groups, F.col("set_id") == F.col("node"), "left").select(
