@@ -64,7 +64,8 @@ class Patterns:
     """A broadcast pattern table with an id that tells tables apart in a worker."""
 
     def __init__(self, spark: SparkSession, table: dict[str, set[str | None]]):
-        self.id = hashlib.sha256("\n".join(sorted(table)).encode()).hexdigest()
+        named = sorted((key, sorted(map(repr, items))) for key, items in table.items())
+        self.id = hashlib.sha256(repr(named).encode()).hexdigest()
         self.empty = not table
         self._table = spark.sparkContext.broadcast(table)
 

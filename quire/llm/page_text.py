@@ -31,7 +31,7 @@ CONTAINERS = frozenset("article body div main section td".split())
 # Elements whose text is never part of an article.
 SKIPPED = frozenset("aside button dialog footer head header menu nav".split())
 # Elements whose content is not text of the page at all.
-OPAQUE = "script|style|noscript|template|svg|iframe|textarea|select|object|math|title"
+OPAQUE = "script|style|noscript|template|svg|iframe|textarea|select|object|annotation-xml|annotation|title"
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark page furniture, and words that only say where or what part it is.
 FURNITURE = re.compile(
@@ -160,20 +160,27 @@ def read_blocks(page: str | None) -> list[Block]:
 
 
 def best_path(blocks: list[Block]) -> tuple[str | None, float]:
-    """Path and score of the container with the most text of its own.
+    """Path and score of the container that holds the page's main text.
 
-    Text counts in full for the container it stands in and half for the next one
-    out; linked text does not count.
+    The container with the most text of its own leads to it: text counts in full for
+    the container it stands in and half for the next one out; linked text does not
+    count.  If that is only a part of an article, or else of the main element, the whole is taken.
     """
     scores: dict[tuple[int, str], float] = {}
+    wholes: dict[tuple[int, str], tuple[int, str]] = {}
     for block in blocks:
         own = len(block.text) - block.linked
         for container, share in zip(reversed(block.around), (1.0, 0.5)):
             scores[container] = scores.get(container, 0.0) + own * share
+        for i, container in enumerate(block.around):
+            outward = block.around[i::-1]
+            tags = [path.rsplit("/", 1)[-1].split(".")[0] for _, path in outward]
+            whole = next((tag for tag in ("article", "main") if tag in tags), tags[0])
+            wholes[container] = outward[tags.index(whole)]
     if not scores:
         return None, 0.0
-    (_, path), score = max(scores.items(), key=lambda x: (x[1], -x[0][0]))
-    return path, score
+    best, score = max(scores.items(), key=lambda x: (x[1], -x[0][0]))
+    return wholes[best][1], score
 
 
 def main_text(page: str | None, path: str | None = None) -> str:

@@ -76,6 +76,20 @@ def test_contamination_marks_words_and_places(spark, docs):
     assert rows_of(blocks, "doc_id", "n_hit", "items_sha256") == rows_of(found, "doc_id", "n_hit", "items_sha256")
 
 
+def test_one_passage_under_different_ids(spark, docs):
+    for item in ("first", "second"):  # workers keep what they built for the first search
+        items = spark.createDataFrame([(item, sentence(12, 40))], "item_id string, text string")
+        found = decontaminate.find_contamination(docs, items).where("contaminated").collect()
+        assert [(r.doc_id, r["items"]) for r in found] == [(2, [item])]
+
+
+def test_the_whole_article_around_its_longest_part():
+    for outer in ("article", "main"):
+        page = (f"<body><p>Log in</p><{outer}><h1>Title</h1><p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be "
+                f"it.</p><section><p>{'long text ' * 50}</p></section></{outer}><p>Imprint</p></body>")
+        assert page_text.main_text(page) == "Title\nLet x be it.\n" + ("long text " * 50).strip()
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark, docs):
     mixed = curriculum.mix_sources(docs).select(F.col("row.source").alias("of"), "*").collect()
     assert len(mixed) == docs.count()
