@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.session import scratch_path
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-SPARK_DEFAULT = "67108864b"
-BATCH_BYTES = 4 << 20
+# setting: (Spark's default, rows or bytes handed on at once here)
+BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864b", str(4 << 20)),
+    "spark.sql.parquet.columnarReaderBatchSize": ("4096", "512"),
+}
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand rows to Python in batches of a few megabytes, so that long texts do not fill a task.
+    """Read rows and hand them to Python in small batches, so that long texts do not fill a task.
 
-    A limit that the session has set itself stays.
+    Limits that the session has set itself stay.
     """
-    if spark.conf.get(BATCH_SETTING) == SPARK_DEFAULT:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    for setting, (default, ours) in BATCHES.items():
+        if spark.conf.get(setting) == default:
+            spark.conf.set(setting, ours)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
