@@ -6,12 +6,11 @@ least one of them.  Relations between sets save most of the comparisons:
 
 * A list is ordered by the position of its shingle within each set.  Positions
   bound the possible overlap, so whole stretches of a list are skipped.
-* A set takes over the answers of a similar one: it is compared with one possible
-  partner first, and once linked it needs no comparison with the sets linked there.
-  Then it is compared with its few other proposed partners, and only pairs that are
-  still apart after that are looked for in the whole lists.
+* A set takes over the answers of a similar one: it is compared with a few possible
+  partners first, and once linked it needs no comparison with the sets linked there.
+  Only pairs that are still apart after that are looked for in the whole lists.
 
-So a group of many near copies costs about one comparison per copy, and still no
+So a group of many near copies costs a few comparisons per copy, and still no
 link between different groups is missed.
 """
 
@@ -270,10 +269,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(_wanted_sets(proposed.select(F.explode(F.array("a", "b", "set_id")).alias("set_id")),
                                docs, carriers, width), "shingle-sets")
 
-    links = stored(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent), "links")
-    groups = connected_components(links)
-    pairs = _of_component(_of_component(pairs, groups, "a", "left"), groups, "b", "right").where("left <> right")
-    links = stored(links.union(_links(pairs.select("a", "b"), sets, percent)), "links")
+    links = stored(_links(pairs, sets, percent), "links")
     groups = connected_components(links)
     lists = _of_component(lists, groups, "set_id", "component")
     mixed = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
