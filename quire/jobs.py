@@ -35,11 +35,15 @@ def warehouse_models(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return models.Models(raw, src.entry_types(), as_of, checkpoint_stage=shared_stage)
 
 
-def _written(df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's result as a table of its layer in a new store; return the stored rows."""
+def _written(df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
+             rejects: DataFrame | None = None) -> DataFrame:
+    """Write a job's result as a table of its layer in a new store; return the stored rows.
+    ``rejects`` go into the quarantine table of the layer."""
     from quire.plans.store import Store
     from quire.session import scratch_path
     store = Store(df.sparkSession, scratch_path(df.sparkSession, "warehouse"))
+    if rejects is not None:
+        store.write_table(rejects, layer, "quarantine")
     return store.write_table(df, layer, table, partition_by=partition_by).select(*df.columns)
 
 
@@ -47,9 +51,10 @@ def _written(df: DataFrame, layer: str, table: str, partition_by: list[str] | No
 
 def load_raw_works(spark, data_dir):
     """Landed work documents as raw rows: defaults, dates from parts, normalised authors,
-    reference DOIs and citing DOIs."""
+    reference DOIs and citing DOIs.  Rejected documents are set aside with a reason."""
     src = _source(spark, data_dir)
-    return _written(ingest.load_raw_works(src.work_records(), src.citation_links()), "raw", "raw_work")
+    works = src.work_records()
+    return _written(ingest.load_raw_works(works, src.citation_links()), "raw", "raw_work", rejects=ingest.quarantine(works))
 
 
 def quarantine_rejected_works(spark, data_dir):
@@ -111,8 +116,11 @@ def build_bridge_author_organization(spark, data_dir):
 
 
 def load_target_entry(spark, data_dir):
-    """Target entry rows: dated entries with type ids and year partitions."""
-    return _written(warehouse_models(spark, data_dir).target_entry_with_documents, "target", "entry", partition_by=["pub_year"])
+    """Target entry rows: dated entries with type ids and year partitions.  Entries without a
+    usable date are set aside with a reason."""
+    m = warehouse_models(spark, data_dir)
+    return _written(m.target_entry_with_documents, "target", "entry", partition_by=["pub_year"],
+                    rejects=models.target_entry_rejects(m.fact_entry))
 
 
 def load_target_entry_author(spark, data_dir):
@@ -529,6 +537,21 @@ def apply_patch(spark, data_dir):
     return rows
 
 
+def apply_patch_forced(spark, data_dir):
+    """Replays the change feed on the base version whatever its cells hold; rejected changes
+    and overwritten values are written next to the result."""
+    from quire.operators.patch import overwrite_patch
+    from quire.schemas import ENTRY_COMPARED_COLUMNS
+    from quire.session import scratch_path
+    base = entry_version(spark, data_dir, "base").drop("version", "updated_at")
+    rows, rejects, overwrites = overwrite_patch(
+        base, _source(spark, data_dir).entry_changes(), "entry_id", list(ENTRY_COMPARED_COLUMNS))
+    root = scratch_path(spark, "forced_patch")
+    rejects.write.parquet(f"{root}/rejects")
+    overwrites.write.parquet(f"{root}/overwrites")
+    return rows
+
+
 def patch_schema(spark, data_dir):
     """Column changes (add, drop, rename, retype, move) applied to the base version."""
     from quire.operators import compare as C
@@ -602,11 +625,11 @@ def diff_keyless(spark, data_dir):
 
 
 def diff_reordered_rows(spark, data_dir):
-    """Entries whose position changed between the two versions of the ordered list."""
-    from quire.operators import compare as C
+    """The fewest entries that moved between the two versions of the ordered list."""
+    from quire.operators.moves import moved_rows
     lines = _source(spark, data_dir).table("entry_listing")
     before, after = (lines.where(F.col("version") == v) for v in ("before", "after"))
-    return C.reordered_rows(before, after, "entry_id", ["position", "line_id"])
+    return moved_rows(before, after, "entry_id", ["position", "line_id"])
 
 
 # ---- analytics -----------------------------------------------------------------

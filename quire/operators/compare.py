@@ -623,7 +623,7 @@ def diff_nested_authors(works: DataFrame) -> DataFrame:
             .where(F.col("action").isNotNull()))
 
 
-# ---- keyless alignment and order changes ------------------------------------------
+# ---- keyless alignment ------------------------------------------
 
 def _with_row_ids(df: DataFrame, name: str) -> DataFrame:
     """Stable row ids: the ids are assigned once and the rows checkpointed."""
@@ -676,7 +676,8 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
         if left_b == 0 or left_a == 0:
             break
         key = F.struct(*subset).alias("_k")
-        bk = (b.select(key, "_bid").groupBy("_k")
+        there = sum((F.col(c).isNotNull().cast("int") for c in subset), F.lit(0)) >= min(3, len(subset))
+        bk = (b.where(there).select(key, "_bid").groupBy("_k")
               .agg(F.count(F.lit(1)).alias("nb"), F.min("_bid").alias("_bid")).where("nb = 1"))
         ak = (a.select(key, "_aid").groupBy("_k")
               .agg(F.count(F.lit(1)).alias("na"), F.min("_aid").alias("_aid")).where("na = 1"))
@@ -719,25 +720,3 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
                                  changed.alias("changed_columns"), "before", "after")
                    .where(F.size("changed_columns") > 0))
     return reduce(lambda x, y: x.unionByName(y), out)
-
-
-def reordered_rows(before: DataFrame, after: DataFrame, key: str,
-                   order: list[str]) -> DataFrame:
-    """Keys whose position changed between two ordered versions.
-
-    Only keys present exactly once on both sides are placed.  The shared keys are
-    numbered on each side in ``order``, so rows added or removed elsewhere move
-    nothing; a key is reported when its two numbers differ.
-    """
-    from quire.operators.joins import dense_ids
-    place = F.struct(*order, key).alias("_o")
-
-    def once(df: DataFrame) -> DataFrame:
-        return (df.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("n"), F.first(place).alias("_o")).where("n = 1").select(key, "_o"))
-
-    one_b, one_a = once(before), once(after)
-    pb = dense_ids(one_b.join(one_a.select(key), key, "left_semi"), "_o", 0, "before_position")
-    pa = dense_ids(one_a.join(one_b.select(key), key, "left_semi"), "_o", 0, "after_position")
-    return (pb.drop("_o").join(pa.drop("_o"), key).where("before_position <> after_position")
-            .select(key, "before_position", "after_position", F.lit("moved").alias("action")))

@@ -64,9 +64,12 @@ def _is_null(v) -> bool:
     return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
 
 
-def _replay_key(kval, rows: list[dict], changes: list[dict], columns, types):
-    """Replay one key's changes (already in (changed_at, change_id) order) on its rows."""
-    rejects = []
+def _replay_key(kval, rows: list[dict], changes: list[dict], columns, types, force: bool):
+    """Replay one key's changes (already in (changed_at, change_id) order) on its rows.
+
+    With ``force`` updates replace values that differ from the old one they name.
+    """
+    rejects, replaced = [], []
     inserts = [c for c in changes if c["act"] == "insert"]
     events = [c for c in changes if c["act"] != "insert"]
     if inserts:
@@ -89,7 +92,7 @@ def _replay_key(kval, rows: list[dict], changes: list[dict], columns, types):
             rows = [new]
         elif act == "update":
             col, old = c["column_name"], c["old_value"]
-            hits = [r for r in rows if _to_text(r[col], types[col]) == old]
+            hits = [r for r in rows if force or _to_text(r[col], types[col]) == old]
             if not rows:
                 rejects.append((int(c["change_id"]), "missing_key"))
             elif not hits:
@@ -101,18 +104,21 @@ def _replay_key(kval, rows: list[dict], changes: list[dict], columns, types):
                     rejects.append((int(c["change_id"]), "bad_value"))
                     continue
                 for r in hits:
+                    now = _to_text(r[col], types[col])
+                    if now != old:
+                        replaced.append((int(c["change_id"]), now))
                     r[col] = value
         else:
             if not rows:
                 rejects.append((int(c["change_id"]), "missing_key"))
             rows = []
-    return rows, rejects
+    return rows, rejects, replaced
 
 
 CHANGE_FIELDS = ["change_id", "act", "column_name", "old_value", "new_value", "changed_at"]
 
 
-def _replay_partition(key: str, columns: list[str], types: dict[str, DataType]):
+def _replay_partition(key: str, columns: list[str], types: dict[str, DataType], force: bool):
     """Replay every key of a partition.  Rows arrive sorted by key, current rows
     first, then changes in replay order; a key split across Arrow batches is
     carried over to the next batch."""
@@ -133,10 +139,10 @@ def _replay_partition(key: str, columns: list[str], types: dict[str, DataType]):
         rows = [{key: kval, **{c: (None if _is_null(g[c]) else g[c]) for c in columns}}
                 for g in group if g["_kind"] == 0]
         changes = [{f: g[f] for f in CHANGE_FIELDS} for g in group if g["_kind"] == 1]
-        rows, rejects = _replay_key(kval, rows, changes, columns, types)
+        rows, rejects, replaced = _replay_key(kval, rows, changes, columns, types, force)
         out = [dict(kind="row", change_id=None, reason=None, **r) for r in rows]
-        out += [dict(kind="reject", change_id=i, reason=why, **{key: kval},
-                     **{c: None for c in columns}) for i, why in rejects]
+        out += [dict(kind=kind, change_id=i, reason=why, **{key: kval}, **{c: None for c in columns})
+                for kind, found in (("reject", rejects), ("overwrite", replaced)) for i, why in found]
         for r in out:
             r[key] = kval
         return out
@@ -170,6 +176,21 @@ def _replay_partition(key: str, columns: list[str], types: dict[str, DataType]):
 def apply_patch(base: DataFrame, changes: DataFrame, key: str,
                 columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(patched rows, rejected changes with change_id and reason)."""
+    return _patched(base, changes, key, columns, False)[:2]
+
+
+def overwrite_patch(base: DataFrame, changes: DataFrame, key: str,
+                    columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(patched rows, rejected changes, overwrites with change_id and the text replaced).
+
+    Works on a table that has moved on: an update sets its column on every row of its key,
+    whatever stands there.  It is an overwrite where that differs from the old value it names.
+    """
+    return _patched(base, changes, key, columns, True)
+
+
+def _patched(base: DataFrame, changes: DataFrame, key: str, columns: list[str],
+             force: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     types = {f.name: f.dataType for f in base.schema.fields}
     base = base.select(key, *columns)
     act = F.lower(F.trim("action"))
@@ -204,9 +225,10 @@ def apply_patch(base: DataFrame, changes: DataFrame, key: str,
                          *[F.lit(None).cast(types[c]).alias(c) for c in columns])
     ordered = (current.unionByName(feed).repartition(key)
                .sortWithinPartitions(key, "_kind", "changed_at", "change_id"))
-    replayed = ordered.mapInPandas(_replay_partition(key, columns, types), out_schema)
+    replayed = ordered.mapInPandas(_replay_partition(key, columns, types, force), out_schema)
     replayed = replayed.checkpoint(eager=True)
     rows = untouched.unionByName(replayed.where(F.col("kind") == "row").select(key, *columns))
     rejects = early_rejects.unionByName(
         replayed.where(F.col("kind") == "reject").select("change_id", "reason"))
-    return rows, rejects
+    return rows, rejects, replayed.where(F.col("kind") == "overwrite").select(
+        "change_id", F.col("reason").alias("replaced"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.operators import compare as C
-from quire.operators.patch import apply_patch
+from quire.operators.patch import apply_patch, overwrite_patch
 from quire.schemas import ENTRY_COMPARED_COLUMNS
 from quire.sources.tables import TableSource
 
@@ -154,6 +154,20 @@ def test_patch_replays_true_changes(spark):
         (6, "old_value_mismatch"), (7, "null_key"), (8, "unknown_column"), (9, "missing_key")}
 
 
+def test_forced_patch_overwrites_and_lists_what_it_replaced(spark):
+    t = [dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 8)]
+    base = spark.createDataFrame([(1, "a", 1.5), (1, "b", None), (2, "c", 2.0), (3, "d", 3.0)], "entry_id bigint, title string, score double")
+    changes = spark.createDataFrame([  # a made-up feed against an older version
+        (1, 1, "update", "title", "a", "x", t[0]), (2, 1, "update", "score", "9.0", "4.0", t[1]), (3, 2, "update", "title", "old", None, t[2]),
+        (4, 2, "update", "title", None, "last", t[3]), (5, 4, "update", "title", "a", "b", t[4]), (6, 3, "delete", None, None, None, t[5]),
+        (7, 3, "update", "title", "d", "e", t[6])],
+        "change_id bigint, entry_id bigint, action string, column_name string, old_value string, new_value string, changed_at timestamp")
+    rows, rejects, overwrites = overwrite_patch(base, changes, "entry_id", ["title", "score"])
+    assert as_set(rows, "entry_id", "title", "score") == {(1, "x", 4.0), (2, "last", 2.0)} and rows.count() == 3
+    assert as_set(rejects, "change_id", "reason") == {(5, "missing_key"), (7, "missing_key")}
+    assert as_set(overwrites, "change_id", "replaced") == {(1, "b"), (2, "1.5"), (2, None), (3, "c")}
+
+
 def test_schema_diff_and_patch_schema(spark, tiny_dir):
     before = TableSource(spark, tiny_dir).entry_versions()
     after = C.patch_schema(before, [("add", "subtitle", "string"), ("drop", "issue"),
@@ -216,20 +230,6 @@ def test_keyless_alignment_links_changed_rows(spark):
     assert sum(1 for g in got if g[0] in ("---", "+++") and "same" in (g[2], g[3])) == 2
 
 
-def test_reordered_rows_report_every_changed_place(spark):
-    def listed(keys):
-        return spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "entry_id bigint, pos int")
-
-    def moved(after):
-        rows = C.reordered_rows(listed(range(1, 11)), listed(after), "entry_id", ["pos"])
-        return sorted(r.entry_id for r in rows.collect())
-
-    assert moved([1, 2, 4, 3, 5, 6, 7, 8, 9, 10]) == [3, 4]
-    assert moved([1, 2, 4, 5, 6, 7, 8, 9, 10, 3]) == list(range(3, 11))
-    assert moved([6, 7, 8, 9, 10, 1, 2, 3, 4, 5]) == list(range(1, 11))
-    assert moved([1, 2, 99, 3, 4, 6, 7, 8, 9, 10]) == []
-
-
 def test_keyless_rows_link_by_any_column(spark):
     columns = list("abcdefg")
     before = spark.createDataFrame([tuple(f"b{c}{i}" for c in columns[:5]) + (f"same{i}", "x") for i in range(4)], columns)
@@ -238,6 +238,14 @@ def test_keyless_rows_link_by_any_column(spark):
     assert [(r.action, r.link_columns) for r in rows] == [("->", ["f"])] * 4
 
 
+def test_nulls_link_no_rows(spark):
+    s = "doi string, title string, page string"
+    before = spark.createDataFrame([(None, "A", None), ("d2", "B", None)], s)
+    after = spark.createDataFrame([(None, "C", None), ("d2", "D", None)], s)
+    got = [(r.action, r.link_columns) for r in C.diff_keyless(before, after, ["doi", "title", "page"]).collect()]
+    assert sorted(got, key=str) == [("+++", None), ("---", None), ("->", ["doi"])]
+
+
 def test_keyless_rows_link_without_their_most_distinctive_value(spark):
     # made-up works; title, publisher and page repeat, and only together tell the rows apart
     rows = [(f"d{i}", f"t{i // 4}", f"p{i // 2 % 2}", i % 2) for i in range(8)]

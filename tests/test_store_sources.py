@@ -53,7 +53,8 @@ def test_delimited_round_trip_odd_cells(spark, scratch):
     # made-up cells exercising quoting: separators, quotes, line breaks, blanks
     rows = [(1, 'a,b;c\td', 'say "hi"', "line\nbreak", "", None, 1.5,
              dt.date(2020, 2, 29), dt.datetime(2025, 1, 1, 12, 0, 0, 123456, dt.timezone.utc)),
-            (2, " lead", "trail ", "\U0001F4A9", None, "", -0.1, None, None)]
+            (2, " lead", "trail ", "\U0001F4A9", None, "", -0.1, None, None),
+            (3, "\u0001", '"', '""', "\t", " ", 0.0, None, None)]
     schema = ("id bigint, a string, b string, c string, d string, e string, x double, "
               "day date, ts timestamp")
     df = spark.createDataFrame(rows, schema)
