@@ -151,13 +151,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
             blocks.append([])
             size = len(item.text or "")
         blocks[-1].append(tuple(item))
-    for i, block in enumerate(blocks):
+    for block in blocks[:-1]:
         patterns = Patterns(spark, _patterns(block, window))
-        if i:
-            now = stored(now, "scanned")
-        now = now.mapInPandas(lambda f, p=patterns: _scan(f, p), schema)
-    found = now.mapInPandas(_report, f"{schema}, n_words long, n_hit long, n_items long, items_sha256 string, "
-                                     "_from array<int>, _to array<int>")
+        now = stored(now.mapInPandas(lambda f, p=patterns: _scan(f, p), schema), "scanned")
+    patterns = Patterns(spark, _patterns(blocks[-1], window))
+    found = now.mapInPandas(lambda f: _report(_scan(f, patterns)),
+                            f"{schema}, n_words long, n_hit long, n_items long, items_sha256 string, "
+                            "_from array<int>, _to array<int>")
     return found.select(
         *[F.col("_row")[c].alias(c) for c in keep], "n_words", "n_hit", "n_items", "items_sha256",
         (F.col("n_hit") > 0).alias("contaminated"), F.col("_items").alias("items"),
