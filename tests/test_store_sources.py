@@ -95,8 +95,9 @@ def test_convert_and_pairs(spark, scratch):
     back = files.convert(spark, os.path.join(scratch, "in"), "tsv", os.path.join(scratch, "out"),
                          "ndjson", df.schema)
     assert same_rows(back, df)
-    assert files.table_pairs(["entry", "entry_type"], ["entry", "types"], ["entry_type:types"]) \
-        == [("entry", "entry"), ("entry_type", "types")]
+    assert files.table_pairs(["entry", "entry_type"], ["entry", "types"], ["entry_type:types", "entry"]) \
+        == [("entry_type", "types"), ("entry", "entry")]
+    assert files.table_pairs(["a", "b"], ["a", "c"], ["b", "a:c"]) == [("b", None), ("a", "c")]
     assert files.table_pairs(["a"], ["b"]) == [("a", None), (None, "b")]
 
 
