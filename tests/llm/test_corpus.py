@@ -3,10 +3,12 @@
 All texts, pages and labels here are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,14 +209,47 @@ def test_quality_follows_the_labels(spark):
 
 def test_text_probability_counts_words_of_training(docs):
     found = context_mixing.score_texts(docs.withColumn("held_out", F.col("doc_id").isin(4, 28))).collect()
-    learn = [w for r in docs.collect() if r.doc_id not in (4, 28) for w in context_mixing.tokens(r.text)]
-    assert len(found) == docs.count() and {r.train_tokens for r in found} == {len(learn)}
-    for r in found:
-        assert r.base_score - 0.31 <= r.score < 0
+    rows = [(r.doc_id, context_mixing.tokens(r.text)) for r in docs.collect()]
+    times = Counter(w for i, words in rows if i not in (4, 28) for w in words)
+    size = sum(times.values())
+
+    def base(words):
+        return sum(math.log10((times[w] + 1) / (size + len(times) + 1)) for w in words)
+    assert {r.train_tokens for r in found} == {size} and all(r.score < 0 for r in found)
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == sorted(
+        (i or 0, len(words), sum(times[w] > 0 for w in words), round(base(words), 6)) for i, words in rows)
     empty = next(r for r in found if r.doc_id == 25)
     assert (empty.n_tokens, empty.n_known) == (1, 1)
 
 
+def test_text_probability_depends_on_order_and_spelling(spark):
+    # made-up sentences with a fixed order of words
+    who, does, what = ("the cat", "the dog", "a bird", "my friend"), ("sees", "likes", "follows"), ("red apples", "old houses", "green fields")
+    lines = [f"{a} {b} {c}" for a in who for b in does for c in what]
+    rng = random.Random(3)
+    rows = [(i, " and ".join(rng.choices(lines, k=12)), False) for i in range(300)]
+    ordered = " and ".join(rng.choices(lines, k=40))
+    shuffled = ordered.split()
+    rng.shuffle(shuffled)
+    rows += [(1000, ordered, True), (1001, " ".join(shuffled), True), (1002, "housed", True), (1003, "zqxjkv", True),
+             (1004, "x" * 100_000, True), (1005, None, True)]
+    score = {r.doc_id: r for r in context_mixing.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert score[1000].score > 0.7 * score[1001].score and score[1000].base_score == pytest.approx(score[1001].base_score)
+    assert score[1000].score > score[1000].base_score
+    assert score[1002].score > score[1003].score and score[1002].base_score == score[1003].base_score
+    assert all(math.isfinite(r.score) and r.score < 0 for r in score.values())
+
+
+def test_mixed_bits_are_a_probability():
+    """The chances of all codes after one context add up to one."""
+    rng = np.random.default_rng(5)
+    mixer = context_mixing.BitMixer.untrained(8, rng.integers(0, 9, (3, 1 << 14, 2)).astype(np.float32))
+    contexts = np.repeat(rng.integers(0, 2**63, (3, 1), np.uint64), 256, axis=1)
+    mixer.learn(rng.integers(0, 256, 5000), np.resize(contexts, (3, 5000)))
+    assert (10 ** mixer.log10(np.arange(256), contexts, np.arange(256))).sum() == pytest.approx(1)
+
+
 def test_main_text_of_a_host_comes_from_its_common_container(spark):
     def page(body, extra=""):
         return (f"<html><head><title>t</title><script>var a='<p>x</p>'</script></head><body><nav><a href=/>Home</a></nav>"
