@@ -23,10 +23,10 @@ def bound_batches(spark: SparkSession) -> None:
             spark.conf.set(setting, ours)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it as read back."""
     spark = df.sparkSession
     bound_batches(spark)
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
