@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quire.operators import compare as C
 from quire.operators import search
 from quire.operators.joins import dense_ids
-from quire.plans import ingest
+from quire.plans import ingest, models
 from quire.plans import store as S
 from quire import schemas
 
@@ -76,3 +76,15 @@ def test_hot_cited_doi_and_newest_delivery(spark):
         F.lit(0).alias("_bucket"))
     newest = S.newest_per_key(rows).collect()
     assert len(newest) == 1 and newest[0].source_id == max(i for i in range(3000) if i % 7 == 6)
+
+
+def test_documents_are_not_broadcast(spark):
+    # made-up works
+    raw = spark.range(20).select("id", *[
+        F.lit(None).cast(schemas.RAW_AUTHORS if c == "authors" else "string").alias(c)
+        for c in ingest.RAW_COLUMNS if c not in ("id", "title", "raw_data")],
+        F.lit("A title").alias("title"), F.concat(F.lit("document "), "id").alias("raw_data"))
+    m = models.Models(raw, spark.createDataFrame([], schemas.ENTRY_TYPE), "2025-07-06 00:00:00", checkpoint_stage=False)
+    facts = m.fact_entry_with_documents
+    assert {(r.source_id, r.raw_data) for r in facts.collect()} == {(i, f"document {i}") for i in range(20)}
+    assert "Broadcast" not in plan_of(facts)
