@@ -2,8 +2,8 @@
 
 * ``load_works_stream``: landed work files -> raw rows (rejects to quarantine)
   -> staging -> keyed newest-wins merge into the current-works table.
-* ``dedup_works_stream``: first arrival per work key, late rows dropped by an
-  event-time watermark on fetched_at.
+* ``dedup_works_stream``: first arrival per work key, rows dropped whose fetched_at is
+  too far behind that of earlier micro-batches.
 * ``citation_pairs_stream``: per (cited, citing) pair, rows and fetch-time
   range kept in the state store; per-DOI counts are read from the pair table.
 
@@ -14,24 +14,14 @@ changes nothing.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    LongType, StringType, StructField, StructType, TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from quire import schemas
 from quire.plans import ingest, models
 from quire.plans import store as S
 
-# The stateful function runs in Python workers; ship this module with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _landed(spark: SparkSession, landing_dir: str, schema: StructType,
             files_per_trigger: int) -> DataFrame:
@@ -75,49 +65,46 @@ def load_works_stream(spark: SparkSession, landing_dir: str, citation_links: Dat
 
 # ---- works: first arrival per key, late rows dropped -------------------------------
 
-DEDUP_OUT = StructType([
-    StructField("record_id", LongType()), StructField("doi_key", StringType()),
-    StructField("batch_id", LongType()), StructField("fetched_at", TimestampType()),
-])
-DEDUP_STATE = StructType([StructField("seen", LongType())])
-
-
-def _first_arrival(key, frames, state):
-    """Per work key: drop rows older than the watermark, keep the first arrival
-    (by fetched_at, record_id) if the key was never kept before."""
-    watermark = state.getCurrentWatermarkMs()
-    rows = pd.concat(list(frames), ignore_index=True)
-    ts_us = rows["fetched_at"].map(lambda t: pd.Timestamp(t).value // 1000)
-    rows = rows[ts_us >= watermark * 1000] if watermark > 0 else rows
-    rows = rows.sort_values(["batch_id", "fetched_at", "record_id"])
-    if rows.empty:
-        yield rows[["record_id", "doi_key", "batch_id", "fetched_at"]]
-        return
-    if key[0] is None:
-        yield rows[["record_id", "doi_key", "batch_id", "fetched_at"]]
-        return
-    if state.exists:
-        yield rows.iloc[0:0][["record_id", "doi_key", "batch_id", "fetched_at"]]
-        return
-    state.update((1,))
-    yield rows.iloc[0:1][["record_id", "doi_key", "batch_id", "fetched_at"]]
+KEPT_SCHEMA = "record_id bigint, doi_key string, batch_id int, fetched_at timestamp"
+KEPT_COLUMNS = [field.split()[0] for field in KEPT_SCHEMA.split(", ")]
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Per work key the first row by landing order; rows without a key are all kept."""
+    order = F.struct(*[x for c in ("batch_id", "fetched_at", "record_id") for x in (F.isnull(c), F.col(c))])
+    first = (rows.where("doi_key is not null").groupBy("doi_key")
+             .agg(F.min_by(F.struct(*KEPT_COLUMNS), order).alias("r")).select("r.*"))
+    return first.unionByName(rows.where("doi_key is null").select(*KEPT_COLUMNS))
 
 
 def dedup_works_stream(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                        delay: str = "14 days", files_per_trigger: int = 1) -> DataFrame:
     """First arrival per work key over the landing stream; rows more than
-    ``delay`` older than the latest fetched_at of earlier micro-batches are late."""
+    ``delay`` older than the latest fetched_at of earlier micro-batches are late.
+
+    Under ``out_path`` each micro-batch adds the rows it keeps (``kept``), whose keys are
+    those seen so far, and its latest fetched_at (``latest``).
+    """
     works = _landed(spark, landing_dir, schemas.WORK_RECORD, files_per_trigger)
-    keyed = (works.select("record_id", F.trim(F.lower("doi")).alias("doi_key"),
-                          F.col("batch_id").cast("long").alias("batch_id"), "fetched_at")
-             # works without a DOI are a group each, however many there are
-             .withColumn("alone", F.when(F.col("doi_key").isNull(), F.col("record_id")))
-             .withWatermark("fetched_at", delay))
-    kept = keyed.groupBy("doi_key", "alone").applyInPandasWithState(
-        _first_arrival, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    _run(kept.writeStream.format("parquet").option("path", out_path), checkpoint)
-    return spark.read.schema(DEDUP_OUT).parquet(out_path).select(
-        "record_id", "doi_key", F.col("batch_id").cast("int").alias("batch_id"), "fetched_at")
+    keyed = works.select("record_id", F.trim(F.lower("doi")).alias("doi_key"), "batch_id", "fetched_at")
+
+    def stored(table: str, schema: str, before: int | None = None) -> DataFrame:
+        if before == 0:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(f"{schema}, micro_batch bigint").parquet(f"{out_path}/{table}")
+        return (rows if before is None else rows.where(F.col("micro_batch") < before)).drop("micro_batch")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        limit = stored("latest", "fetched_at timestamp", batch_id).agg(
+            (F.max("fetched_at") - F.expr(f"INTERVAL {delay}")).alias("limit"))
+        on_time = batch.crossJoin(F.broadcast(limit)).where("limit is null or fetched_at >= limit")
+        new = first_arrivals(on_time).join(stored("kept", KEPT_SCHEMA, batch_id).select("doi_key"), "doi_key", "left_anti")
+        new.select(*KEPT_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/kept/micro_batch={batch_id}")
+        batch.agg(F.max("fetched_at").alias("fetched_at")).write.mode("overwrite").parquet(
+            f"{out_path}/latest/micro_batch={batch_id}")
+
+    _run(keyed.writeStream.foreachBatch(each), checkpoint)
+    return stored("kept", KEPT_SCHEMA)
 
 
 # ---- citation index: per-DOI counts --------------------------------------------------

@@ -1,16 +1,19 @@
 """Loads that stop, repeat or bring news of works that are there already.  All rows are made up for the tests."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire.plans import ingest, store as S
 from quire.plans.search_index import SearchIndex
 from quire.plans.segments import FANOUT, SegmentedTables
 from quire.sources import responses
 from quire.sources.tables import TableSource
+from quire.streaming import loads
 
 STAGED = ("id bigint, doi string, title string, abstract string, fetched_at timestamp, "
           "authors array<struct<name: string>>")
@@ -99,3 +102,17 @@ def test_history_joins_equal_states_and_places_late_deliveries(spark):
     times = [r.valid_from for r in found]
     assert [(r.state_no, r.source_id, r.title) for r in found] == [(1, 2, "y"), (2, 4, "x"), (3, 3, "y"), (4, 5, None)]
     assert [r.valid_to for r in found] == [*times[1:], None] and found[0].asDict().keys() >= set(TRACKED)
+
+
+def test_first_arrivals_are_found_without_a_call_for_each_key(spark, scratch):
+    # made-up deliveries of two landings; the second repeats a work and has a late one
+    works = [[(1, "10.1/A ", 1, day(20)), (2, "10.1/a", 1, day(19)), (3, None, 1, day(20)), (4, None, 1, day(20))],
+             [(5, " 10.1/A", 2, day(21)), (6, "10.1/b", 2, day(5)), (7, "10.1/c", 2, day(6)), (8, None, 2, day(21))]]
+    empty = spark.createDataFrame([], schemas.WORK_RECORD)
+    landing, kept, checkpoint = (f"{scratch}/{x}" for x in ("landing", "kept", "checkpoint"))
+    for rows in works:  # the second run resumes where the first one stopped
+        landed = spark.createDataFrame(rows, "record_id bigint, doi string, batch_id int, fetched_at timestamp")
+        empty.unionByName(landed, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(landing)
+        got = loads.dedup_works_stream(spark, landing, kept, checkpoint)
+    assert sorted(r.record_id for r in got.collect()) == [2, 3, 4, 7, 8]
+    assert not glob.glob(f"{checkpoint}/state/*")  # no state that calls Python once a key
