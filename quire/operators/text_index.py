@@ -56,11 +56,15 @@ def searchable_texts(entries: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def trigram_table(texts: DataFrame) -> DataFrame:
-    """Distinct (kind, id, trigram) of the lower-cased texts."""
-    text = F.lower("text")
-    runs = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, F.lit(3)))
-    return (texts.where(F.length(text) >= 3)
-            .select("kind", "id", F.explode(F.array_distinct(runs)).alias("trigram")).distinct())
+    """Distinct (kind, id, trigram) of the lower-cased texts.
+
+    The texts of an id are brought together, not their trigrams, which are many times as many.
+    """
+    def runs(text):
+        return F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, F.lit(3)))
+    return (texts.select("kind", "id", F.lower("text").alias("text")).where(F.length("text") >= 3)
+            .groupBy("kind", "id").agg(F.collect_set("text").alias("texts"))
+            .select("kind", "id", F.explode(F.array_distinct(F.flatten(F.transform("texts", runs)))).alias("trigram")))
 
 
 def pattern_trigrams(pattern: str) -> list[str]:
