@@ -44,20 +44,16 @@ def load_works_stream(spark: SparkSession, landing_dir: str, citation_links: Dat
                       files_per_trigger: int = 1) -> DataFrame:
     """Process every landed work file, then stop; returns the current-works table."""
     works = _landed(spark, landing_dir, schemas.WORK_RECORD, files_per_trigger)
-    # the citation index is a static lookup: its per-DOI lists are built once
-    citing = ingest.citing_dois(citation_links).checkpoint(eager=True)
+    citing = ingest.citing_dois(citation_links)
 
+    # the batch is not cached: each table reads only the columns it needs
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects = ingest.quarantine(batch)
-            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
-            raw = ingest.load_raw_works(batch, citing=citing)
-            staged = models.stage_works(raw).join(
-                batch.select(F.col("record_id").alias("id"), "batch_id", "fetched_at"), "id")
-            S.merge_batch(spark, table_path, S.upsert_rows(staged))
-        finally:
-            batch.unpersist()
+        rejects = ingest.quarantine(batch)
+        rejects.write.mode("overwrite").parquet(f"{quarantine_path}/micro_batch={batch_id}")
+        raw = ingest.load_raw_works(batch, citing=citing)
+        staged = models.stage_works(raw).join(
+            batch.select(F.col("record_id").alias("id"), "batch_id", "fetched_at"), "id")
+        S.merge_batch(spark, table_path, S.upsert_rows(staged))
 
     _run(works.writeStream.foreachBatch(each), checkpoint)
     return S.read_upserted(spark, table_path)
