@@ -116,3 +116,20 @@ def test_first_arrivals_are_found_without_a_call_for_each_key(spark, scratch):
         got = loads.dedup_works_stream(spark, landing, kept, checkpoint)
     assert sorted(r.record_id for r in got.collect()) == [2, 3, 4, 7, 8]
     assert not glob.glob(f"{checkpoint}/state/*")  # no state that calls Python once a key
+
+
+def test_a_year_and_bucket_of_entries_is_stored_together(spark, scratch):
+    # made-up works of one year
+    raw = spark.range(400).select("id", *[
+        F.lit(None).cast(schemas.RAW_AUTHORS if c == "authors" else "string").alias(c)
+        for c in ingest.RAW_COLUMNS if c not in ("id", "title", "issued")],
+        F.lit("A title").alias("title"), F.lit("2001-02-03").alias("issued"))
+    store = S.Store(spark, scratch, "together")
+    store.write_raw(raw)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        built = S.StoredModels(store, spark.createDataFrame([], schemas.ENTRY_TYPE), "2025-07-06 00:00:00")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert built.counts["load_target_entry"] == 400
+    assert len(glob.glob(f"{scratch}/target/entry/pub_year=2001/*.parquet")) <= S.ENTRY_AUTHOR_BUCKETS
