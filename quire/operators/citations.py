@@ -20,8 +20,9 @@ def citation_weights(edges: DataFrame) -> DataFrame:
     Every DOI starts with the same amount.  In each pass what arrived last is handed on to
     the cited DOIs in equal parts, less 15%, until next to nothing moves; a DOI's weight is
     its share of all that ever arrived.  DOIs that cite nothing would hand their weight on
-    to all DOIs alike, which changes no share.  A pass touches only DOIs that received
-    something in the one before, so it gets smaller along the chains of citations.
+    to all DOIs alike, which changes no share.  The passes follow only citations between
+    DOIs that both cite and are cited: a DOI that nobody cites hands on its start alone, and
+    one that cites nothing gets its amount once, when all others are known.
 
     Each remaining pass moves at most 85% of the one before, so the stop bounds the
     relative error of every weight by ``TOLERANCE`` * 0.85 / 0.15.
@@ -30,20 +31,23 @@ def citation_weights(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("citing_doi") != F.col("cited_doi")).select("citing_doi", "cited_doi")
     cites = edges.groupBy("citing_doi").agg((F.lit(FOLLOWED) / F.count(F.lit(1))).alias("part"))
     paths = edges.join(cites, "citing_doi").checkpoint()
-    start = paths.select(F.explode(F.array("citing_doi", "cited_doi")).alias("doi")).distinct().select(
-        "doi", F.lit(1.0).alias("amount"))
-    arrived, moving = [start.checkpoint()], True
-    while moving:
-        moved = (paths.join(arrived[-1], F.col("citing_doi") == F.col("doi"))
+    onward = paths.join(paths.select(F.col("citing_doi").alias("cited_doi")).distinct(), "cited_doi", "left_semi")
+    moved = onward.groupBy(F.col("cited_doi").alias("doi")).agg(F.sum("part").alias("amount")).checkpoint()
+    inner = onward.join(moved.select(F.col("doi").alias("citing_doi")), "citing_doi", "left_semi").checkpoint()
+    arrived = [moved]
+    while (moved.agg(F.sum("amount")).head()[0] or 0) > TOLERANCE:
+        moved = (inner.join(moved, F.col("citing_doi") == F.col("doi"))
                  .groupBy("cited_doi").agg(F.sum(F.col("part") * F.col("amount")).alias("amount"))
                  .select(F.col("cited_doi").alias("doi"), "amount").checkpoint())
         arrived.append(moved)
-        moving = (moved.agg(F.sum("amount")).head()[0] or 0) > TOLERANCE
-    total = reduce(DataFrame.unionAll, arrived).groupBy("doi").agg(F.sum("amount").alias("amount")).checkpoint()
+    reached = reduce(DataFrame.unionAll, arrived).groupBy(F.col("doi").alias("citing_doi")).agg(F.sum("amount").alias("more"))
+    received = paths.join(reached, "citing_doi", "left").groupBy(F.col("cited_doi").alias("doi")).agg(
+        F.sum(F.col("part") * (1 + F.coalesce("more", F.lit(0.0)))).alias("amount"), F.count(F.lit(1)).alias("n_citing"))
+    every = paths.select(F.explode(F.array("citing_doi", "cited_doi")).alias("doi")).distinct()
+    total = every.join(received, "doi", "left").select(
+        "doi", F.coalesce("n_citing", F.lit(0)).alias("n_citing"), (1 + F.coalesce("amount", F.lit(0.0))).alias("amount")).checkpoint()
     everything = total.agg(F.sum("amount")).head()[0] or 1.0
-    citing = paths.groupBy(F.col("cited_doi").alias("doi")).agg(F.count(F.lit(1)).alias("n_citing"))
-    return total.join(citing, "doi", "left").select(
-        "doi", F.coalesce("n_citing", F.lit(0)).alias("n_citing"), (F.col("amount") / everything).alias("weight"))
+    return total.select("doi", "n_citing", (F.col("amount") / everything).alias("weight"))
 
 
 def citation_rank(entries: DataFrame, edges: DataFrame) -> DataFrame:
