@@ -13,8 +13,7 @@ predicted bit by bit in the same way, after up to five bytes before them.
 All counts cover all training texts.  Word counts are a Spark table, which grows with the
 corpus; each word is spelt once, however many texts have it.  The bit counters are hashed
 into tables sized by the number of words, up to ``MOST_SLOTS``.  Weights and corrections are
-learned online by every task from its part of each ``SHARE``-th training text or word, and
-averaged.
+learned online by every task from its part of all training texts or words, and averaged.
 """
 
 from __future__ import annotations
@@ -39,7 +38,6 @@ CLASSES = (1 << CODE_BITS) - 1  # classes of the words seen more than once
 MOST_SLOTS = 1 << 20            # counters of each predictor, at most
 BLOCKS = 16                     # rows in which a task hands over its counters
 CHUNK = 12 << 20                # characters whose words are looked up together
-SHARE = 16                      # every so many-th training text and word tunes the mixers
 BATCH = 1 << 15                 # codes scored together, few enough for a processor's cache
 STEPS = 33                      # points of the correction along the logistic scale
 
@@ -209,7 +207,7 @@ def _summed(rows: DataFrame, work) -> dict[int, np.ndarray]:
 def fit_mixer(rows: DataFrame, width: int, predictors: int, size: int) -> BitMixer:
     """A mixer for the words (column ``word``) or texts (``codes``) of ``rows``.
 
-    ``size`` is about the number of different contexts; rows with ``tune`` set teach the
+    ``size`` is about the number of different contexts.  All rows teach the counts, the
     weights and the correction.
     """
     slots = min(MOST_SLOTS, 1 << max(14, int(size).bit_length()))
@@ -241,7 +239,7 @@ def fit_mixer(rows: DataFrame, width: int, predictors: int, size: int) -> BitMix
             yield _sparse(0, np.concatenate([[n], n * own.weights.ravel(), n * own.correction.ravel()]))
 
     start_weights, start_correction = start.weights, start.correction
-    learned = _summed(rows.where("tune"), learn).get(0)
+    learned = _summed(rows, learn).get(0)
     shared.destroy()
     if learned is None:
         return start
@@ -315,7 +313,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     seen = words.where("times > 0")
     size, kinds = seen.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).head()
     speller = docs.sparkSession.sparkContext.broadcast(fit_mixer(
-        seen.select("word", (F.pmod(F.xxhash64("word"), F.lit(SHARE)) == 0).alias("tune")), 8, len(ORDERS), 4 * kinds))
+        seen.select("word"), 8, len(ORDERS), 4 * kinds))
 
     def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -338,9 +336,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         lambda t, k: _encode(t, k, classes, again, size, kinds),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, inner double, bytes long, codes binary"),
         "coded-texts", "zstd")
-    tune = F.pmod(F.xxhash64("doc_id"), F.lit(SHARE)) == 0
     reader = docs.sparkSession.sparkContext.broadcast(fit_mixer(
-        coded.where("not held_out").select("codes", F.coalesce(tune, F.lit(False)).alias("tune")), CODE_BITS, 4, size))
+        coded.where("not held_out").select("codes"), CODE_BITS, 4, size))
 
     def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

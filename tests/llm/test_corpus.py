@@ -301,3 +301,11 @@ def test_operators_take_empty_tables(spark, docs):
     assert language.learn_languages(none).predict(["a"])["lang_pred"].tolist() == ["und"]
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_vectors(vectors, vectors).count() == 0
+
+
+def test_every_training_word_tunes_the_mixer(spark):
+    # made-up words
+    words = spark.createDataFrame([(bytearray(f"word{i % 90}", "ascii"),) for i in range(300)], "word binary")
+    mixer = context_mixing.fit_mixer(words, 8, len(context_mixing.ORDERS), 300)
+    start = context_mixing.BitMixer.untrained(8, mixer.counts)
+    assert abs(mixer.weights - start.weights).max() > 0.01
