@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 from pyspark.sql.window import Window
 
 from quire.functions.cells import cell_text
@@ -644,6 +645,58 @@ def keyless_passes(candidates: list[str]) -> list[list[str]]:
     return [list(p) for p in dict.fromkeys(map(tuple, passes)) if p]
 
 
+def _pass_keys(rows: DataFrame, passes: dict[int, list[str]]) -> DataFrame:
+    """One row per row and pass: the pass number and a 128-bit hash of the values that the pass
+    compares.  Values with too many nulls to tell rows apart have none."""
+    def value(c):
+        nested = isinstance(rows.schema[c].dataType, (ArrayType, StructType))
+        return F.to_json(F.struct(c)) if nested else F.col(c)
+
+    def key(no, subset):
+        there = sum((F.col(c).isNotNull().cast("int") for c in subset), F.lit(0)) >= min(3, len(subset))
+        # the hash functions pass over nulls, so the places of nulls are hashed as well
+        cells = [F.concat(*[F.col(c).isNull().cast("string") for c in subset]), *map(value, subset)]
+        return F.when(there, F.struct(F.lit(no).alias("pass_no"), F.xxhash64(*cells).alias("_k1"),
+                                      F.xxhash64(F.lit(1), *cells).alias("_k2")))
+
+    keys = F.array(*[key(no, subset) for no, subset in passes.items()])
+    return rows.select("_old", "_id", F.explode(keys).alias("_k")).where("_k IS NOT NULL").select("_old", "_id", "_k.*")
+
+
+def _unique_on_both(keys: DataFrame) -> DataFrame:
+    """Pairs of rows whose values in a pass occur once on each side."""
+    old = F.col("_old")
+    return (keys.groupBy("pass_no", "_k1", "_k2")
+            .agg(F.count_if(old).alias("nb"), F.count_if(~old).alias("na"),
+                 F.min(F.when(old, F.col("_id"))).alias("_bid"), F.min(F.when(~old, F.col("_id"))).alias("_aid"))
+            .where("nb = 1 AND na = 1").drop("nb", "na"))
+
+
+def _link_passes(keys: DataFrame, n_passes: int) -> DataFrame:
+    """Pairs that successive passes link, where every pass leaves out the rows linked before it.
+
+    All passes are tried at once, first on all rows, then without the rows that an earlier
+    pass linked in the last trial, until nothing changes.  The n-th trial is right for the
+    first n passes at least, so the pairs are those of one pass after the other.
+    """
+    links = None
+    for _ in range(n_passes):
+        left = keys
+        if links is not None:
+            taken = links.select(F.explode(F.array(
+                F.struct(F.lit(True).alias("_old"), F.col("_bid").alias("_id"), "pass_no"),
+                F.struct(F.lit(False).alias("_old"), F.col("_aid").alias("_id"), "pass_no"))).alias("r"))
+            taken = taken.groupBy("r._old", "r._id").agg(F.min("r.pass_no").alias("_taken"))
+            left = keys.join(taken, ["_old", "_id"], "left").where("_taken IS NULL OR _taken >= pass_no")
+        found = _unique_on_both(left).select("pass_no", "_bid", "_aid").checkpoint(eager=True)
+        if links is not None:
+            both = links.withColumn("n", F.lit(1)).union(found.withColumn("n", F.lit(-1)))
+            if both.groupBy("pass_no", "_bid", "_aid").agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+                break
+        links = found
+    return links
+
+
 def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
                  rules: CellRules | None = None) -> DataFrame:
     """Align two versions without a key and diff the linked rows.
@@ -651,8 +704,8 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
     Columns are ordered by distinct values on the poorer side.  Each pass links rows whose values in one subset
     of them occur exactly once on each side among rows not yet linked; values of one or
     two columns must occur once among all rows, as the last rows left over often share
-    a common value by chance.  Linked rows leave the pool, which is checkpointed after every pass.  Passes stop
-    when either pool is empty.  Linked rows that differ give '->' with their
+    a common value by chance.  Passes with about as many columns run together, and the rows
+    they link leave the pool.  Linked rows that differ give '->' with their
     changed columns; rows never linked give '---' or '+++'.  Unchanged linked
     rows give no row.
     """
@@ -666,51 +719,44 @@ def diff_keyless(before: DataFrame, after: DataFrame, columns: list[str],
     candidates = sorted(columns, key=lambda c: (-distinct[c], order[c]))
     b0 = _with_row_ids(before.select(*columns), "_bid")
     a0 = _with_row_ids(after.select(*columns), "_aid")
-    b, a = b0.select("_bid", *candidates), a0.select("_aid", *candidates)
-    links = []
-    left_b, left_a = b0.count(), a0.count()
     # a column with one value tells no rows apart, so it links only by itself
     telling = [c for c in candidates if distinct[c] > 1]
-    passes = keyless_passes(telling) + [[c] for c in candidates if c not in telling]
-    for no, subset in enumerate(passes, start=1):
-        if left_b == 0 or left_a == 0:
-            break
-        key = F.struct(*subset).alias("_k")
-        there = sum((F.col(c).isNotNull().cast("int") for c in subset), F.lit(0)) >= min(3, len(subset))
-        bk = (b.where(there).select(key, "_bid").groupBy("_k")
-              .agg(F.count(F.lit(1)).alias("nb"), F.min("_bid").alias("_bid")).where("nb = 1"))
-        ak = (a.select(key, "_aid").groupBy("_k")
-              .agg(F.count(F.lit(1)).alias("na"), F.min("_aid").alias("_aid")).where("na = 1"))
-        linked = bk.join(ak, "_k").select(
-            "_k", "_bid", "_aid", F.lit(no).alias("pass_no"),
-            F.array(*[F.lit(c) for c in subset]).alias("link_columns"))
-        n = linked.count()
-        if n and len(subset) <= 2:
-            for rows in (b0, a0):
-                once = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n = 1")
-                linked = linked.join(once, "_k", "left_semi")
-            n = linked.count()
-        if n == 0:
-            continue
-        linked = linked.drop("_k").checkpoint(eager=True)
-        left_b, left_a = left_b - n, left_a - n
+    passes = dict(enumerate(keyless_passes(telling) + [[c] for c in candidates if c not in telling], start=1))
+    everything = (b0.select(F.lit(True).alias("_old"), F.col("_bid").alias("_id"), *candidates)
+                  .union(a0.select(F.lit(False), "_aid", *candidates)))
+    pool, links = everything, []
+
+    def together(no):
+        return "few" if len(passes[no]) <= 2 else min(len(telling) - len(passes[no]), 2)
+
+    for size, numbers in groupby(passes, together):
+        group = {no: passes[no] for no in numbers}
+        keys = _pass_keys(pool, group)
+        if size == "few":
+            once = _unique_on_both(_pass_keys(everything, group)).select("pass_no", "_k1", "_k2")
+            keys = keys.join(once, ["pass_no", "_k1", "_k2"], "left_semi")
+        linked = _link_passes(keys.checkpoint(eager=True) if len(group) > 1 else keys, len(group))
         links.append(linked)
-        b = b.join(linked.select("_bid"), "_bid", "left_anti").checkpoint(eager=True)
-        a = a.join(linked.select("_aid"), "_aid", "left_anti").checkpoint(eager=True)
+        taken = linked.select(F.lit(True).alias("_old"), F.col("_bid").alias("_id")).union(linked.select(F.lit(False), "_aid"))
+        pool = pool.join(taken, ["_old", "_id"], "left_anti").checkpoint(eager=True)
+        if pool.select("_old").distinct().count() < 2:
+            break
+    b, a = (pool.where(F.col("_old") == old).select(F.col("_id").alias(i)) for old, i in ((True, "_bid"), (False, "_aid")))
     row = F.struct(*columns)
     no_link = F.lit(None).cast("array<string>")
-    out = [b.select("_bid").join(b0, "_bid").select(
+    out = [b.join(b0, "_bid").select(
                F.lit(None).cast("int").alias("pass_no"), no_link.alias("link_columns"),
                F.lit(DELETE).alias("action"), _no_names().alias("changed_columns"),
                row.alias("before"), F.lit(None).cast(b0.select(row).schema[0].dataType)
                .alias("after")),
-           a.select("_aid").join(a0, "_aid").select(
+           a.join(a0, "_aid").select(
                F.lit(None).cast("int").alias("pass_no"), no_link.alias("link_columns"),
                F.lit(INSERT).alias("action"), _no_names().alias("changed_columns"),
                F.lit(None).cast(a0.select(row).schema[0].dataType).alias("before"),
                row.alias("after"))]
     if links:
-        pairs = reduce(lambda x, y: x.unionByName(y), links)
+        names = F.create_map(*[x for no, p in passes.items() for x in (F.lit(no), F.array(*map(F.lit, p)))])
+        pairs = reduce(lambda x, y: x.unionByName(y), links).withColumn("link_columns", names[F.col("pass_no")])
         joined = (pairs.join(b0.select("_bid", row.alias("before")), "_bid")
                   .join(a0.select("_aid", row.alias("after")), "_aid"))
         flags = [F.when(~rules.equal(F.col("before")[c], F.col("after")[c], t[c]), F.lit(c))

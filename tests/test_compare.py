@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -259,6 +261,42 @@ def test_keyless_rows_link_without_their_most_distinctive_value(spark):
     assert sorted(got, key=str) == [("+++", [], None, "new"), ("---", [], "old", None), ("->", ["doi"], "d5", "x5")]
 
 
+def linked_one_pass_after_the_other(before, after, columns):
+    """Changed rows that the passes of a keyless diff link, by plain loops; rows are numbered in their first cell."""
+    def distinct(c):
+        return min(len({r[c] for r in rows if r[c] is not None}) for rows in (before, after))
+
+    order = sorted(range(1, len(columns) + 1), key=lambda c: (-distinct(c), c))
+    pools, links = [list(before), list(after)], set()
+    for subset in C.keyless_passes(order):
+        keys = [Counter(tuple(r[c] for c in subset) for r in rows)
+                for rows in (pools if len(subset) > 2 else (before, after))]
+        found = [{k: r for r in pool for k in [tuple(r[c] for c in subset)]
+                  if n[k] == 1 and sum(v is not None for v in k) >= min(3, len(k))} for pool, n in zip(pools, keys)]
+        pairs = [(found[0][k], found[1][k]) for k in found[0].keys() & found[1].keys()]
+        links |= {(b[1:], a[1:], tuple(columns[c - 1] for c in subset)) for b, a in pairs if b[1:] != a[1:]}
+        pools = [[r for r in pool if r not in gone] for pool, gone in zip(pools, map(set, zip(*pairs) if pairs else ((), ())))]
+    return links
+
+
+def test_keyless_passes_run_together_link_as_one_after_the_other(spark):
+    # made-up rows with so few values that many are told apart only once others are linked
+    columns, draw = list("abcdef"), random.Random(5)
+    before = [(i, *[draw.choice([None, "x", "y", "z", "w"][:3 + c % 3]) for c in range(6)]) for i in range(150)]
+    after = [(i, *[v if draw.random() < 0.8 else draw.choice("xyz") for v in r]) for i, *r in before]
+    schema = ", ".join(f"{c} string" for c in columns)
+    sc = spark.sparkContext
+    sc.setJobGroup("keyless", "keyless")
+    try:
+        rows = C.diff_keyless(*[spark.createDataFrame([r[1:] for r in side], schema) for side in (before, after)], columns).collect()
+        jobs = len(sc.statusTracker().getJobIdsForGroup("keyless"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    got = {(tuple(r.before), tuple(r.after), tuple(r.link_columns)) for r in rows if r.action == "->"}
+    assert got == linked_one_pass_after_the_other(before, after, columns) and len({g[2] for g in got}) > 5
+    assert jobs < 150
+
+
 def test_only_plain_numbers_compare_within_a_tolerance(spark):
     from pyspark.sql.types import StringType
     rows = spark.createDataFrame([("12d", "12F"), ("12", "12.0"), ("1e1", "10")], "x string, y string")
