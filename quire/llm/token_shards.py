@@ -17,12 +17,16 @@ new symbol, again and again (Re-Pair).  A shard is one row of a Parquet table:
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +36,10 @@ from quire.llm.stored import bound_batches
 from quire.session import scratch_path
 
 SHARD_TOKENS = 1 << 20      # a shard is closed once it has so many
+MOST_WORDS = 1_000_000      # forget all words once an encoder knows more
 LEAST_COUNT = 16            # a pair must occur so often to become a rule
 LEAST_GAIN = 0.02           # stop when a round shortens the sequence by less
+_MARKS = string.punctuation.encode()
 _SCHEMA = ("part int, shard int, first int, n_tokens long, doc_ids array<long>, sizes array<int>, "
            "left binary, right binary, lengths binary, symbols binary")
 
@@ -46,20 +52,40 @@ class _Codes(dict):
         return code
 
 
+class _Letters(dict):
+    """What a tokenizer's model reads for each letter; a line feed for a letter that is cut into pieces."""
+
+    def __init__(self, tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = self._normalizer.normalize_str(chr(code)) if self._normalizer else chr(code)
+        pieces = self._splitter.pre_tokenize_str(text) if self._splitter else [(text, None)]
+        self[code] = read = pieces[0][0] if len(pieces) == 1 else "\n"
+        return read
+
+
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    For tokenizers that ignore letter case, never join text across white space and
-    mark the last token of every run of letters with ``</w>``.  Then the ids of a
-    text are those of its words in turn, and a full stop or comma after a letter
-    keeps its own id.  Special tokens such as ``<|endoftext|>`` are found by their exact
-    letters, so words that hold one in any case keep theirs.
+    For tokenizers that ignore letter case, never join text across white space, keep
+    runs of letters, and of punctuation, whole and mark the last token of every run of letters with
+    ``</w>``.  Then the ids of a text are those of its words in turn, and punctuation after
+    a letter or digit keeps its own ids.  Letters are read one by one once they are composed, so
+    words of letters only go to the model without the steps before it.  Special tokens such as
+    ``<|endoftext|>`` are found by their exact letters, so words that hold one in any case
+    keep theirs.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._letters = _Letters(self._tokenizer)
+        self._letters[ord(" ")] = " "
+        self._model = Tokenizer.from_file(path)
+        self._model.normalizer, self._model.pre_tokenizer = None, WhitespaceSplit()
         self._special = [t.content.lower().encode("utf-8") for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.first_rule = self._tokenizer.get_vocab_size()
         self._last = np.zeros(self.first_rule, bool)
@@ -69,66 +95,99 @@ class WordEncoder:
     def _forget(self) -> None:
         self._codes = _Codes()
         self._ids = np.zeros(0, np.int32)
-        self._at = np.zeros(1, np.int64)
-
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; words of letters only are encoded many at a time."""
-        out: list = [None] * len(words)
-        plain = [i for i, w in enumerate(words) if w.isalpha()]
-        for a in range(0, len(plain), 2000):
-            part = plain[a:a + 2000]
-            ids = np.array(self._tokenizer.encode(" ".join(words[i] for i in part), add_special_tokens=False).ids, np.int32)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each word in _ids
+
+    def _keep(self, codes: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember ``ids``, which are those of the words numbered ``codes`` in turn."""
+        self._starts[codes] = len(self._ids) + np.cumsum(sizes) - sizes
+        self._sizes[codes] = sizes
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _ids_of(self, codes: np.ndarray) -> np.ndarray:
+        """The ids of the words numbered ``codes`` in turn."""
+        n = self._sizes[codes]
+        return self._ids[np.arange(n.sum()) + np.repeat(self._starts[codes] - np.cumsum(n) + n, n)]
+
+    def _encode_words(self, words: list[str], codes: list[int]) -> None:
+        """Encode words; those of letters only many at a time."""
+        plain = [i for i, w in enumerate(words) if w.isalpha() and unicodedata.is_normalized("NFC", w)]
+        read = dict(zip(plain, " ".join([words[i] for i in plain]).translate(self._letters).split(" ")))
+        plain = [i for i in plain if "\n" not in read[i]]
+        left = sorted(set(range(len(words))).difference(plain))
+        found, kept, sizes = [], [], []
+        for a in range(0, len(plain), 500):
+            part = plain[a:a + 500]
+            ids = np.array(self._model.encode(" ".join([read[i] for i in part]), add_special_tokens=False).ids, np.int32)
             ends = np.flatnonzero(self._last[ids]) + 1
             if len(ends) == len(part):
-                for i, x in zip(part, np.split(ids, ends[:-1])):
-                    out[i] = x
-        left = [i for i, x in enumerate(out) if x is None]
-        for i, e in zip(left, self._tokenizer.encode_batch_fast([words[i] for i in left], add_special_tokens=False)):
-            out[i] = np.array(e.ids, np.int32)
-        return out
+                found.append(ids)
+                sizes.append(np.diff(ends, prepend=0))
+                kept += part
+            else:
+                left += part
+        for a in range(0, len(left), 1000):
+            part = left[a:a + 1000]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)]
+            found.append(np.array([i for x in ids for i in x], np.int32))
+            sizes.append(np.array([len(x) for x in ids], np.int64))
+            kept += part
+        if kept:
+            self._keep([codes[i] for i in kept], np.concatenate(found), np.concatenate(sizes))
+
+    def _ends_run(self, stem: bytes) -> bool:
+        """Whether ``stem`` ends in a letter or digit, so that punctuation after it stays apart."""
+        if stem[-1] < 128:
+            return stem[-1:].isalnum()
+        last = stem.decode("utf-8")[-1]
+        return last.isalpha() and self._letters[ord(last)] != "\n"
 
     def _add(self, known: int) -> None:
         """Encode the words numbered from ``known`` on."""
-        codes = self._codes
-        stem = {w: codes[w[:-1]] for w in list(codes)[known:] if w[-1] in b".," and w[-2:-1].isalnum()}
-        new = list(codes)[known:]
-        whole = [w for w in new if w not in stem]
-        ids = dict(zip(whole, self._encode_words([w.decode("utf-8") for w in whole])))
-        mark = dict(zip(b".,", self._encode_words([".", ","])))
-        names = {codes[w]: w for w in whole}
-        for w, code in stem.items():
-            base = ids[names[code]] if code >= known else self._ids[self._at[code]:self._at[code + 1]]
-            ids[w] = np.concatenate([base, mark[w[-1]]])
-        found = [ids[w] for w in new]
-        self._ids = np.concatenate([self._ids, *found])
-        self._at = np.concatenate([self._at, self._at[-1] + np.cumsum([len(x) for x in found])])
-
-    def _words(self, text: str | None) -> list[bytes]:
-        """The words of a text in lower case, but those with a special token as they are."""
+        codes, whole, ended, parts = self._codes, [], [], []
+        words = list(codes)[known:]
+        text = b" ".join(words).lower()
+        special = [t for t in self._special if t in text]
+        for code, word in enumerate(words, known):
+            stem = word.rstrip(_MARKS)
+            if len(stem) in (0, len(word)) or not self._ends_run(stem) or special and any(t in word.lower() for t in special):
+                whole.append(code)
+            else:
+                ended.append(code)
+                parts += codes[stem], codes[word[len(stem):]]
+        whole += range(known + len(words), len(codes))  # stems and marks that no text had by themselves
+        words = list(codes)[known:]
+        new = np.zeros(len(words), np.int64)
+        self._starts, self._sizes = np.concatenate([self._starts, new]), np.concatenate([self._sizes, new])
+        self._encode_words([words[code - known].decode("utf-8") for code in whole], whole)
+        if ended:
+            self._keep(ended, self._ids_of(np.array(parts)), self._sizes[parts].reshape(-1, 2).sum(axis=1))
+
+    def _lower(self, text: str | None) -> bytes:
+        """A text in lower case, but the words with a special token as they are."""
         data = (text or "").encode("utf-8", "replace")
         lower = data.lower()
-        words = lower.split()
         if any(t in lower for t in self._special):
-            words = [own if any(t in word for t in self._special) else word for own, word in zip(data.split(), words)]
-        return words
+            return b" ".join([own if any(t in word for t in self._special) else word
+                              for own, word in zip(data.split(), lower.split())])
+        return lower
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each closed by ``end``, and the number of ids of each."""
-        if len(self._codes) > 300_000:
+        if len(self._codes) > MOST_WORDS:
             self._forget()
-        words = [self._words(t) for t in texts]
-        known, number = len(self._codes), self._codes.__getitem__
-        found = [np.fromiter(map(number, ws), np.int64, len(ws)) for ws in words]
+        words = pc.ascii_split_whitespace(pa.array([self._lower(t) for t in texts], pa.large_string()))
+        found = words.flatten().dictionary_encode()
+        known, distinct = len(self._codes), found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(self._codes.__getitem__, distinct), np.int64, len(distinct))
         if len(self._codes) > known:
             self._add(known)
-        lengths = np.diff(self._at)
-        sizes = np.array([lengths[f].sum() + 1 for f in found], np.int64)
-        flat = np.concatenate(found) if found else np.zeros(0, np.int64)
-        n = lengths[flat]
+        flat = codes[found.indices.to_numpy()]
+        stops = np.cumsum(np.append(0, self._sizes[flat]))[np.cumsum(words.value_lengths().to_numpy())]
+        sizes = np.diff(stops, prepend=0) + 1
         out = np.full(sizes.sum(), end, np.int32)
         body = np.ones(len(out), bool)
         body[np.cumsum(sizes) - 1] = False
-        out[body] = self._ids[np.arange(n.sum()) + np.repeat(self._at[flat] - np.cumsum(n) + n, n)]
+        out[body] = self._ids_of(flat)
         return out, sizes
 
 
@@ -145,23 +204,28 @@ def compress(tokens: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np
     second one from the left is taken.
     """
     now, rules, lengths, made = tokens.astype(np.int64), [], [np.ones(first, np.int64)], first
+    owner = np.zeros(1 << 19, np.int64)
     while len(now) > 1:
         keys = now[:-1] << 32 | now[1:]
-        slots = (keys * 0x9E3779B97F4A7C1 >> 20) & 0x3FFFFF
-        maybe = np.flatnonzero(np.bincount(slots, minlength=1 << 22)[slots] >= LEAST_COUNT)
-        pairs, which, counts = np.unique(keys[maybe], return_inverse=True, return_counts=True)
-        often = counts >= LEAST_COUNT
-        maybe, which = maybe[often[which]], which[often[which]]
+        which = (keys * 0x9E3779B97F4A7C1 >> 20) & 0x7FFFF  # a number for each distinct pair
+        owner[which] = keys
+        other = np.flatnonzero(owner[which] != keys)
+        which[other] = len(owner) + np.unique(keys[other], return_inverse=True)[1]
+        counts = np.bincount(which)
+        maybe = np.flatnonzero(counts[which] >= LEAST_COUNT)
         if not len(maybe):
             break
         run = np.concatenate([[True], np.diff(maybe) > 1])
         offset = np.arange(len(maybe)) - np.maximum.accumulate(np.where(run, np.arange(len(maybe)), 0))
         take = offset % 2 == 0
-        at, which = maybe[take], which[take]
+        at = maybe[take]
         if len(at) < LEAST_GAIN * len(now):
             break
-        used, names = np.unique(which, return_inverse=True)
-        left, right = pairs[used] >> 32, pairs[used] & 0xFFFFFFFF
+        place = np.full(len(counts), -1)
+        place[which[at]] = at
+        used = np.flatnonzero(place >= 0)
+        names = np.cumsum(place >= 0)[which[at]] - 1
+        left, right = now[place[used]], now[place[used] + 1]
         size = np.concatenate(lengths)
         rules.append((left, right))
         lengths.append(size[left] + size[right])

@@ -145,6 +145,26 @@ def test_special_tokens_in_a_text_keep_their_ids():
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def test_words_with_any_letters_and_marks_have_the_ids_of_plain_encoding():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    parts = ["Stra\u00dfe", "\u0130", "a\u0130b", "\u03a3\u03c3\u03a3", "e\u0301t\u00e9", "\u1100\u1161", "\u0939\u093f\u0928\u094d\u0926\u0940", "don't", "x12",
+             "\u201cq\u201d", "dogs"]
+    texts = [None, "", " \n", *(f" {p}{mark}  {p.upper()}\u00a0{p}{mark}\t" for p in parts for mark in ("", ".", "?!", "'", ".'s", "\u201d."))]
+    ids, sizes = token_shards.WordEncoder(path).encode(texts, 1)
+    want = [[*Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    encoder, seen = token_shards.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    encode = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words, *more: seen.extend(words) or encode(words, *more))
+    encoder.encode(["Late, late; late?! (late) late"], 1)
+    encoder.encode(["late... late:"], 1)
+    assert seen.count("late") == 1 and not [w for w in seen if w.startswith("late") and w != "late"]
+
+
 def test_grammar_expands_from_any_position():
     draw = np.random.default_rng(5)
     words = draw.integers(0, 90, (50, 7))
