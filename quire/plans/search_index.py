@@ -21,6 +21,7 @@ TOKENS = "source_id bigint, position int, term string"
 TERMS = "term string, source_id bigint, positions array<int>, term_frequency int"
 TRIGRAMS = "trigram string, kind string, source_id bigint"
 
+_WORDS = {"entry_token": TOKENS, "entry_term": TERMS, "text_trigram": TRIGRAMS}
 _KEPT = ["source_id", "fetched_at", "doi", "title", "authors", "_segment"]
 _WORD = ["_segment", "source_id"]
 
@@ -40,10 +41,12 @@ class SearchIndex:
             work_key(F.col("doi"), F.col("id")).alias("_key"), F.col("id").alias("source_id"), "fetched_at", "doi", "title",
             F.transform("authors", lambda a: a["name"]).alias("authors"), strip_markup(F.col("abstract")).alias("abstract"))
         newest = newest_per_key(rows, [c for c in rows.columns if c != "_key"]).checkpoint()
+        tokens = T.token_index(newest.withColumnRenamed("source_id", "entry_id"))
+        # works are brought together, not their words, which are many times as many
+        terms = T.inverted_index(T.token_index(newest.withColumnRenamed("source_id", "entry_id").repartition("entry_id")))
         with self.tables.load() as segment:
-            works = segment.write("works", newest.drop("abstract"))
-            tokens = T.token_index(newest.withColumnRenamed("source_id", "entry_id"))
-            self._write_words(segment, tokens.withColumnRenamed("entry_id", "source_id"), self._trigrams(works))
+            self._write(segment, newest.drop("abstract"), tokens.withColumnRenamed("entry_id", "source_id"),
+                        terms.withColumnRenamed("entry_id", "source_id"), self._trigrams(newest))
         self.tables.merge(self._merge)
 
     @staticmethod
@@ -53,24 +56,32 @@ class SearchIndex:
         return T.trigram_table(texts).select("trigram", "kind", F.col("id").alias("source_id"))
 
     @staticmethod
-    def _write_words(segment: SegmentWriter, tokens: DataFrame, trigrams: DataFrame) -> None:
+    def _write(segment: SegmentWriter, works: DataFrame, tokens: DataFrame, terms: DataFrame, trigrams: DataFrame) -> None:
         """Rows are stored in order of term and trigram, so that a search reads only the stretches that may hold its words."""
-        tokens = segment.write("entry_token", tokens)
-        terms = T.inverted_index(tokens.withColumnRenamed("source_id", "entry_id")).withColumnRenamed("entry_id", "source_id")
-        segment.write("entry_term", terms.sortWithinPartitions("term"))
-        segment.write("text_trigram", trigrams.sortWithinPartitions("trigram"))
+        segment.write_together({
+            "works": works, "entry_token": tokens, "entry_term": terms.sortWithinPartitions("term"),
+            "text_trigram": trigrams.sortWithinPartitions("trigram")})
 
     def _merge(self, segments: list[Segment], writer: SegmentWriter) -> None:
         works = self._current(segments).checkpoint()
-        kept = lambda table, schema: self.tables.read(table, schema, segments).join(
-            works.select(*_WORD), _WORD, "left_semi").drop("_segment")
-        writer.write("works", works.drop("_segment"))
-        self._write_words(writer, kept("entry_token", TOKENS), kept("text_trigram", TRIGRAMS))
+        gone = self._replaced(segments).checkpoint()
+        kept = [self._without(gone, table, segments) for table in _WORDS]
+        self._write(writer, works.drop("_segment"), *kept)
 
-    def _current(self, segments: list[Segment] | None = None) -> DataFrame:
+    def _current(self, segments: list[Segment] | None = None, columns: list[str] = _KEPT) -> DataFrame:
         """The newest delivery of each work; of one loaded twice, the rows of one segment."""
         rows = self.tables.read("works", WORKS, segments)
-        return newest_per_key(rows.dropDuplicates(["source_id"]), _KEPT)
+        return newest_per_key(rows.dropDuplicates(["source_id"]), columns)
+
+    def _replaced(self, segments: list[Segment] | None = None) -> DataFrame:
+        """The deliveries that are not current, usually far fewer than the others."""
+        rows = self.tables.read("works", WORKS, segments).select(*_WORD)
+        return rows.join(self._current(segments, _WORD).select(*_WORD), _WORD, "left_anti").distinct()
+
+    def _without(self, gone: DataFrame, table: str, segments: list[Segment] | None = None) -> DataFrame:
+        """The rows of a table that belong to no delivery in ``gone``."""
+        rows = self.tables.read(table, _WORDS[table], segments).where(F.col("source_id").isNotNull())
+        return rows.join(gone, _WORD, "left_anti").drop("_segment")
 
     def works(self) -> DataFrame:
         """The current works: ``source_id``, ``doi``, ``title`` and the names of their ``authors``."""
@@ -78,8 +89,7 @@ class SearchIndex:
 
     def read(self, table: str) -> DataFrame:
         """One of ``entry_token``, ``entry_term`` and ``text_trigram``, for the current works."""
-        schema = {"entry_token": TOKENS, "entry_term": TERMS, "text_trigram": TRIGRAMS}[table]
-        return self.tables.read(table, schema).join(self._current().select(*_WORD), _WORD, "left_semi").drop("_segment")
+        return self._without(self._replaced(), table)
 
     def term_counts(self) -> DataFrame:
         """Per term the current works that have it and how often it occurs in them."""

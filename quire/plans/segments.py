@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 MARKER = "_COMPLETE"
 FANOUT = 8  # segments of one level that are merged into one of the next
@@ -49,6 +51,12 @@ class SegmentWriter:
         df.write.parquet(f"{self.path}/{table}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{table}")
 
+    def write_together(self, tables: dict[str, DataFrame]) -> None:
+        """Write several tables at once, so that small ones do not leave executors idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for done in [pool.submit(inheritable_thread_target(self.spark)(self.write), name, df) for name, df in tables.items()]:
+                done.result()
+
 
 class SegmentedTables:
     """Tables under one folder, made of segments that appear as a whole."""

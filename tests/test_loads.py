@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.plans import ingest, store as S
 from quire.plans.search_index import SearchIndex
-from quire.plans.segments import FANOUT, SegmentedTables
+from quire.plans.segments import FANOUT, SegmentedTables, SegmentWriter
 from quire.sources import responses
 from quire.sources.tables import TableSource
 from quire.streaming import loads
@@ -74,6 +75,14 @@ def test_indexes_follow_each_load(spark, scratch):
     assert index.read("entry_token").where("term = 'onetwo'").head().position == 5
 
 
+def test_tables_of_a_load_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    tables, both, write = SegmentedTables(spark, os.path.join(scratch, "tables")), Barrier(2, timeout=60), SegmentWriter.write
+    monkeypatch.setattr(SegmentWriter, "write", lambda self, *table: (both.wait(), write(self, *table))[1])
+    with tables.load() as segment:
+        segment.write_together({"a": spark.range(2), "b": spark.range(3)})
+    assert [tables.read(name, "id long").count() for name in "ab"] == [2, 3]
+
+
 def test_unreadable_responses_are_set_aside(spark, scratch):
     whole = ('{"status": "ok", "message": {"items": [{"record_id": 1, "DOI": "10.1/A", "title": [], "score": 0.1, '
              '"author": [{"family": "Ü\\n", "ORCID": "x", "affiliation": [{}]}], "issued": {"date-parts": [[null]]}, '
