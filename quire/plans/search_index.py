@@ -64,7 +64,7 @@ class SearchIndex:
 
     def _merge(self, segments: list[Segment], writer: SegmentWriter) -> None:
         works = self._current(segments).checkpoint()
-        gone = self._replaced(segments).checkpoint()
+        gone = self._replaced(works, segments).checkpoint()
         kept = [self._without(gone, table, segments) for table in _WORDS]
         self._write(writer, works.drop("_segment"), *kept)
 
@@ -73,10 +73,10 @@ class SearchIndex:
         rows = self.tables.read("works", WORKS, segments)
         return newest_per_key(rows.dropDuplicates(["source_id"]), columns)
 
-    def _replaced(self, segments: list[Segment] | None = None) -> DataFrame:
-        """The deliveries that are not current, usually far fewer than the others."""
+    def _replaced(self, current: DataFrame, segments: list[Segment] | None = None) -> DataFrame:
+        """The deliveries that are not among the ``current`` ones, usually far fewer than the others."""
         rows = self.tables.read("works", WORKS, segments).select(*_WORD)
-        return rows.join(self._current(segments, _WORD).select(*_WORD), _WORD, "left_anti").distinct()
+        return rows.join(current.select(*_WORD), _WORD, "left_anti").distinct()
 
     def _without(self, gone: DataFrame, table: str, segments: list[Segment] | None = None) -> DataFrame:
         """The rows of a table that belong to no delivery in ``gone``."""
@@ -89,7 +89,7 @@ class SearchIndex:
 
     def read(self, table: str) -> DataFrame:
         """One of ``entry_token``, ``entry_term`` and ``text_trigram``, for the current works."""
-        return self._without(self._replaced(), table)
+        return self._without(self._replaced(self._current(columns=_WORD)), table)
 
     def term_counts(self) -> DataFrame:
         """Per term the current works that have it and how often it occurs in them."""
