@@ -19,6 +19,7 @@ from quire.llm.words import chunks, word_hashes
 
 SAMPLE = 20_000         # labelled documents the model is fitted on, at most
 PAIRS = 60_000          # preference pairs drawn from them
+BLOCK = 2_000           # pairs whose feature differences are held at once
 THRESHOLD = 0.3         # score at the strength that divides good from bad
 MARKS = [ord(c) for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]
 
@@ -77,11 +78,16 @@ def fit_preferences(x: np.ndarray, good: np.ndarray, decay: float = 1.0, seed: i
     if not len(better) or not len(worse):
         return PreferenceModel(np.zeros(len(MARKS) + 64 + 7), -1.0)
     draw = np.random.default_rng(seed)
-    d = x[draw.choice(better, PAIRS)] - x[draw.choice(worse, PAIRS)]
+    first, second = draw.choice(better, PAIRS), draw.choice(worse, PAIRS)
     w = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -500, 500)))
-        step = np.linalg.solve((d * (p * (1 - p))[:, None]).T @ d + decay * np.eye(len(w)), d.T @ p - decay * w)
+        curve, slope = decay * np.eye(len(w)), -decay * w
+        for a in range(0, PAIRS, BLOCK):  # all differences at once would take several times the memory of ``x``
+            d = x[first[a:a + BLOCK]] - x[second[a:a + BLOCK]]
+            p = 1 / (1 + np.exp(np.clip(d @ w, -500, 500)))
+            curve += (d * (p * (1 - p))[:, None]).T @ d
+            slope += d.T @ p
+        step = np.linalg.solve(curve, slope)
         w += step
         if abs(step).max() < 1e-6:
             break
@@ -101,12 +107,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> P
     def describe(frames):
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "good": frame["quality"] == 1,
-                                "x": list(features(frame["text"].tolist()))})
+                                "x": [row.tobytes() for row in features(frame["text"].tolist())]})
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(describe, "doc_id long, good boolean, x array<double>").toPandas())
+            .mapInPandas(describe, "doc_id long, good boolean, x binary").toPandas())
     rows = rows.sort_values("doc_id", kind="stable")
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), size)
+    x = np.frombuffer(b"".join(rows["x"]), float).reshape(len(rows), size)
     return fit_preferences(x, rows["good"].to_numpy(bool))
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -227,6 +228,16 @@ def test_quality_follows_the_labels(spark):
     assert quality.learn_quality(table, labels.limit(0)).score(["a"])[0] >= 0.3
 
 
+def test_fitting_preferences_takes_little_memory():
+    """The pairs drawn are many times the documents, so their features must not be held together."""
+    x = np.random.default_rng(1).random((2000, 103))
+    tracemalloc.start()
+    model = quality.fit_preferences(x, x[:, 5] > 0.4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20 and model.weights.argmax() == 5
+
+
 def test_text_probability_counts_words_of_training(docs):
     found = context_mixing.score_texts(docs.withColumn("held_out", F.col("doc_id").isin(4, 28))).collect()
     rows = [(r.doc_id, context_mixing.tokens(r.text)) for r in docs.collect()]
