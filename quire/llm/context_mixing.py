@@ -122,47 +122,63 @@ class BitMixer:
         """Counters for one bit of every code, the bits before it, and the bit."""
         before = (data >> (width - bit)) | (1 << bit)
         hashed = (contexts + before.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) * _STEP
-        return (hashed >> np.uint64(65 - slots.bit_length())).astype(np.int64), before, (data >> (width - 1 - bit)) & 1
-
-    def _predict(self, at: np.ndarray, before: np.ndarray, bit: int, own: np.ndarray | None = None) -> tuple:
-        if own is None:
-            votes = self._votes.take(at + np.arange(len(at))[:, None] * self.counts.shape[1])
-            seen = np.count_nonzero(votes, axis=0)
-        else:  # while learning, what a text itself has added must not help to predict it
-            rows = np.arange(len(at))[:, None]
-            zero = np.maximum(self.counts[rows, at, 0] - (1 - own), 0)
-            one = np.maximum(self.counts[rows, at, 1] - own, 0)
-            votes, seen = np.log((one + 0.3) / (zero + 0.3)), (zero + one > 0).sum(axis=0)
-        x = np.clip(np.einsum("nk,kn->n", self.weights[:, bit].take(seen, axis=0), votes), -7.99, 7.99)
-        step = (x + 8) * (STEPS - 1) / 16
-        low = step.astype(np.int64)
-        part = step - low
-        fine = self.correction[before, low] * (1 - part) + self.correction[before, low + 1] * part
-        return np.clip((fine + _squash(x)) / 2, 1e-5, 1 - 1e-5), x, votes, seen, low + (part > 0.5)
+        return (hashed >> np.uint64(65 - slots.bit_length())).view(np.int64), before, (data >> (width - 1 - bit)) & 1
+
+    @cached_property
+    def _votes_of_others(self) -> np.ndarray:
+        """The same per counter and bit, as if that bit had been counted once less.
+
+        While learning, what a text itself has added must not help to predict it.
+        """
+        votes = np.empty((*self.counts.shape[:2], 2))
+        for out, counts in zip(votes, self.counts):
+            for bit in (0, 1):
+                zero, one = (np.maximum(x.astype(float) - (b == bit), 0) for b, x in enumerate(counts.T))
+                out[:, bit] = np.log((one + 0.3) / (zero + 0.3))
+                out[(out[:, bit] == 0) & (zero + one > 0), bit] = 1e-30
+        return votes.ravel()
+
+    def _mix(self, votes: np.ndarray, bit: int) -> tuple:
+        """Weighted sum of the votes, how many contexts were seen, and the sum's place on the scale."""
+        seen = np.add.reduce((votes != 0).view(np.int8), axis=0, dtype=np.int64)
+        x = np.einsum("kn,kn->n", np.ascontiguousarray(self.weights[:, bit].T).take(seen, axis=1), votes)
+        np.minimum(np.maximum(x, -7.99, out=x), 7.99, out=x)
+        return x, seen, (x + 8) * ((STEPS - 1) / 16)
 
     def learn(self, data: np.ndarray, contexts: np.ndarray, batch: int = 1000, rate: float = 1.0) -> None:
         """Go through the codes in order; after each batch, move weights and correction."""
+        slots, kinds = self.counts.shape[1], len(self.weights)
+        table = np.arange(len(contexts))[:, None] * (2 * slots)
         for a in range(0, len(data), batch):
             for bit in range(self.width):
-                at, before, one = self.places(data[a:a + batch], contexts[:, a:a + batch], self.width, bit, self.counts.shape[1])
-                _, x, votes, seen, near = self._predict(at, before, bit, one)
-                miss = one - _squash(x)
-                for k in np.unique(seen):
-                    same = seen == k
-                    self.weights[k, bit] += rate * (votes[:, same] * miss[same]).sum(axis=1) / (same.sum() + 200)
-                cell, size = before * STEPS + near, self.correction.size
-                total = np.bincount(cell, minlength=size).reshape(-1, STEPS)
-                ones = np.bincount(cell, one, size).reshape(-1, STEPS)
-                self.correction += (ones - total * self.correction) / (total + 200)
+                at, before, one = self.places(data[a:a + batch], contexts[:, a:a + batch], self.width, bit, slots)
+                votes = self._votes_of_others.take(2 * at + (table + one))
+                x, seen, step = self._mix(votes, bit)
+                votes *= one - _squash(x)
+                moves = np.stack([np.bincount(seen, v, kinds) for v in votes], axis=1)
+                self.weights[:, bit] += rate * moves / (np.bincount(seen, minlength=kinds)[:, None] + 200)
+                low = step.astype(np.int64)
+                first = 1 << bit  # the bits so far, with a one before them, name the rows of this bit
+                cell = (before - first) * STEPS + low + (step - low > 0.5)
+                total, ones = np.bincount(cell), np.bincount(cell, one)
+                met = np.flatnonzero(total)
+                total, rows = total[met], self.correction[first:2 * first].reshape(-1)
+                rows[met] += (ones[met] - total * rows[met]) / (total + 200)
 
     def log10(self, data: np.ndarray, contexts: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The log10 probability of each word or text that begins at ``starts``."""
         out = np.zeros(len(data))
+        table = np.arange(len(contexts))[:, None] * self.counts.shape[1]
         for a in range(0, len(data), BATCH):
             part = slice(a, a + BATCH)
             for bit in range(self.width):
                 at, before, one = self.places(data[part], contexts[:, part], self.width, bit, self.counts.shape[1])
-                p = self._predict(at, before, bit)[0]
+                x, _, step = self._mix(self._votes.take(at + table), bit)
+                low = step.astype(np.int64)
+                step -= low
+                low += before * STEPS
+                fine = self.correction.take(low) * (1 - step) + self.correction.take(low + 1) * step
+                p = np.clip((fine + _squash(x)) / 2, 1e-5, 1 - 1e-5)
                 out[part] += np.log10(np.where(one == 1, p, 1 - p))
         return np.add.reduceat(out, starts) if len(starts) else out
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -281,6 +282,22 @@ def test_mixed_bits_are_a_probability():
     assert (10 ** mixer.log10(np.arange(256), contexts, np.arange(256))).sum() == pytest.approx(1)
 
 
+def test_learning_codes_takes_little_longer_than_scoring_them():
+    """Only the corrections that a batch has met are moved, not all of them for every bit."""
+    rng = np.random.default_rng(5)
+    mixer = context_mixing.BitMixer.untrained(12, rng.integers(0, 9, (4, 1 << 14, 2)).astype(np.float32))
+    data, contexts = rng.integers(0, 1 << 12, 20_000), rng.integers(0, 2**63, (4, 20_000), np.uint64)
+
+    def seconds(work):
+        times = []
+        for _ in range(4):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+    assert seconds(lambda: mixer.learn(data, contexts)) < 9 * seconds(lambda: mixer.log10(data, contexts, np.arange(20_000)))
+
+
 def test_main_text_of_a_host_comes_from_its_common_container(spark):
     def page(body, extra=""):
         return (f"<html><head><title>t</title><script>var a='<p>x</p>'</script></head><body><nav><a href=/>Home</a></nav>"
