@@ -175,7 +175,7 @@ class BitMixer:
                 at, before, one = self.places(data[part], contexts[:, part], self.width, bit, self.counts.shape[1])
                 x, _, step = self._mix(self._votes.take(at + table), bit)
                 low = step.astype(np.int64)
-                step -= low
+                step = step - low
                 low += before * STEPS
                 fine = self.correction.take(low) * (1 - step) + self.correction.take(low + 1) * step
                 p = np.clip((fine + _squash(x)) / 2, 1e-5, 1 - 1e-5)
